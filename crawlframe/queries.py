@@ -79,3 +79,114 @@ def storage_key_collisions(spark: SparkSession, base: str) -> DataFrame:
 
 def page_changes(spark: SparkSession, base: str) -> DataFrame:
     return arc.page_changes(CrawlTables(spark, base).page_archive)
+
+
+# --- fetch outcomes --------------------------------------------------------
+
+from crawlframe.operators import fetch as fe  # noqa: E402
+from crawlframe.operators import robots as rb  # noqa: E402
+
+
+def classify_responses(spark: SparkSession, base: str) -> DataFrame:
+    return fe.classify_responses(CrawlTables(spark, base).fetch_attempts)
+
+
+def attempt_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return fe.attempt_outcomes(CrawlTables(spark, base).fetch_attempts)
+
+
+def retry_times(spark: SparkSession, base: str) -> DataFrame:
+    return fe.retry_times(CrawlTables(spark, base).fetch_attempts)
+
+
+def parse_manifest(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return fe.parse_manifest(t.fetch_attempts, t.crawl_targets)
+
+
+def dead_letters(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return fe.dead_letters(t.fetch_attempts, t.crawl_targets)
+
+
+def dead_letter_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return fe.dead_letter_summary(fe.dead_letters(t.fetch_attempts, t.crawl_targets),
+                                  fe.attempt_outcomes(t.fetch_attempts))
+
+
+def attempt_success_by_try(spark: SparkSession, base: str) -> DataFrame:
+    return fe.attempt_success_by_try(fe.attempt_outcomes(CrawlTables(spark, base).fetch_attempts))
+
+
+def broken_links(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return lnk.broken_links(lnk.link_graph(t.page_archive), fe.attempt_outcomes(t.fetch_attempts))
+
+
+# --- robots.txt ------------------------------------------------------------
+
+def robots_rules(spark: SparkSession, base: str) -> DataFrame:
+    return rb.robots_rules(CrawlTables(spark, base).robots_files)
+
+
+def robots_groups(spark: SparkSession, base: str) -> DataFrame:
+    return rb.robots_groups(rb.robots_rules(CrawlTables(spark, base).robots_files))
+
+
+def robots_filter(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return rb.robots_filter(t.crawl_targets, t.robots_files)
+
+
+def host_delays(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return rb.host_delays(t.crawl_targets, t.robots_files)
+
+
+def robots_targets(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return rb.robots_targets(t.crawl_targets, t.robots_files)
+
+
+# --- frontier --------------------------------------------------------------
+
+from crawlframe.operators import frontier as fr  # noqa: E402
+
+
+def seed_frontier(spark: SparkSession, base: str) -> DataFrame:
+    return fr.seed_frontier(CrawlTables(spark, base).seed_lists)
+
+
+def seed_crawl(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return fr.seed_crawl(t.seed_lists, t.crawl_targets)
+
+
+def frontier_admit(spark: SparkSession, base: str) -> DataFrame:
+    return fr.frontier_admit(CrawlTables(spark, base).crawl_targets)
+
+
+def frontier_batch(spark: SparkSession, base: str, n: int = 1000) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return fr.frontier_batch(t.crawl_targets, t.fetch_attempts, n)
+
+
+def frontier_backlog_by_host(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return fr.frontier_backlog_by_host(t.crawl_targets, t.fetch_attempts)
+
+
+def host_slots(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return fr.host_slots(t.crawl_targets, t.robots_files)
+
+
+def politeness_violations(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    starts = fe.classify_attempts(t.fetch_attempts).select("url", "attempt", "ts")
+    return fr.politeness_violations(starts, t.robots_files)
+
+
+def duplicate_pushes(spark: SparkSession, base: str) -> DataFrame:
+    return fr.duplicate_pushes(CrawlTables(spark, base).crawl_targets)
