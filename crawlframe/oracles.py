@@ -1,0 +1,9 @@
+"""Reference SQL of the queries whose result SQL over the raw tables can state.
+
+Each statement runs in DuckDB with every table registered as a view under its name;
+tests compare it with the Spark query of the same name.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}

@@ -190,3 +190,114 @@ def politeness_violations(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_pushes(spark: SparkSession, base: str) -> DataFrame:
     return fr.duplicate_pushes(CrawlTables(spark, base).crawl_targets)
+
+
+# --- metrics ---------------------------------------------------------------
+
+from crawlframe.operators import metrics as mt  # noqa: E402
+
+
+def _facts(spark: SparkSession, base: str) -> DataFrame:
+    return mt.crawl_facts(CrawlTables(spark, base).crawl_log)
+
+
+def pages_fetched(spark: SparkSession, base: str) -> DataFrame:
+    return mt.pages_fetched(_facts(spark, base))
+
+
+def fetch_errors(spark: SparkSession, base: str) -> DataFrame:
+    return mt.fetch_errors(_facts(spark, base))
+
+
+def robots_blocked(spark: SparkSession, base: str) -> DataFrame:
+    return mt.robots_blocked(_facts(spark, base))
+
+
+def pages_parsed(spark: SparkSession, base: str) -> DataFrame:
+    return mt.pages_parsed(_facts(spark, base))
+
+
+def links_found(spark: SparkSession, base: str) -> DataFrame:
+    return mt.links_found(_facts(spark, base))
+
+
+def storage_errors(spark: SparkSession, base: str) -> DataFrame:
+    return mt.storage_errors(_facts(spark, base))
+
+
+def fetch_latency(spark: SparkSession, base: str) -> DataFrame:
+    return mt.fetch_latency(_facts(spark, base))
+
+
+def parse_latency(spark: SparkSession, base: str) -> DataFrame:
+    return mt.parse_latency(_facts(spark, base))
+
+
+def storage_latency(spark: SparkSession, base: str) -> DataFrame:
+    return mt.storage_latency(_facts(spark, base))
+
+
+def queue_backlog(spark: SparkSession, base: str) -> DataFrame:
+    return mt.queue_backlog(CrawlTables(spark, base).queue_events)
+
+
+def crawl_health_report(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return mt.crawl_health_report(t.crawl_log, t.queue_events)
+
+
+def fetch_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return mt.fetch_latency_quantiles(CrawlTables(spark, base).crawl_log)
+
+
+def distinct_urls_per_host_approx(spark: SparkSession, base: str) -> DataFrame:
+    return mt.distinct_urls_per_host_approx(CrawlTables(spark, base).crawl_log)
+
+
+# --- pipelines -------------------------------------------------------------
+
+from crawlframe.plans import closure as cl  # noqa: E402
+from crawlframe.plans import fetch_round as fround  # noqa: E402
+
+DEFAULT_LIST_ID = 0
+
+
+def fetch_round(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return fround.fetch_round(t.crawl_targets, t.robots_files, t.fetch_attempts)
+
+
+def host_crawl_summary(spark: SparkSession, base: str) -> DataFrame:
+    return fround.host_crawl_summary(fetch_round(spark, base))
+
+
+def crawl_closure(spark: SparkSession, base: str, list_id: int = DEFAULT_LIST_ID,
+                  max_depth: int | None = None) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return cl.crawl_closure(spark, t.seed_lists, t.robots_files, t.fetch_attempts,
+                            t.page_archive, list_id, max_depth)
+
+
+def crawl_levels(spark: SparkSession, base: str, list_id: int = DEFAULT_LIST_ID,
+                 max_depth: int | None = None) -> DataFrame:
+    return cl.crawl_levels(crawl_closure(spark, base, list_id, max_depth))
+
+
+def host_reachability(spark: SparkSession, base: str, list_id: int = DEFAULT_LIST_ID) -> DataFrame:
+    t = CrawlTables(spark, base)
+    edges = lnk.site_graph(lnk.link_graph(t.page_archive))
+    return cl.host_reachability(spark, t.seed_lists, edges, list_id)
+
+
+# --- JSON records ----------------------------------------------------------
+
+from crawlframe.sources import records as rec  # noqa: E402
+
+
+def crawl_records_json(spark: SparkSession, base: str) -> DataFrame:
+    return rec.crawl_records_json(CrawlTables(spark, base).queue_messages)
+
+
+def export_crawl_records(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return rec.export_crawl_records(t.crawl_targets, t.crawl_manifest)

@@ -97,8 +97,11 @@ class CrawlTables:
     """Lazy access to the crawl tables of one folder: ``CrawlTables(spark, base).crawl_targets``."""
 
     def __init__(self, spark: SparkSession, base: str):
+        from crawlframe.session import ship_package
+
         self.spark = spark
         self.base = base
+        ship_package(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
