@@ -9,6 +9,7 @@ calls; the DataFrame-level functions they wrap live in ``operators``, ``plans``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlframe.operators import archive as arc
 from crawlframe.operators import extract as ext
@@ -301,3 +302,59 @@ def crawl_records_json(spark: SparkSession, base: str) -> DataFrame:
 def export_crawl_records(spark: SparkSession, base: str) -> DataFrame:
     t = CrawlTables(spark, base)
     return rec.export_crawl_records(t.crawl_targets, t.crawl_manifest)
+
+
+# --- streams ---------------------------------------------------------------
+# Each stream query copies its input table into a folder of files in row order (the
+# form a file stream source reads), runs the stream over it and returns the sink.
+
+import os as _os  # noqa: E402
+
+from crawlframe.session import new_run_dir  # noqa: E402
+from crawlframe.streaming import jobs as sj  # noqa: E402
+from crawlframe.streaming.source import stage_in_order  # noqa: E402
+
+STREAM_FILES = 4
+
+
+def _staged(spark: SparkSession, base: str, name: str, job: str) -> tuple[str, str]:
+    run_dir = new_run_dir(spark, job)
+    src = stage_in_order(getattr(CrawlTables(spark, base), name), _os.path.join(run_dir, "source"),
+                         STREAM_FILES)
+    return src, run_dir
+
+
+def stream_frontier(spark: SparkSession, base: str) -> DataFrame:
+    src, run_dir = _staged(spark, base, "crawl_targets", "stream_frontier")
+    return sj.stream_frontier(spark, src, run_dir)
+
+
+def stream_parse(spark: SparkSession, base: str, cross_host: bool = False) -> DataFrame:
+    src, run_dir = _staged(spark, base, "crawl_manifest", "stream_parse")
+    hrefs_dir = _os.path.join(run_dir, "hrefs")
+    disc.archive_hrefs(CrawlTables(spark, base).page_archive).write.mode("overwrite").parquet(hrefs_dir)
+    return sj.stream_parse(spark, src, spark.read.parquet(hrefs_dir), run_dir, cross_host)
+
+
+def stream_host_slots(spark: SparkSession, base: str) -> DataFrame:
+    src, run_dir = _staged(spark, base, "crawl_targets", "stream_host_slots")
+    delays_dir = _os.path.join(run_dir, "delays")
+    t = CrawlTables(spark, base)
+    rb.delays_of(t.robots_files).select("host", F.greatest(F.col("robots_ms"), F.lit(1000)).alias("delay_ms")) \
+        .write.mode("overwrite").parquet(delays_dir)
+    return sj.stream_host_slots(spark, src, spark.read.parquet(delays_dir), run_dir)
+
+
+def stream_metrics(spark: SparkSession, base: str) -> DataFrame:
+    src, run_dir = _staged(spark, base, "crawl_log", "stream_metrics")
+    return sj.stream_metrics(spark, src, run_dir)[0]
+
+
+def stream_queue_backlog(spark: SparkSession, base: str) -> DataFrame:
+    src, run_dir = _staged(spark, base, "queue_events", "stream_queue_backlog")
+    return sj.stream_queue_backlog(spark, src, run_dir)
+
+
+def stream_attempt_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    src, run_dir = _staged(spark, base, "fetch_attempts", "stream_attempt_outcomes")
+    return sj.stream_attempt_outcomes(spark, src, run_dir)[0]
