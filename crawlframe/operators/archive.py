@@ -101,3 +101,33 @@ def write_archive_round(pages: DataFrame, out_dir: str, round_no: int) -> None:
      .withColumn("round", F.lit(round_no))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("round").parquet(out_dir))
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------
+
+_CURRENT_CTE = """cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY storage_key ORDER BY saved_at DESC, url DESC) AS rn
+                 FROM page_archive) WHERE rn = 1)"""
+
+ARCHIVE_PAGES_SQL = "WITH " + _CURRENT_CTE + """
+SELECT storage_key, url, body, CAST(octet_length(body) AS BIGINT) AS body_bytes, content_type,
+  timezone('UTC', saved_at) AS saved_at FROM cur"""
+
+LOAD_PAGES_SQL = "WITH " + _CURRENT_CTE + """,
+m AS (SELECT DISTINCT url, storage_key, depth FROM crawl_manifest)
+SELECT m.url, m.storage_key, m.depth, cur.body, cur.url AS archive_url FROM m JOIN cur USING (storage_key)"""
+
+MISSING_ARCHIVE_PAGES_SQL = """
+SELECT DISTINCT url, storage_key, depth FROM crawl_manifest m
+WHERE NOT EXISTS (SELECT 1 FROM page_archive a WHERE a.storage_key = m.storage_key)"""
+
+STORAGE_KEY_COLLISIONS_SQL = "WITH " + _CURRENT_CTE + """,
+k AS (SELECT storage_key, list_sort(list(DISTINCT url)) AS urls, CAST(count(DISTINCT url) AS INT) AS n_urls
+      FROM page_archive GROUP BY storage_key HAVING count(DISTINCT url) >= 2)
+SELECT k.storage_key, k.urls, k.n_urls, cur.url AS current_url FROM k JOIN cur USING (storage_key)"""
+
+PAGE_CHANGES_SQL = """
+SELECT storage_key, count(*) AS n_writes, count(DISTINCT body) AS n_bodies, count(DISTINCT body) > 1 AS changed,
+  count(DISTINCT url) AS n_urls, timezone('UTC', min(saved_at)) AS first_saved_at,
+  timezone('UTC', max(saved_at)) AS last_saved_at
+FROM page_archive GROUP BY storage_key HAVING count(*) >= 2"""

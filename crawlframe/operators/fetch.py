@@ -135,3 +135,58 @@ def dead_letter_summary(letters: DataFrame, outcomes: DataFrame) -> DataFrame:
 def attempt_success_by_try(outcomes: DataFrame) -> DataFrame:
     """URLs by outcome and the attempt number that decided it."""
     return outcomes.groupBy("outcome", "final_attempt").agg(F.count(F.lit(1)).alias("urls"))
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------
+
+_LABELLED_CTE = """
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY url, attempt ORDER BY ts DESC, duration_us DESC,
+      status_code DESC, body_bytes DESC NULLS LAST, error DESC NULLS LAST) AS rn
+    FROM fetch_attempts) WHERE rn = 1),
+labelled AS (
+  SELECT url, attempt, status_code, ts, duration_us,
+    CASE WHEN status_code = 200 AND body_bytes IS NOT NULL THEN 'success'
+         WHEN status_code = 200 THEN 'nil_body'
+         WHEN status_code = 0 THEN 'network_error' ELSE 'http_error' END AS outcome,
+    CASE WHEN status_code = 200 AND body_bytes IS NOT NULL THEN NULL
+         WHEN status_code = 200 THEN 'Nil Body Response'
+         WHEN status_code = 0 THEN error
+         ELSE 'non-200 status code: ' || status_code END AS reason
+  FROM latest)"""
+
+_OUTCOMES_CTE = _LABELLED_CTE + """,
+counted AS (SELECT * FROM labelled WHERE attempt BETWEEN 0 AND 2),
+decider AS (
+  SELECT url, coalesce(min(attempt) FILTER (WHERE outcome IN ('success', 'nil_body')),
+                       max(attempt) FILTER (WHERE attempt = 2), max(attempt)) AS dec
+  FROM counted GROUP BY url),
+outcomes AS (
+  SELECT c.url,
+    CASE WHEN c.outcome = 'success' THEN 'success' WHEN c.outcome = 'nil_body' THEN 'failed'
+         WHEN c.attempt = 2 THEN 'failed' ELSE 'pending' END AS outcome,
+    CAST((SELECT count(*) FROM counted k WHERE k.url = c.url AND k.attempt <= c.attempt) AS INT) AS n_attempts,
+    c.attempt AS final_attempt, c.status_code, c.reason AS error,
+    timezone('UTC', c.ts) + to_microseconds(c.duration_us) AS decided_at
+  FROM counted c JOIN decider d ON c.url = d.url AND c.attempt = d.dec)"""
+
+CLASSIFY_RESPONSES_SQL = "WITH " + _LABELLED_CTE + """
+SELECT url, attempt, status_code, outcome, reason FROM labelled"""
+
+ATTEMPT_OUTCOMES_SQL = "WITH " + _OUTCOMES_CTE + """
+SELECT url, outcome, n_attempts, final_attempt, status_code, error FROM outcomes"""
+
+ATTEMPT_SUCCESS_BY_TRY_SQL = "WITH " + _OUTCOMES_CTE + """
+SELECT outcome, final_attempt, count(*) AS urls FROM outcomes GROUP BY outcome, final_attempt"""
+
+_STORAGE_KEY_SQL = """CASE WHEN ends_with(k2, '/') THEN k2 || 'index.html'
+         WHEN NOT contains(k2, '.') THEN k2 || '/index.html' ELSE k2 END"""
+
+PARSE_MANIFEST_SQL = "WITH " + _OUTCOMES_CTE + """,
+depths AS (SELECT url, min(depth) AS depth FROM crawl_targets GROUP BY url),
+k AS (SELECT o.url, o.decided_at, CASE WHEN starts_with(o.url, 'http://') THEN substr(o.url, 8) ELSE o.url END AS k1
+      FROM outcomes o WHERE o.outcome = 'success'),
+k2 AS (SELECT *, CASE WHEN starts_with(k1, 'https://') THEN substr(k1, 9) ELSE k1 END AS k2 FROM k)
+SELECT k2.url, """ + _STORAGE_KEY_SQL + """ AS storage_key, d.depth, k2.decided_at AS saved_at
+FROM k2 LEFT JOIN depths d ON k2.url = d.url"""

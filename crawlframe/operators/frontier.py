@@ -142,3 +142,30 @@ def duplicate_pushes(targets: DataFrame) -> DataFrame:
                  F.min("enqueued_at").alias("first_enqueued_at"),
                  F.max("enqueued_at").alias("last_enqueued_at"))
             .where(F.col("pushes") >= 2))
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------
+
+_ITEMS_SQL = """items AS (
+  SELECT list_id, unnest(CASE WHEN seeds = '' THEN CAST([] AS VARCHAR[]) ELSE string_split(seeds, ',') END) AS url
+  FROM seed_lists)"""
+
+SEED_FRONTIER_SQL = "WITH " + _ITEMS_SQL + """
+SELECT DISTINCT url, CAST(0 AS INT) AS depth FROM items"""
+
+SEED_CRAWL_SQL = "WITH " + _ITEMS_SQL + """
+SELECT url, CAST(0 AS INT) AS depth, min(list_id) AS first_list_id FROM items i
+WHERE NOT EXISTS (SELECT 1 FROM crawl_targets t WHERE t.url = i.url)
+GROUP BY url"""
+
+FRONTIER_ADMIT_SQL = """
+WITH v AS (SELECT DISTINCT url FROM crawl_targets WHERE enqueued_at < TIMESTAMPTZ '2026-03-09 00:00:00+00'),
+c AS (SELECT url, min(depth) AS depth, min(enqueued_at) AS first_enqueued_at FROM crawl_targets
+      WHERE enqueued_at >= TIMESTAMPTZ '2026-03-09 00:00:00+00' GROUP BY url)
+SELECT url, depth, timezone('UTC', first_enqueued_at) AS first_enqueued_at FROM c
+WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.url = c.url)"""
+
+DUPLICATE_PUSHES_SQL = """
+SELECT url, count(*) AS pushes, list_sort(list(DISTINCT depth)) AS depths,
+  timezone('UTC', min(enqueued_at)) AS first_enqueued_at, timezone('UTC', max(enqueued_at)) AS last_enqueued_at
+FROM crawl_targets GROUP BY url HAVING count(*) >= 2"""

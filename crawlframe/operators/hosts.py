@@ -31,3 +31,13 @@ def split_invalid(hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def storage_keys(targets: DataFrame) -> DataFrame:
     """One row per distinct target URL with the archive key derived from it."""
     return distinct_urls(targets).select("url", storage_key(F.col("url")).alias("storage_key"))
+
+
+# Reference SQL (DuckDB, tables as views).
+STORAGE_KEYS_SQL = """
+WITH u AS (SELECT DISTINCT url FROM crawl_targets),
+k AS (SELECT url, CASE WHEN starts_with(url, 'http://') THEN substr(url, 8) ELSE url END AS k1 FROM u),
+k2 AS (SELECT url, CASE WHEN starts_with(k1, 'https://') THEN substr(k1, 9) ELSE k1 END AS k2 FROM k)
+SELECT url, CASE WHEN ends_with(k2, '/') THEN k2 || 'index.html'
+                 WHEN NOT contains(k2, '.') THEN k2 || '/index.html' ELSE k2 END AS storage_key
+FROM k2"""

@@ -218,3 +218,55 @@ def distinct_urls_per_host_approx(crawl_log: DataFrame, rsd: float = 0.01) -> Da
     ev = events(crawl_log.select("event_id", "host", "url"))
     return ev.groupBy("host").agg(F.count(F.lit(1)).alias("events"),
                                   F.approx_count_distinct("url", rsd).alias("urls_est"))
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------
+
+_EVENTS_CTE = "WITH ev AS (SELECT DISTINCT * FROM crawl_log)"
+_BUCKETS_CTE = ("b(le, us) AS (VALUES " + ", ".join(
+    f"({'''CAST('Infinity' AS DOUBLE)''' if us is None else lab}::DOUBLE, {'NULL' if us is None else us}::BIGINT)"
+    for lab, us in zip(BUCKET_LABELS, BUCKET_US)) + ")")
+
+PAGES_FETCHED_SQL = _EVENTS_CTE + """
+SELECT status_code, count(*) AS pages FROM ev WHERE op = 'fetch' AND ok GROUP BY status_code"""
+
+FETCH_ERRORS_SQL = _EVENTS_CTE + """
+SELECT status_code, error_type, count(*) AS errors FROM ev
+WHERE op = 'fetch' AND NOT ok GROUP BY status_code, error_type"""
+
+ROBOTS_BLOCKED_SQL = _EVENTS_CTE + """
+SELECT count(*) FILTER (WHERE op = 'robots_block') AS blocked FROM ev"""
+
+PAGES_PARSED_SQL = _EVENTS_CTE + """
+SELECT count(*) FILTER (WHERE op = 'parse' AND ok) AS pages FROM ev"""
+
+LINKS_FOUND_SQL = _EVENTS_CTE + """
+SELECT CAST(coalesce(sum(coalesce(n_links, 0)) FILTER (WHERE op = 'parse' AND ok), 0) AS BIGINT) AS links FROM ev"""
+
+STORAGE_ERRORS_SQL = _EVENTS_CTE + """
+SELECT op, count(*) AS errors FROM ev WHERE op IN ('upload', 'download') AND NOT ok GROUP BY op"""
+
+
+def _histogram_sql(where: str, by_op: bool) -> str:
+    g = "op, " if by_op else ""
+    join = "obs.op = s.op AND " if by_op else ""
+    return (_EVENTS_CTE + ", " + _BUCKETS_CTE + f""",
+obs AS (SELECT {g}duration_us FROM ev WHERE {where} AND duration_us IS NOT NULL),
+s AS (SELECT {g}count(*) AS n, coalesce(sum(duration_us), 0) AS total FROM obs {"GROUP BY op" if by_op else ""})
+SELECT {"s.op, " if by_op else ""}b.le,
+  (SELECT count(*) FROM obs WHERE {join}(b.us IS NULL OR obs.duration_us <= b.us)) AS cumulative,
+  s.n AS count, s.total / 1000000.0 AS sum_seconds
+FROM s CROSS JOIN b""")
+
+
+FETCH_LATENCY_SQL = _histogram_sql("op = 'fetch'", False)
+PARSE_LATENCY_SQL = _histogram_sql("op = 'parse' AND ok", False)
+STORAGE_LATENCY_SQL = _histogram_sql("op IN ('upload', 'download')", True)
+
+QUEUE_BACKLOG_SQL = """
+WITH t AS (
+  SELECT queue_name, CAST(floor(epoch_us(ts) / 5000000) AS BIGINT) * 5000000 AS tick_us, sum(delta) AS d
+  FROM queue_events GROUP BY ALL)
+SELECT queue_name, make_timestamp(tick_us) AS tick_start,
+  CAST(sum(d) OVER (PARTITION BY queue_name ORDER BY tick_us ROWS UNBOUNDED PRECEDING) AS BIGINT) AS length
+FROM t"""

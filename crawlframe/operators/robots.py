@@ -16,7 +16,9 @@ from crawlframe import USER_AGENT
 from crawlframe.functions.urls import url_host, url_path, url_scheme
 
 MIN_DELAY_MS = 1000
-_TRIM = r"(?U)^\s+|\s+$"
+# Unicode white space trimmed from keys and values.
+_WS_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_TRIM = "^" + _WS_CLASS + "+|" + _WS_CLASS + "+$"
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
 
@@ -179,3 +181,46 @@ def robots_targets(targets: DataFrame, robots_files: DataFrame) -> DataFrame:
             .select("host", url_scheme(F.col("f.url")).alias("scheme"))
             .select("host", "scheme",
                     F.concat("scheme", F.lit("://"), "host", F.lit("/robots.txt")).alias("robots_url")))
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------
+
+_RULES_CTE = """
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY host ORDER BY fetched_at DESC, status_code DESC,
+                 body DESC NULLS LAST, scheme DESC) AS rn FROM robots_files) WHERE rn = 1),
+ok AS (SELECT host, string_split(regexp_replace(body, '^\ufeff', ''), chr(10)) AS lines
+       FROM latest WHERE status_code = 200 AND body IS NOT NULL AND body <> ''),
+raw AS (SELECT host, i AS line_no,
+          regexp_replace(regexp_replace(lines[i], '\r$', ''), '#.*$', '') AS content
+        FROM ok, range(1, len(lines) + 1) AS r(i)),
+kv AS (SELECT host, line_no,
+         lower(regexp_replace(substr(content, 1, strpos(content, ':') - 1), '""" + _TRIM + """', '', 'g')) AS key,
+         regexp_replace(substr(content, strpos(content, ':') + 1), '""" + _TRIM + """', '', 'g') AS value
+       FROM raw WHERE strpos(content, ':') > 0),
+kept AS (SELECT * FROM kv WHERE key IN ('user-agent', 'allow', 'disallow', 'crawl-delay')),
+marked AS (SELECT *, CASE WHEN key = 'user-agent' AND coalesce(NOT lag(key = 'user-agent')
+             OVER (PARTITION BY host ORDER BY line_no), true) THEN 1 ELSE 0 END AS starts FROM kept),
+grouped AS (SELECT *, sum(starts) OVER (PARTITION BY host ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS grp
+            FROM marked),
+agents AS (SELECT DISTINCT host, grp, lower(value) AS agent FROM grouped
+           WHERE key = 'user-agent' AND value <> ''),
+rules AS (SELECT g.* FROM grouped g WHERE key <> 'user-agent' AND grp > 0
+            AND (key = 'crawl-delay' OR value <> '')
+            AND EXISTS (SELECT 1 FROM agents a WHERE a.host = g.host AND a.grp = g.grp)),
+numbered AS (SELECT *, CAST(row_number() OVER (PARTITION BY host ORDER BY line_no) - 1 AS INT) AS rule_no
+             FROM rules),
+robots_rules AS (SELECT n.host, a.agent, n.rule_no, n.key AS directive, n.value
+                 FROM numbered n JOIN agents a ON a.host = n.host AND a.grp = n.grp)"""
+
+ROBOTS_RULES_SQL = "WITH " + _RULES_CTE + """
+SELECT * FROM robots_rules"""
+
+ROBOTS_GROUPS_SQL = "WITH " + _RULES_CTE + """,
+scored AS (SELECT DISTINCT host, agent,
+             CASE WHEN agent <> '*' AND agent <> '' AND starts_with('""" + USER_AGENT.lower() + """', agent)
+                  THEN length(agent) WHEN agent = '*' THEN 0 END AS s FROM robots_rules),
+chosen AS (SELECT host, arg_max(agent, s) AS agent FROM scored WHERE s IS NOT NULL GROUP BY host)
+SELECT c.host, c.agent, CAST((SELECT count(*) FROM robots_rules r WHERE r.host = c.host AND r.agent = c.agent
+                              AND r.directive IN ('allow', 'disallow')) AS INT) AS n_rules
+FROM chosen c"""
