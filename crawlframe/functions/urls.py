@@ -13,6 +13,9 @@ is percent-encoded as UTF-8 with upper-case hex.
 
 from __future__ import annotations
 
+import functools
+import re
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -113,22 +116,40 @@ def _strip_fragment(s: Column) -> Column:
     return F.when(at > 0, F.substr(s, F.lit(1), at - 1)).otherwise(s)
 
 
-def resolve_fast(src: Column, href: Column) -> Column:
-    """Resolution of plain links as column expressions; NULL where it does not apply.
+def base_facts(src: Column) -> dict[str, Column]:
+    """Facts about a page URL that every link on the page reuses.
+
+    ``ok``: it parses; ``host``: its host (NULL when it does not parse); ``root``:
+    lower-cased scheme and authority when the URL is plain enough for the fast path.
+    Compute them once per page and pass them to ``resolve_fast`` and ``resolve``.
+    """
+    ok = url_valid(src)
+    root = F.when(ok & src.rlike(_PLAIN_BASE),
+                  F.concat(F.lower(F.regexp_extract(src, r"^([^:]*):", 1)),
+                           F.regexp_extract(src, r"^[^:]*(://[^/?#]*)", 1)))
+    return {"ok": ok, "host": url_host(src), "root": root}
+
+
+def resolve_fast(src: Column, href: Column, facts: dict[str, Column] | None = None) -> dict[str, Column]:
+    """Resolution of plain links as column expressions.
 
+    Returns ``url`` (NULL where the fast path does not apply) and ``host`` of that URL.
     Applies to absolute links with a plain host and path, and to root-relative links
     on a page whose URL has a plain scheme and host. Such links need no escaping and
-    no dot-segment removal, so resolving them is string work.
+    no dot-segment removal, so resolving them is string work, and their result is a
+    valid URL whose host can be read off directly.
     """
-    ok_text = ~href.rlike(_CTL) & ~href.rlike(_DOT_SEGMENT) & url_valid(src)
+    facts = facts or base_facts(src)
+    ok_text = facts["ok"] & ~href.rlike(_CTL) & ~href.rlike(_DOT_SEGMENT)
     absolute = ok_text & href.rlike(_PLAIN_ABSOLUTE)
-    rooted = ok_text & href.rlike(_PLAIN_ROOTED) & src.rlike(_PLAIN_BASE)
+    rooted = ok_text & facts["root"].isNotNull() & href.rlike(_PLAIN_ROOTED)
     abs_out = F.concat(F.lower(F.regexp_extract(href, r"^([^:]*):", 1)),
                        F.regexp_extract(href, r"^[^:]*(:[^#]*)", 1))
-    base_root = F.concat(F.lower(F.regexp_extract(src, r"^([^:]*):", 1)),
-                         F.regexp_extract(src, r"^[^:]*(://[^/?#]*)", 1))
-    rooted_out = F.concat(base_root, F.regexp_extract(href, r"^([^#]*)", 1))
-    return F.when(absolute, abs_out).when(rooted, rooted_out)
+    rooted_out = F.concat(facts["root"], F.regexp_extract(href, r"^([^#]*)", 1))
+    url = F.when(absolute, abs_out).when(rooted, rooted_out)
+    host = (F.when(absolute, F.regexp_extract(href, r"^[^:]*://([^/?#]*)", 1))
+            .when(rooted, facts["host"]))
+    return {"url": url, "host": host}
 
 
 # ---------------------------------------------------------------------------
@@ -172,35 +193,43 @@ def _should_escape(c: int, mode: int) -> bool:
     return True
 
 
+_BAD_ESCAPE_B = re.compile(rb"%(?![0-9A-Fa-f]{2})")
+_ASCII_HOST_ESCAPE_B = re.compile(rb"%(?!25)[0-7]")
+_ESCAPE_B = re.compile(rb"%([0-9A-Fa-f]{2})")
+
+
 def _unescape(s: bytes, mode: int) -> bytes:
     """Decode percent escapes, rejecting malformed ones (and ASCII escapes in hosts)."""
-    if b"%" not in s and mode != _HOST:
-        return s
-    out = bytearray()
-    i, n = 0, len(s)
-    while i < n:
-        c = s[i]
-        if c == 0x25:
-            if i + 2 >= n or s[i + 1] not in _HEXDIGITS or s[i + 2] not in _HEXDIGITS:
-                raise URLError("invalid URL escape")
-            if mode == _HOST and int(chr(s[i + 1]), 16) < 8 and s[i:i + 3] != b"%25":
-                raise URLError("invalid URL escape in host")
-            out.append(int(s[i + 1:i + 3], 16))
-            i += 3
-            continue
-        if mode == _HOST and c < 0x80 and _should_escape(c, mode):
+    if mode == _HOST:
+        if _BAD_HOST_B.search(s):
             raise URLError("invalid character in host name")
-        out.append(c)
-        i += 1
-    return bytes(out)
+        if _ASCII_HOST_ESCAPE_B.search(s):
+            raise URLError("invalid URL escape in host")
+    if b"%" not in s:
+        return s
+    if _BAD_ESCAPE_B.search(s):
+        raise URLError("invalid URL escape")
+    return _ESCAPE_B.sub(lambda m: bytes([int(m.group(1), 16)]), s)
+
+
+# Per-mode escape tables: the text each byte becomes.
+_ESCAPES = {mode: [chr(c) if not _should_escape(c, mode) else "%%%02X" % c for c in range(256)]
+            for mode in (_PATH, _SEGMENT, _HOST, _USER, _QUERY, _FRAGMENT)}
+# Bytes a path may hold as written (its escaped form being kept).
+_ENCODED_OK = bytes(c for c in range(256) if c in _VALID_ENCODED_EXTRA or not _should_escape(c, _PATH))
+_CTL_RE = re.compile(r"[\x00-\x1f\x7f]")
+# ASCII bytes a host may not hold ('%' is checked as an escape).
+_BAD_HOST_B = re.compile(b"[" + b"".join(b"\\x%02x" % c for c in range(0x80)
+                                        if c != 0x25 and _should_escape(c, _HOST)) + b"]")
 
 
 def _escape(s: bytes, mode: int) -> str:
-    return "".join(chr(c) if not _should_escape(c, mode) else "%%%02X" % c for c in s)
+    table = _ESCAPES[mode]
+    return "".join([table[c] for c in s])
 
 
 def _valid_encoded(s: bytes) -> bool:
-    return all(c in _VALID_ENCODED_EXTRA or not _should_escape(c, _PATH) for c in s)
+    return not s.translate(None, _ENCODED_OK)
 
 
 class _URL:
@@ -312,7 +341,7 @@ def _parse_authority(authority: str):
 
 def parse_url(raw: str) -> _URL:
     """Parse a URL reference; the fragment is validated and dropped."""
-    if any(ord(ch) < 0x20 or ord(ch) == 0x7F for ch in raw):
+    if _CTL_RE.search(raw):
         raise URLError("invalid control character in URL")
     body, sep, frag = raw.partition("#")
     if sep:
@@ -344,6 +373,12 @@ def parse_url(raw: str) -> _URL:
     return url
 
 
+@functools.lru_cache(maxsize=4096)
+def _parse_base(raw: str) -> _URL:
+    """``parse_url`` of a page URL, cached: every link of a page shares it (read only)."""
+    return parse_url(raw)
+
+
 def _remove_dots(base: bytes, ref: bytes) -> bytes:
     """Merge ``ref`` into ``base`` and remove dot segments (RFC 3986 section 5.2)."""
     if not ref:
@@ -389,7 +424,7 @@ def resolve_reference(base_url: str, href: str) -> str | None:
     """
     try:
         ref = parse_url(href)
-        base = parse_url(base_url)
+        base = _parse_base(base_url)
     except URLError:
         return None
     out = _URL()
@@ -428,12 +463,23 @@ def _resolve_batch(src: pd.Series, href: pd.Series) -> pd.Series:
 resolve_udf = F.pandas_udf(_resolve_batch, T.StringType()).asNondeterministic()
 
 
-def resolve(src: Column, href: Column) -> Column:
+def resolve(src: Column, href: Column, facts: dict[str, Column] | None = None) -> Column:
     """Absolute URL of ``href`` on page ``src``, fragment removed; NULL if unparsable.
 
     Plain links resolve as column expressions; the per-row helper sees only the rest
     (it receives NULL for plain rows, so it does no work for them).
     """
-    fast = resolve_fast(src, href)
-    slow = resolve_udf(F.when(fast.isNull(), src), F.when(fast.isNull(), href))
-    return F.coalesce(fast, slow)
+    return resolve_with_host(src, href, facts)["url"]
+
+
+def resolve_with_host(src: Column, href: Column, facts: dict[str, Column] | None = None) -> dict[str, Column]:
+    """``resolve`` and the host of its result (NULL when the result does not parse).
+
+    The host of a fast-path result is read off directly; only results of the per-row
+    helper are checked with the full URL grammar.
+    """
+    fast = resolve_fast(src, href, facts)
+    slow = resolve_udf(F.when(fast["url"].isNull(), src), F.when(fast["url"].isNull(), href))
+    url = F.coalesce(fast["url"], slow)
+    host = F.when(fast["url"].isNotNull(), fast["host"]).otherwise(url_host(slow))
+    return {"url": url, "host": host}

@@ -5,39 +5,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.functions.urls import resolve, url_host
-from crawlframe.operators.extract import extract_links
+from crawlframe.functions.urls import base_facts, resolve_with_host, url_host
+from crawlframe.operators.extract import page_link_arrays
 
 
-def resolve_rows(links: DataFrame, src_col: str, href_col: str = "href",
-                 out_col: str = "dst_url") -> DataFrame:
-    """Add the absolute URL of ``href_col`` resolved against ``src_col``, fragment removed."""
-    return links.withColumn(out_col, resolve(F.col(src_col), F.col(href_col)))
+_FACTS = ["_b_ok", "_b_host", "_b_root"]
+
+
+def with_page_facts(pages: DataFrame, src_col: str) -> DataFrame:
+    """Add the page-URL facts links reuse (see ``base_facts``); do it before exploding links."""
+    f = base_facts(F.col(src_col))
+    return pages.select("*", f["ok"].alias("_b_ok"), f["host"].alias("_b_host"),
+                        f["root"].alias("_b_root"))
 
 
-def in_scope(src: F.Column, dst: F.Column, cross_host: bool) -> F.Column:
-    """Scope test: same host string (scheme ignored), or anything in cross-host mode."""
+def resolve_rows(links: DataFrame, src_col: str, href_col: str = "href",
+                 out_col: str = "dst_url") -> DataFrame:
+    """Add ``out_col``, the absolute URL of ``href_col`` on page ``src_col`` with the fragment
+    removed, plus ``src_host`` and ``dst_host``. Page facts are computed here unless the
+    rows already carry them from ``with_page_facts``."""
+    if "_b_ok" not in links.columns:
+        links = with_page_facts(links, src_col)
+    facts = {"ok": F.col("_b_ok"), "host": F.col("_b_host"), "root": F.col("_b_root")}
+    res = resolve_with_host(F.col(src_col), F.col(href_col), facts)
+    return (links.withColumn("_res", F.struct(res["url"].alias("url"), res["host"].alias("host")))
+            .withColumn(out_col, F.col("_res.url"))
+            .withColumn("dst_host", F.col("_res.host"))
+            .withColumnRenamed("_b_host", "src_host")
+            .drop("_res", "_b_ok", "_b_root"))
+
+
+def in_scope(cross_host: bool) -> F.Column:
+    """Scope test on resolved rows: the same host string (scheme ignored), or anything
+    in cross-host mode."""
     if cross_host:
         return F.lit(True)
-    return url_host(src) == url_host(dst)
+    return F.col("src_host") == F.col("dst_host")
+
+
+def _resolved(archive: DataFrame) -> DataFrame:
+    pages = with_page_facts(page_link_arrays(archive).withColumnRenamed("url", "src_url"), "src_url")
+    links = (pages.select("storage_key", "src_url", *_FACTS,
+                          F.posexplode_outer("links").alias("pos", "href"))
+             .where(F.col("pos").isNotNull())
+             .withColumn("pos", F.col("pos").cast("int")))
+    return resolve_rows(links, "src_url")
 
 
 def resolve_links(archive: DataFrame) -> DataFrame:
     """Every link of every current page with its resolved destination (NULL if unparsable)."""
-    links = extract_links(archive).withColumnRenamed("url", "src_url")
-    return resolve_rows(links, "src_url").select("storage_key", "src_url", "pos", "href", "dst_url")
+    return _resolved(archive).select("storage_key", "src_url", "pos", "href", "dst_url")
 
 
 def scope_links(archive: DataFrame, cross_host: bool = False) -> DataFrame:
     """Resolved links kept by the scope filter; duplicates stay."""
-    res = resolve_links(archive).where(F.col("dst_url").isNotNull())
-    return res.where(in_scope(F.col("src_url"), F.col("dst_url"), cross_host)).select(
-        "storage_key", "src_url", "pos", "dst_url")
+    res = _resolved(archive).where(F.col("dst_url").isNotNull())
+    return res.where(in_scope(cross_host)).select("storage_key", "src_url", "pos", "dst_url")
 
 
 def link_graph(archive: DataFrame) -> DataFrame:
     """Distinct (src_url, dst_url) edges of the current archive with their anchor counts."""
-    res = resolve_links(archive).where(F.col("dst_url").isNotNull())
+    res = _resolved(archive).where(F.col("dst_url").isNotNull())
     return res.groupBy("src_url", "dst_url").agg(F.count(F.lit(1)).alias("n_links"))
 
 

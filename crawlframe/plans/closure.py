@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions.urls import storage_key, url_host
 from crawlframe.operators.fetch import attempt_outcomes
 from crawlframe.operators.frontier import seed_items
-from crawlframe.operators.links import in_scope, resolve_rows
+from crawlframe.operators.links import in_scope, resolve_rows, with_page_facts
 from crawlframe.operators.robots import rule_sets_of
 from crawlframe.plans.discover import archive_hrefs
 from crawlframe.plans.fetch_round import round_outcomes
@@ -62,11 +62,10 @@ def list_seeds(seed_lists: DataFrame, list_id: int) -> tuple[DataFrame, bool]:
 
 def expand(stored: DataFrame, hrefs: DataFrame, cross_host: bool) -> DataFrame:
     """Candidate (url, depth) of the links on stored pages (url, depth)."""
-    pages = stored.select(F.col("url").alias("src_url"), "depth",
-                          storage_key(F.col("url")).alias("storage_key"))
+    pages = with_page_facts(stored.select(F.col("url").alias("src_url"), "depth",
+                                          storage_key(F.col("url")).alias("storage_key")), "src_url")
     links = resolve_rows(pages.join(hrefs, "storage_key"), "src_url")
-    kept = (links.where(F.col("dst_url").isNotNull())
-            .where(in_scope(F.col("src_url"), F.col("dst_url"), cross_host)))
+    kept = links.where(F.col("dst_url").isNotNull()).where(in_scope(cross_host))
     return kept.groupBy(F.col("dst_url").alias("url")).agg(
         (F.min("depth") + 1).cast("int").alias("depth"))
 

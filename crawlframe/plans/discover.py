@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.html import html_links
 from crawlframe.operators.archive import VERSION_COLS, only_current
-from crawlframe.operators.links import in_scope, resolve_rows
+from crawlframe.operators.links import in_scope, resolve_rows, with_page_facts
 
 
 def archive_hrefs(archive: DataFrame) -> DataFrame:
@@ -46,10 +46,10 @@ def parse_requests(manifest: DataFrame, archive: DataFrame) -> DataFrame:
 
 def scoped_links(requests: DataFrame, hrefs: DataFrame, cross_host: bool = False) -> DataFrame:
     """In-scope resolved links of parse requests: (src_url, storage_key, depth, pos, dst_url)."""
-    joined = requests.join(hrefs, "storage_key").withColumnRenamed("url", "src_url")
-    res = resolve_rows(joined, "src_url")
+    pages = with_page_facts(requests.withColumnRenamed("url", "src_url"), "src_url")
+    res = resolve_rows(pages.join(hrefs, "storage_key"), "src_url")
     return (res.where(F.col("dst_url").isNotNull())
-            .where(in_scope(F.col("src_url"), F.col("dst_url"), cross_host))
+            .where(in_scope(cross_host))
             .select("src_url", "storage_key", "depth", "pos", "dst_url"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from crawlframe.functions.urls import url_host
 from crawlframe.operators import metrics as mt
 from crawlframe.operators.fetch import MAX_ATTEMPTS
-from crawlframe.operators.links import in_scope, resolve_rows
+from crawlframe.operators.links import in_scope, resolve_rows, with_page_facts
 from crawlframe.sources.tables import SCHEMAS
 from crawlframe.streaming.source import (batch_writer, read_batches, read_stream, run_to_end,
                                          use_rocksdb_state)
@@ -77,10 +77,10 @@ def stream_parse(spark: SparkSession, source_dir: str, hrefs: DataFrame, run_dir
     write = batch_writer(out)
 
     def parse_batch(batch: DataFrame, batch_id: int) -> None:
-        joined = batch.join(hrefs, "storage_key").withColumnRenamed("url", "src_url")
-        res = resolve_rows(joined, "src_url")
+        pages = with_page_facts(batch.withColumnRenamed("url", "src_url"), "src_url")
+        res = resolve_rows(pages.join(hrefs, "storage_key"), "src_url")
         kept = (res.where(F.col("dst_url").isNotNull())
-                .where(in_scope(F.col("src_url"), F.col("dst_url"), cross_host))
+                .where(in_scope(cross_host))
                 .select("src_url", "storage_key", "depth", "pos", "dst_url",
                         (F.col("depth") + 1).cast("int").alias("child_depth")))
         write(kept, batch_id)

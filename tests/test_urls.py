@@ -117,6 +117,6 @@ def test_column_validity_agrees_with_parser(spark, urls):
                 min_size=1, max_size=40))
 def test_fast_path_agrees_with_helper(spark, pairs):
     df = spark.createDataFrame(pairs, "src string, href string")
-    for r in df.select("src", "href", resolve_fast(F.col("src"), F.col("href")).alias("f")).collect():
+    for r in df.select("src", "href", resolve_fast(F.col("src"), F.col("href"))["url"].alias("f")).collect():
         if r.f is not None:
             assert r.f == resolve_reference(r.src, r.href)
