@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlframe.session import work_dir
+
 # Default latency bucket upper bounds, as written in exposition text, and in microseconds.
 BUCKET_LABELS = ["0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "0.5", "1", "2.5", "5", "10", "+Inf"]
 BUCKET_US = [5_000, 10_000, 25_000, 50_000, 100_000, 250_000, 500_000, 1_000_000, 2_500_000,
@@ -194,8 +196,15 @@ def latest_backlog_rows(queue_events: DataFrame) -> DataFrame:
 
 
 def crawl_health_report(crawl_log: DataFrame, queue_events: DataFrame) -> DataFrame:
-    """Every health metric in one long table (metric, label, value)."""
-    return counter_rows(crawl_facts(crawl_log)).unionByName(latest_backlog_rows(queue_events))
+    """Every health metric in one long table (metric, label, value).
+
+    The facts are checkpointed once (a table of a few dozen rows, bounded by the
+    operation, status and error-type domains), so the log is read and shuffled once for
+    all the report's branches instead of once per branch.
+    """
+    work_dir(crawl_log.sparkSession)
+    facts = crawl_facts(crawl_log).checkpoint(eager=True)
+    return counter_rows(facts).unionByName(latest_backlog_rows(queue_events))
 
 
 def fetch_latency_quantiles(crawl_log: DataFrame, accuracy: int = 10_000) -> DataFrame:

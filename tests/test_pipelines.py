@@ -117,3 +117,40 @@ def test_approximate_reports_within_bounds(spark, sf001):
     exact = ev.groupby("host").url.nunique()
     for r in Q.distinct_urls_per_host_approx(spark, sf001).collect():
         assert abs(r.urls_est - exact[r.host]) <= 0.05 * exact[r.host]
+
+
+def test_write_jobs(spark, sf001, tmp_dir):
+    from crawlframe.plans import jobs
+    t = CrawlTables(spark, sf001)
+    visited = os.path.join(tmp_dir, "visited")
+    first = jobs.run_seed_crawl(spark, t.seed_lists, visited, tmp_dir, workers=2)
+    assert first.new_targets == Q.seed_frontier(spark, sf001).count()
+    again = jobs.run_seed_crawl(spark, t.seed_lists, visited, tmp_dir)
+    assert again.new_targets == 0
+    added = jobs.run_frontier_admit(spark, t.crawl_targets, visited, tmp_dir, 1)
+    assert jobs.run_frontier_admit(spark, t.crawl_targets, visited, tmp_dir, 2) == 0
+    assert jobs.read_visited(spark, visited).count() == first.new_targets + added
+    jobs.run_url_hosts(t.crawl_targets, os.path.join(tmp_dir, "hosts"))
+    invalid = spark.read.parquet(os.path.join(tmp_dir, "hosts", "invalid"))
+    assert invalid.where("valid").count() == 0 and invalid.count() > 0
+    jobs.run_load_pages(t.crawl_manifest, t.page_archive, os.path.join(tmp_dir, "load"))
+    loaded = spark.read.parquet(os.path.join(tmp_dir, "load", "pages")).count()
+    missing = spark.read.parquet(os.path.join(tmp_dir, "load", "download_errors")).count()
+    assert loaded + missing == t.crawl_manifest.select("url", "storage_key", "depth").distinct().count()
+
+
+def test_live_fetch_with_injected_fetcher(spark):
+    import datetime as dt
+    from crawlframe.operators.fetching import fetch_pages
+
+    def fake(url):  # made-up responses for the test; no network is used
+        return (200, "text/html", b"<a href=/x>", None) if url.endswith("/ok") else \
+            (503, "", None, "non-200 status code: 503")
+
+    now = dt.datetime(2026, 3, 2)
+    slots = spark.createDataFrame([("http://a.test/ok", "a.test", now), ("http://b.test/no", "b.test", now)],
+                                  "url string, host string, slot_at timestamp")
+    got = {r.url: (r.status_code, r.body, r.error) for r in
+           fetch_pages(slots, fetcher=fake, wait_for_slots=False).collect()}
+    assert got == {"http://a.test/ok": (200, bytearray(b"<a href=/x>"), None),
+                   "http://b.test/no": (503, None, "non-200 status code: 503")}
