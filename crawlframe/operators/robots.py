@@ -224,3 +224,25 @@ chosen AS (SELECT host, arg_max(agent, s) AS agent FROM scored WHERE s IS NOT NU
 SELECT c.host, c.agent, CAST((SELECT count(*) FROM robots_rules r WHERE r.host = c.host AND r.agent = c.agent
                               AND r.directive IN ('allow', 'disallow')) AS INT) AS n_rules
 FROM chosen c"""
+
+
+def robots_refresh(robots_files: DataFrame, targets: DataFrame, max_age_days: int = 7,
+                   as_of=None) -> DataFrame:
+    """robots.txt URLs to fetch again for hosts still being crawled.
+
+    A host's latest response is due when it failed (any status but 200) or is older
+    than ``max_age_days`` before ``as_of`` (default: the newest response in the table,
+    so reruns agree). reason is 'failed' or 'stale'.
+    """
+    latest = latest_responses(robots_files)
+    if as_of is None:
+        as_of = robots_files.agg(F.max("fetched_at")).first()[0]
+    limit = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(max_age_days))
+    crawled = target_hosts(targets).select("host").distinct()
+    reason = (F.when(F.col("status_code") != 200, F.lit("failed"))
+              .when(F.col("fetched_at") < limit, F.lit("stale")))
+    return (latest.join(crawled, "host", "left_semi")
+            .withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("host", F.lower("scheme").alias("scheme"),
+                    F.concat(F.lower("scheme"), F.lit("://"), "host", F.lit("/robots.txt")).alias("robots_url"),
+                    "fetched_at", "status_code", "reason"))

@@ -110,3 +110,12 @@ def run_fetch_round(spark: SparkSession, targets: DataFrame, robots_files: DataF
                                    F.col("decided_at").alias("time")),
                      paths["dead_letters"], round_no)
     return FetchRoundResult(outcomes_dir, paths["archive"], paths["manifest"], paths["dead_letters"])
+
+
+def depth_outcomes(round_rows: DataFrame) -> DataFrame:
+    """Outcomes of a round's targets by link depth: how far from the seeds pages are
+    still stored, and where failures, robots blocks and invalid links accumulate."""
+    return round_rows.groupBy("depth").agg(
+        F.count(F.lit(1)).alias("targets"),
+        *[F.count_if(F.col("outcome") == o).alias(o)
+          for o in ("stored", "failed", "blocked", "pending", "invalid")])

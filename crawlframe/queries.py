@@ -272,6 +272,15 @@ def host_crawl_summary(spark: SparkSession, base: str) -> DataFrame:
     return fround.host_crawl_summary(fetch_round(spark, base))
 
 
+def depth_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return fround.depth_outcomes(fetch_round(spark, base))
+
+
+def robots_refresh(spark: SparkSession, base: str, max_age_days: int = 7) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return rb.robots_refresh(t.robots_files, t.crawl_targets, max_age_days)
+
+
 def crawl_closure(spark: SparkSession, base: str, list_id: int = DEFAULT_LIST_ID,
                   max_depth: int | None = None) -> DataFrame:
     t = CrawlTables(spark, base)

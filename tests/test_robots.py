@@ -85,3 +85,21 @@ def test_robots_targets_only_unknown_hosts(spark):
     assert {(r.host, r.scheme, r.robots_url) for r in rows} == {
         ("h8.test", "http", "http://h8.test/robots.txt"),
         ("new.test:81", "https", "https://new.test:81/robots.txt")}
+
+
+def test_robots_refresh(spark):
+    targets, robots = _tables(spark)
+    later = robots.unionByName(spark.createDataFrame(
+        [("h3.test", "HTTP", 200, "User-agent: *", T0 + dt.timedelta(days=30))], SCHEMAS["robots_files"]))
+    got = {r.host: (r.reason, r.robots_url) for r in rb.robots_refresh(later, targets).collect()}
+    assert got["h0.test"] == ("failed", "http://h0.test/robots.txt")
+    assert got["h1.test"][0] == "failed"
+    assert got["h2.test"] == ("stale", "http://h2.test/robots.txt")
+    assert "h3.test" not in got
+
+
+def test_depth_outcomes_add_up(spark, sf001):
+    from crawlframe import queries as Q
+    rows = Q.depth_outcomes(spark, sf001).collect()
+    assert all(r.targets == r.stored + r.failed + r.blocked + r.pending + r.invalid for r in rows)
+    assert sum(r.targets for r in rows) == Q.fetch_round(spark, sf001).count()
