@@ -27,6 +27,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# What may follow the name 'a' of an anchor tag (end of input included).
+_A_NAME_END = frozenset(["", " ", "\n", "\r", "\t", "\f", "/", ">"])
 _RAW_TAGS = frozenset(["iframe", "noembed", "noframes", "noscript", "plaintext", "script",
                        "style", "textarea", "title", "xmp"])
 # Raw-text elements whose content still has character references decoded.
@@ -42,6 +44,15 @@ _ALNUM_RUN = re.compile(r"[A-Za-z0-9]*")
 _DEC_RUN = re.compile(r"[0-9]*")
 _HEX_RUN = re.compile(r"[0-9A-Fa-f]*")
 _ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+# The end of a tag whose attributes are not needed, by the same steps as ``_read_tag``:
+# name, then (key, optional '/', or '=' and a quoted or unquoted value)* up to '>'.
+# Possessive quantifiers keep it deterministic; an unclosed quote makes it fail, and the
+# caller then falls back to ``_read_tag``.
+_TAG_END = re.compile(r"[^ \n\r\t\f/>]*+[ \n\r\t\f]*+"
+                      r"(?:(?!>)=?[^ \n\r\t\f/>=]*+[ \n\r\t\f]*+"
+                      r"(?:/|=[ \n\r\t\f]*+(?:\"[^\"]*+\"|'[^']*+'|(?![\"'])[^ \n\r\t\f>]*+))?+"
+                      r"[ \n\r\t\f]*+)*+>")
+_NAME_ONLY = re.compile(r"[^ \n\r\t\f/>]*")
 _RAW_END = {tag: re.compile(r"</" + tag + r"[ \n\r\t\f/>]", re.I | re.A) for tag in _RAW_TAGS}
 
 # Unicode white space as trimmed from text tokens: the Latin-1 spaces (tab, line feed,
@@ -175,6 +186,15 @@ def _read_tag(s: str, p: int):
         p = _SKIP_WS.match(s, p).end()
 
 
+def _skip_tag(s: str, p: int):
+    """(lower-cased name, end) of the tag whose name starts at ``p``; None at end of input."""
+    m = _TAG_END.match(s, p)
+    if m is None:
+        tag = _read_tag(s, p)
+        return None if tag is None else (tag[0], tag[2])
+    return _NAME_ONLY.match(s, p).group().translate(_ASCII_LOWER), m.end()
+
+
 def _raw_end_tag(s: str, q: int, tag: str):
     """After '</' at ``q``: True if ``tag`` and a delimiter follow, False if not, None at
     the end of input."""
@@ -313,17 +333,23 @@ def tokenize(html: str, want_links: bool = True, want_text: bool = True):
             emit(html[i:j], None)
         c = html[j + 1]
         if c.isalpha():
-            tag = _read_tag(html, j + 1)
-            if tag is None:
-                break
-            name, attrs, end = tag
+            if want_links and c in "aA" and html[j + 2:j + 3] in _A_NAME_END:
+                tag = _read_tag(html, j + 1)
+                if tag is None:
+                    break
+                name, attrs, end = tag
+                if html[end - 2] != "/":
+                    for key, value in attrs:
+                        if key.translate(_ASCII_LOWER) == "href":
+                            links.append(unescape(_newlines(value), attribute=True))
+                            break
+            else:
+                tag = _skip_tag(html, j + 1)
+                if tag is None:
+                    break
+                name, end = tag
             if name in _RAW_TAGS:
                 raw_tag = name
-            if want_links and name == "a" and html[end - 2] != "/":
-                for key, value in attrs:
-                    if key.translate(_ASCII_LOWER) == "href":
-                        links.append(unescape(_newlines(value), attribute=True))
-                        break
             i = end
         elif c == "/":
             if j + 2 >= n:

@@ -42,3 +42,30 @@ def test_attribute_references():
     assert unescape("&#x80;") == "€"
     assert unescape("&#1") == "&#1"
     assert unescape("&#12;") == "\x0c"
+
+
+from hypothesis import given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+from crawlframe.functions.html import _read_tag, _skip_tag  # noqa: E402
+
+_pieces = st.sampled_from(["a", "p", "href", "=", " ", "\n", "/", ">", '"', "'", "x", "<", "&amp;", "=="])
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(_pieces, max_size=14).map("".join))
+def test_tag_skip_matches_full_reader(rest):
+    html = "<" + "t" + rest
+    full = _read_tag(html, 1)
+    fast = _skip_tag(html, 1)
+    assert fast == (None if full is None else (full[0], full[2]))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["<a href=x>", "<A HREF='y'>", "<a/>", '<p class="q>r">', "<script>",
+                                 "</script>", "<!--", "-->", "text", "<b>", "&amp;", "<a", " href=z ", ">"]),
+                max_size=12).map("".join))
+def test_links_and_text_modes_agree(html):
+    links, _ = tokenize(html, want_links=True, want_text=False)
+    _, text = tokenize(html, want_links=False, want_text=True)
+    assert tokenize(html) == (links, text)
