@@ -103,7 +103,7 @@ def write_archive_round(pages: DataFrame, out_dir: str, round_no: int) -> None:
      .partitionBy("round").parquet(out_dir))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------
+# --- expected-result SQL (DuckDB, tables as views) ---------------------------
 
 _CURRENT_CTE = """cur AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY storage_key ORDER BY saved_at DESC, url DESC) AS rn

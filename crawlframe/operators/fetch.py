@@ -137,7 +137,7 @@ def attempt_success_by_try(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("outcome", "final_attempt").agg(F.count(F.lit(1)).alias("urls"))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------
+# --- expected-result SQL (DuckDB, tables as views) ---------------------------
 
 _LABELLED_CTE = """
 latest AS (

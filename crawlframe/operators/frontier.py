@@ -144,7 +144,7 @@ def duplicate_pushes(targets: DataFrame) -> DataFrame:
             .where(F.col("pushes") >= 2))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------
+# --- expected-result SQL (DuckDB, tables as views) ---------------------------
 
 _ITEMS_SQL = """items AS (
   SELECT list_id, unnest(CASE WHEN seeds = '' THEN CAST([] AS VARCHAR[]) ELSE string_split(seeds, ',') END) AS url

@@ -33,7 +33,7 @@ def storage_keys(targets: DataFrame) -> DataFrame:
     return distinct_urls(targets).select("url", storage_key(F.col("url")).alias("storage_key"))
 
 
-# Reference SQL (DuckDB, tables as views).
+# Expected-result SQL (DuckDB, tables as views).
 STORAGE_KEYS_SQL = """
 WITH u AS (SELECT DISTINCT url FROM crawl_targets),
 k AS (SELECT url, CASE WHEN starts_with(url, 'http://') THEN substr(url, 8) ELSE url END AS k1 FROM u),

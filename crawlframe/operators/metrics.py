@@ -229,7 +229,7 @@ def distinct_urls_per_host_approx(crawl_log: DataFrame, rsd: float = 0.01) -> Da
                                   F.approx_count_distinct("url", rsd).alias("urls_est"))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------
+# --- expected-result SQL (DuckDB, tables as views) ---------------------------
 
 _EVENTS_CTE = "WITH ev AS (SELECT DISTINCT * FROM crawl_log)"
 _BUCKETS_CTE = ("b(le, us) AS (VALUES " + ", ".join(

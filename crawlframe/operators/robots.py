@@ -183,7 +183,7 @@ def robots_targets(targets: DataFrame, robots_files: DataFrame) -> DataFrame:
                     F.concat("scheme", F.lit("://"), "host", F.lit("/robots.txt")).alias("robots_url")))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------
+# --- expected-result SQL (DuckDB, tables as views) ---------------------------
 
 _RULES_CTE = """
 latest AS (

@@ -42,7 +42,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     base = os.path.join(data_root, folder)
     if not os.path.isdir(base):
         pytest.skip(f"no {folder} tables")
