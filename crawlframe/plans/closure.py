@@ -7,10 +7,10 @@ seen before form the next round at depth + 1. Blocked, failed, pending and inval
 URLs are visited but not expanded. The loop stops when a round adds nothing or the
 next depth would pass ``max_depth``.
 
-Each round is one distributed job; the driver only counts the new round. Rounds are
-written under the run folder, which cuts lineage, makes the visited set a table (an
-anti-join per round, exact), and lets a stopped crawl resume from its last finished
-round. The archive's links are parsed once per run into a table keyed by storage key,
+Each round is one distributed job writing the round's new URLs with their outcomes;
+Spark's driver only checks whether the last round is empty. Rounds are written under
+the run folder, which cuts lineage, makes the visited set a table (an anti-join per
+round, exact), and lets a stopped crawl resume from its last finished round. The archive's links are parsed once per run into a table keyed by storage key,
 so rounds join small link rows rather than page bodies.
 """
 
@@ -90,32 +90,25 @@ def run_crawl(spark: SparkSession, seeds: DataFrame, cross_host: bool, robots_fi
 
     r = _finished_rounds(run_dir)
     if r == 0:
-        frontier = seeds.select("url", "depth")
-    else:
+        _write_round(round_outcomes(seeds.select("url", "depth"), rules, outcomes), run_dir, 0)
+        r = 1
+    while max_depth is None or r <= max_depth:
         last = spark.read.parquet(_round_dir(run_dir, r - 1))
-        frontier = _next_frontier(spark, run_dir, r, last, hrefs, cross_host, max_depth)
-    while frontier is not None:
-        out = _round_dir(run_dir, r)
-        round_outcomes(frontier, rules, outcomes).select("url", "depth", "outcome") \
-            .write.mode("overwrite").parquet(out)
-        _mark_done(out)
-        done = spark.read.parquet(out)
+        if last.limit(1).count() == 0:
+            break
+        stored = last.where(F.col("outcome") == "stored").select("url", "depth")
+        visited = spark.read.parquet(*[_round_dir(run_dir, i) for i in range(r)]).select("url")
+        new = expand(stored, hrefs, cross_host).join(visited, "url", "left_anti")
+        _write_round(round_outcomes(new, rules, outcomes), run_dir, r)
         r += 1
-        frontier = _next_frontier(spark, run_dir, r, done, hrefs, cross_host, max_depth)
     return spark.read.parquet(*[_round_dir(run_dir, i) for i in range(r)])
 
 
-def _next_frontier(spark, run_dir, r, last, hrefs, cross_host, max_depth):
-    """New URLs of round ``r`` (written as a table), or None when the crawl stops."""
-    if max_depth is not None and r > max_depth:
-        return None
-    stored = last.where(F.col("outcome") == "stored").select("url", "depth")
-    visited = spark.read.parquet(*[_round_dir(run_dir, i) for i in range(r)]).select("url")
-    cand = expand(stored, hrefs, cross_host).join(visited, "url", "left_anti")
-    path = os.path.join(run_dir, "frontier", f"round={r}")
-    cand.write.mode("overwrite").parquet(path)
-    nxt = spark.read.parquet(path)
-    return nxt if nxt.limit(1).count() > 0 else None
+def _write_round(rows: DataFrame, run_dir: str, r: int) -> None:
+    """Write round ``r`` (url, depth, outcome) and mark it finished."""
+    out = _round_dir(run_dir, r)
+    rows.select("url", "depth", "outcome").write.mode("overwrite").parquet(out)
+    _mark_done(out)
 
 
 def crawl_closure(spark: SparkSession, seed_lists: DataFrame, robots_files: DataFrame,
