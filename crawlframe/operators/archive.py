@@ -75,11 +75,11 @@ def storage_key_collisions(archive: DataFrame) -> DataFrame:
 def page_changes(archive: DataFrame) -> DataFrame:
     """Keys written more than once, and whether the stored bytes changed between writes.
 
-    Bodies are compared by a 128-bit digest computed where they are stored, so only
+    Bodies are compared by their SHA-256 digest, computed where they are stored, so only
     digests travel to the aggregation.
     """
     rows = archive.select("storage_key", "url", "saved_at",
-                          F.md5("body").alias("digest"))
+                          F.sha2("body", 256).alias("digest"))
     return (rows.groupBy("storage_key")
             .agg(F.count(F.lit(1)).alias("n_writes"),
                  F.countDistinct("digest").alias("n_bodies"),

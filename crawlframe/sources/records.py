@@ -51,7 +51,7 @@ def _typed(value, kind: str) -> bool:
     if kind == _STR:
         return isinstance(value, str)
     if kind == _INT:
-        return isinstance(value, int) and not isinstance(value, bool)
+        return isinstance(value, int) and not isinstance(value, bool) and -2**31 <= value < 2**31
     return isinstance(value, dict)
 
 
@@ -156,7 +156,7 @@ def _crawler_escapes(line: F.Column) -> F.Column:
     return line
 
 
-def _go_time(ts: F.Column) -> F.Column:
+def _rfc3339_seconds(ts: F.Column) -> F.Column:
     return F.coalesce(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(""))
 
 
@@ -169,7 +169,7 @@ def target_lines(targets: DataFrame) -> DataFrame:
 def manifest_lines(manifest: DataFrame) -> DataFrame:
     """JSON lines of parse hand-off rows; a missing ``saved_at`` is written as ''."""
     rec = F.struct(F.col("url"), F.col("storage_key").alias("s3_key"), F.col("depth"),
-                   _go_time(F.col("saved_at")).alias("saved_at"))
+                   _rfc3339_seconds(F.col("saved_at")).alias("saved_at"))
     return manifest.select(F.lit("manifest").alias("kind"), _crawler_escapes(F.to_json(rec)).alias("line"))
 
 
@@ -177,7 +177,7 @@ def dead_letter_lines(letters: DataFrame) -> DataFrame:
     """JSON lines of dead letters: target, error and RFC 3339 time."""
     target = F.struct(F.col("target.url").alias("ID"), F.col("target.url").alias("URL"),
                       F.col("target.depth").alias("Depth"))
-    rec = F.struct(target.alias("target"), F.col("error"), _go_time(F.col("time")).alias("time"))
+    rec = F.struct(target.alias("target"), F.col("error"), _rfc3339_seconds(F.col("time")).alias("time"))
     return letters.select(F.lit("dead_letter").alias("kind"), _crawler_escapes(F.to_json(rec)).alias("line"))
 
 

@@ -154,3 +154,33 @@ def test_live_fetch_with_injected_fetcher(spark):
            fetch_pages(slots, fetcher=fake, wait_for_slots=False).collect()}
     assert got == {"http://a.test/ok": (200, bytearray(b"<a href=/x>"), None),
                    "http://b.test/no": (503, None, "non-200 status code: 503")}
+
+
+def test_record_types_are_checked(spark):
+    import datetime as dt
+    rows = [(1, "frontier", '{"ID":"a","URL":"a","Depth":1}'), (2, "frontier", '{"id":"a","url":"a","depth":"2"}'),
+            (3, "frontier", '{"URL":"a","Depth":4294967296}'), (4, "frontier", '{"URL":"a","Depth":2.0}'),
+            (5, "dlq", '{"target":{"URL":"a","Depth":1},"error":"e","time":"yesterday"}'),
+            (6, "dlq", '{"target":{"url":"a","depth":1},"error":"e","time":"2026-03-02T01:02:03Z"}'),
+            (7, "parser_queue", '{"url":"a","s3_key":"k","depth":0,"saved_at":""}'), (8, "frontier", "{"),
+            (9, "frontier", "null"), (10, "frontier", "[1]"), (11, "frontier", "")]
+    msgs = spark.createDataFrame([(i, q, p, dt.datetime(2026, 3, 2)) for i, q, p in rows],
+                                 "message_id long, queue_name string, payload string, pushed_at timestamp")
+    got = {r.message_id: (r.valid, r.url, r.depth, r.event_time) for r in rec.crawl_records_json(msgs).collect()}
+    assert got[1] == (True, "a", 1, None)
+    assert [got[i][0] for i in (2, 3, 4, 5, 8, 9, 10, 11)] == [False] * 8
+    assert got[6] == (True, "a", 1, dt.datetime(2026, 3, 2, 1, 2, 3))
+    assert got[7][:3] == (True, "a", 0)
+
+
+def test_export_escaping(spark):
+    import datetime as dt
+    url = 'http://a.test/x?a=1&b=<2>\n"q"\\n\x01é'
+    targets = spark.createDataFrame([(url, None, 3, dt.datetime(2026, 3, 2))],
+                                    "url string, id string, depth int, enqueued_at timestamp")
+    manifest = spark.createDataFrame([("http://a.test/", "a.test/index.html", 0, None)],
+                                     "url string, storage_key string, depth int, saved_at timestamp")
+    lines = [r.line for r in rec.export_crawl_records(targets, manifest).orderBy("kind").collect()]
+    enc = 'http://a.test/x?a=1\\u0026b=\\u003c2\\u003e\\u000a\\"q\\"\\\\n\\u0001é'
+    assert lines[1] == '{"ID":"' + enc + '","URL":"' + enc + '","Depth":3}'
+    assert lines[0] == '{"url":"http://a.test/","s3_key":"a.test/index.html","depth":0,"saved_at":""}'
