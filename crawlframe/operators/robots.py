@@ -63,14 +63,30 @@ def robots_rules(robots_files: DataFrame) -> DataFrame:
         "host", "agent", "rule_no", F.col("key").alias("directive"), "value")
 
 
+def _agent_score(user_agent: str) -> F.Column:
+    """How well a rule row's agent names ``user_agent``: its length for a case-insensitive
+    prefix, 0 for '*', NULL otherwise."""
+    ua = user_agent.lower()
+    return (F.when((F.col("agent") != "*") & (F.col("agent") != "")
+                   & F.lit(ua).startswith(F.col("agent")), F.length("agent"))
+            .when(F.col("agent") == "*", F.lit(0)))
+
+
+def chosen_rules(rules: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
+    """The rule rows of each host's group for ``user_agent``, picked with a window over the
+    host's rows (bounded by its robots file) rather than a join back to the groups."""
+    score = _agent_score(user_agent)
+    best = F.max(F.when(score.isNotNull(), F.struct(score.alias("s"), F.col("agent")))).over(
+        Window.partitionBy("host"))
+    return (rules.withColumn("_best", best)
+            .where(score.isNotNull() & (F.col("agent") == F.col("_best.agent"))).drop("_best"))
+
+
 def robots_groups(rules: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
     """Each host's group for ``user_agent``: the longest agent that is a case-insensitive
     prefix of it, else '*', else none; with the number of allow and disallow rules."""
-    ua = user_agent.lower()
     agents = rules.select("host", "agent").distinct()
-    score = (F.when((F.col("agent") != "*") & (F.col("agent") != "")
-                    & F.lit(ua).startswith(F.col("agent")), F.length("agent"))
-             .when(F.col("agent") == "*", F.lit(0)))
+    score = _agent_score(user_agent)
     chosen = (agents.where(score.isNotNull())
               .groupBy("host").agg(F.max(F.struct(score.alias("s"), F.col("agent"))).alias("c"))
               .select("host", F.col("c.agent").alias("agent")))
@@ -89,11 +105,10 @@ def _rule_regex(value: F.Column) -> F.Column:
     return F.when((F.instr(value, "*") > 0) | anchored, pattern)
 
 
-def host_rule_sets(rules: DataFrame, groups: DataFrame) -> DataFrame:
+def host_rule_sets(rules: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
     """(host, rules): each host's allow and disallow rules for its chosen group, as one
     array of struct(len, is_allow, value, regex)."""
-    mine = rules.join(groups.select("host", "agent"), ["host", "agent"], "left_semi")
-    mine = mine.where(F.col("directive").isin("allow", "disallow"))
+    mine = chosen_rules(rules, user_agent).where(F.col("directive").isin("allow", "disallow"))
     return mine.groupBy("host").agg(F.collect_list(F.struct(
         F.length("value").alias("len"), (F.col("directive") == "allow").alias("is_allow"),
         F.col("value"), _rule_regex(F.col("value")).alias("regex"))).alias("rules"))
@@ -132,8 +147,7 @@ def target_hosts(targets: DataFrame) -> DataFrame:
 
 
 def rule_sets_of(robots_files: DataFrame) -> DataFrame:
-    rules = robots_rules(robots_files)
-    return host_rule_sets(rules, robots_groups(rules))
+    return host_rule_sets(robots_rules(robots_files))
 
 
 def robots_filter(targets: DataFrame, robots_files: DataFrame) -> DataFrame:
@@ -144,9 +158,7 @@ def robots_filter(targets: DataFrame, robots_files: DataFrame) -> DataFrame:
 
 def delays_of(robots_files: DataFrame) -> DataFrame:
     """(host, delay_ms) for hosts whose group sets a numeric crawl-delay."""
-    rules = robots_rules(robots_files)
-    groups = robots_groups(rules)
-    delay = (rules.join(groups.select("host", "agent"), ["host", "agent"], "left_semi")
+    delay = (chosen_rules(robots_rules(robots_files))
              .where(F.col("directive") == "crawl-delay")
              .groupBy("host").agg(F.min(F.struct("rule_no", "value")).alias("d"))
              .select("host", F.col("d.value").alias("value")))
