@@ -22,6 +22,10 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     # Live fetches are side effects; a speculative copy would repeat them.
     "spark.speculation": "false",
+    # Page bodies are large: smaller scan splits keep a task's batch of pages (and its
+    # Python parser's memory) bounded; shuffles of narrow link rows aim at 128 MB.
+    "spark.sql.files.maxPartitionBytes": str(64 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
 }
 
 
