@@ -156,8 +156,14 @@ def _crawler_escapes(line: F.Column) -> F.Column:
     return line
 
 
-def _rfc3339_seconds(ts: F.Column) -> F.Column:
-    return F.coalesce(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(""))
+def _rfc3339_seconds(ts: F.Column, session_tz: str) -> F.Column:
+    """UTC 'YYYY-MM-DDTHH:MM:SSZ' of ``ts`` whatever the session time zone; '' for NULL."""
+    utc_wall = F.to_utc_timestamp(ts, session_tz)
+    return F.coalesce(F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(""))
+
+
+def _session_tz(df: DataFrame) -> str:
+    return df.sparkSession.conf.get("spark.sql.session.timeZone")
 
 
 def target_lines(targets: DataFrame) -> DataFrame:
@@ -169,7 +175,7 @@ def target_lines(targets: DataFrame) -> DataFrame:
 def manifest_lines(manifest: DataFrame) -> DataFrame:
     """JSON lines of parse hand-off rows; a missing ``saved_at`` is written as ''."""
     rec = F.struct(F.col("url"), F.col("storage_key").alias("s3_key"), F.col("depth"),
-                   _rfc3339_seconds(F.col("saved_at")).alias("saved_at"))
+                   _rfc3339_seconds(F.col("saved_at"), _session_tz(manifest)).alias("saved_at"))
     return manifest.select(F.lit("manifest").alias("kind"), _crawler_escapes(F.to_json(rec)).alias("line"))
 
 
@@ -177,7 +183,8 @@ def dead_letter_lines(letters: DataFrame) -> DataFrame:
     """JSON lines of dead letters: target, error and RFC 3339 time."""
     target = F.struct(F.col("target.url").alias("ID"), F.col("target.url").alias("URL"),
                       F.col("target.depth").alias("Depth"))
-    rec = F.struct(target.alias("target"), F.col("error"), _rfc3339_seconds(F.col("time")).alias("time"))
+    rec = F.struct(target.alias("target"), F.col("error"),
+                   _rfc3339_seconds(F.col("time"), _session_tz(letters)).alias("time"))
     return letters.select(F.lit("dead_letter").alias("kind"), _crawler_escapes(F.to_json(rec)).alias("line"))
 
 

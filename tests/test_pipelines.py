@@ -184,3 +184,18 @@ def test_export_escaping(spark):
     enc = 'http://a.test/x?a=1\\u0026b=\\u003c2\\u003e\\u000a\\"q\\"\\\\n\\u0001é'
     assert lines[1] == '{"ID":"' + enc + '","URL":"' + enc + '","Depth":3}'
     assert lines[0] == '{"url":"http://a.test/","s3_key":"a.test/index.html","depth":0,"saved_at":""}'
+
+
+def test_export_times_are_utc_in_any_session_zone(spark):
+    import datetime as dt
+    manifest = spark.createDataFrame([("http://a.test/", "a.test/index.html", 0,
+                                       dt.datetime(2026, 3, 2, 1, 2, 3, 999, tzinfo=dt.timezone.utc))],
+                                     "url string, storage_key string, depth int, saved_at timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            (line,) = [r.line for r in rec.manifest_lines(manifest).collect()]
+            assert line.endswith('"saved_at":"2026-03-02T01:02:03Z"}'), (tz, line)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
