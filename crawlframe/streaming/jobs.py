@@ -27,14 +27,6 @@ from crawlframe.streaming.source import (batch_writer, read_batches, read_stream
                                          use_rocksdb_state)
 
 
-_EPOCH = pd.Timestamp(0, tz="UTC")
-
-
-def _micros(series: pd.Series) -> np.ndarray:
-    """Microseconds since the epoch of a timestamp column (naive values are UTC)."""
-    return ((pd.to_datetime(series, utc=True) - _EPOCH) // pd.Timedelta(microseconds=1)).to_numpy(dtype=np.int64)
-
-
 def _start(stream: DataFrame, run_dir: str, name: str, sink, mode: str = "append"):
     writer = (stream.writeStream.outputMode(mode)
               .option("checkpointLocation", os.path.join(run_dir, "checkpoints", name)))
@@ -96,8 +88,8 @@ def stream_parse(spark: SparkSession, source_dir: str, hrefs: DataFrame, run_dir
 
 _SLOT_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("host", T.StringType()),
-    T.StructField("seq", T.LongType()), T.StructField("ready_at", T.TimestampType()),
-    T.StructField("slot_at", T.TimestampType()), T.StructField("delay_ms", T.LongType())])
+    T.StructField("seq", T.LongType()), T.StructField("ready_us", T.LongType()),
+    T.StructField("slot_us", T.LongType()), T.StructField("delay_ms", T.LongType())])
 _SLOT_STATE = T.StructType([T.StructField("last_slot_us", T.LongType()), T.StructField("last_seq", T.LongType())])
 
 
@@ -105,8 +97,8 @@ def _slots_for_host(key, batches, state):
     pdf = pd.concat(list(batches), ignore_index=True)
     if pdf.empty:
         return
-    pdf = pdf.sort_values(["enqueued_at", "url"], kind="stable")
-    ready = _micros(pdf["enqueued_at"])
+    pdf = pdf.sort_values(["ready_us", "url"], kind="stable")
+    ready = pdf["ready_us"].to_numpy(dtype=np.int64)
     delay = pdf["delay_ms"].to_numpy(dtype=np.int64) * 1000
     last_slot, last_seq = (state.get if state.exists else (None, 0))
     slots = np.empty(len(pdf), dtype=np.int64)
@@ -117,8 +109,7 @@ def _slots_for_host(key, batches, state):
     seq = np.arange(last_seq + 1, last_seq + 1 + len(pdf), dtype=np.int64)
     state.update((last_slot, int(seq[-1])))
     yield pd.DataFrame({"url": pdf["url"].to_numpy(), "host": key[0], "seq": seq,
-                        "ready_at": pdf["enqueued_at"].to_numpy(),
-                        "slot_at": pd.to_datetime(slots, unit="us"),
+                        "ready_us": ready, "slot_us": slots,
                         "delay_ms": pdf["delay_ms"].to_numpy(dtype=np.int64)})
 
 
@@ -137,12 +128,14 @@ def stream_host_slots(spark: SparkSession, source_dir: str, delays: DataFrame, r
               .where(F.col("host").isNotNull() & (F.col("host") != ""))
               .join(delays, "host", "left")
               .withColumn("delay_ms", F.coalesce(F.col("delay_ms"), F.lit(1000)).cast("long"))
-              .select("host", "url", "enqueued_at", "delay_ms"))
+              .select("host", "url", F.unix_micros("enqueued_at").alias("ready_us"), "delay_ms"))
     slots = pushes.groupBy("host").applyInPandasWithState(
         _slots_for_host, _SLOT_SCHEMA, _SLOT_STATE, "append", GroupStateTimeout.NoTimeout)
     out = os.path.join(run_dir, "slots")
     run_to_end(_start(slots, run_dir, "slots", out))
-    return spark.read.schema(_SLOT_SCHEMA).parquet(out)
+    return spark.read.schema(_SLOT_SCHEMA).parquet(out).select(
+        "url", "host", "seq", F.timestamp_micros("ready_us").alias("ready_at"),
+        F.timestamp_micros("slot_us").alias("slot_at"), "delay_ms")
 
 
 # --- metrics -----------------------------------------------------------------------
@@ -198,7 +191,7 @@ def _backlog_for_queue(key, batches, state):
     else:
         done_until, base, pending = None, 0, {}
     for pdf in batches:
-        tick = (_micros(pdf["ts"]) // _TICK_US) * _TICK_US
+        tick = (pdf["ts_us"].to_numpy(dtype=np.int64) // _TICK_US) * _TICK_US
         for t, d in zip(tick.tolist(), pdf["delta"].astype("int64").tolist()):
             if done_until is not None and t < done_until:
                 continue  # older than every tick still open: too late to count
@@ -230,7 +223,8 @@ def stream_queue_backlog(spark: SparkSession, source_dir: str, run_dir: str, max
     emission of a tick is its length.
     """
     events = (read_stream(spark, SCHEMAS["queue_events"], source_dir, max_files)
-              .withWatermark("ts", f"{late_seconds} seconds"))
+              .withWatermark("ts", f"{late_seconds} seconds")
+              .select("ts", "queue_name", "delta", F.unix_micros("ts").alias("ts_us")))
     lengths = events.groupBy("queue_name").applyInPandasWithState(
         _backlog_for_queue, _BACKLOG_SCHEMA, _BACKLOG_STATE, "update", GroupStateTimeout.EventTimeTimeout)
     out = os.path.join(run_dir, "backlog")
@@ -293,7 +287,7 @@ def _outcomes_for_url(key, batches, state):
     else:
         tries, failed_sent = {}, False
     for pdf in batches:
-        ts = _micros(pdf["ts"]).tolist()
+        ts = pdf["ts_us"].tolist()
         for a, t, d, s, bb, e in zip(pdf["attempt"].tolist(), ts, pdf["duration_us"].tolist(),
                                      pdf["status_code"].tolist(), pdf["body_bytes"].tolist(),
                                      pdf["error"].tolist()):
@@ -326,7 +320,9 @@ def stream_attempt_outcomes(spark: SparkSession, source_dir: str, run_dir: str,
     Per-URL attempt state lives in the checkpoint; a URL's dead letter is emitted
     once, when it first fails. Returns (latest outcome per URL, dead letters).
     """
-    attempts = read_stream(spark, SCHEMAS["fetch_attempts"], source_dir, max_files)
+    attempts = (read_stream(spark, SCHEMAS["fetch_attempts"], source_dir, max_files)
+                .select("url", "attempt", F.unix_micros("ts").alias("ts_us"), "status_code", "body_bytes",
+                        "error", "duration_us"))
     revised = attempts.groupBy("url").applyInPandasWithState(
         _outcomes_for_url, _OUTCOME_SCHEMA, _ATTEMPT_STATE, "update", GroupStateTimeout.NoTimeout)
     out = os.path.join(run_dir, "outcomes")
