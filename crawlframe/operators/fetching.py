@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crawlframe import USER_AGENT
@@ -74,6 +75,16 @@ def fetch_pages(slots: DataFrame, attempt: int = 0, fetcher: Fetcher | None = No
     return ordered.select("url", "slot_at").mapInPandas(run, ATTEMPT_SCHEMA)
 
 
-def replay_responses(slots: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The recorded form of ``fetch_pages``: each scheduled target's logged attempts."""
-    return slots.select("url").join(attempts, "url", "left")
+def replay_fetch(slots: DataFrame, attempts: DataFrame, attempt: int = 0) -> DataFrame:
+    """The recorded form of ``fetch_pages``: for each scheduled target (url, host, seq,
+    slot_at), the logged response of try ``attempt`` (latest copy), NULL when the target
+    was never tried. Body lengths stand in for bodies, which the attempt log does not hold.
+    """
+    tried = (attempts.where(F.col("attempt") == attempt).groupBy("url")
+             .agg(F.max(F.struct("ts", "duration_us", "status_code", "content_type", "body_bytes",
+                                 "error")).alias("r"))
+             .select("url", "r.*"))
+    return (slots.select("url", "host", "seq", "slot_at").join(tried, "url", "left")
+            .select("url", "host", "seq", "slot_at", F.lit(attempt).alias("attempt"),
+                    F.col("ts").alias("started_at"), "status_code", "content_type", "body_bytes",
+                    "error", "duration_us"))

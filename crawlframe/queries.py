@@ -189,6 +189,13 @@ def politeness_violations(spark: SparkSession, base: str) -> DataFrame:
     return fr.politeness_violations(starts, t.robots_files)
 
 
+def fetch_pages(spark: SparkSession, base: str) -> DataFrame:
+    from crawlframe.operators.fetching import replay_fetch
+
+    t = CrawlTables(spark, base)
+    return replay_fetch(fr.host_slots(t.crawl_targets, t.robots_files), t.fetch_attempts)
+
+
 def duplicate_pushes(spark: SparkSession, base: str) -> DataFrame:
     return fr.duplicate_pushes(CrawlTables(spark, base).crawl_targets)
 

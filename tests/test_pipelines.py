@@ -199,3 +199,12 @@ def test_export_times_are_utc_in_any_session_zone(spark):
             assert line.endswith('"saved_at":"2026-03-02T01:02:03Z"}'), (tz, line)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_fetch_pages_replay(spark, sf001):
+    rows = Q.fetch_pages(spark, sf001)
+    slots = Q.host_slots(spark, sf001)
+    assert rows.count() == slots.count() == rows.select("url").distinct().count()
+    tried = spark.read.parquet(os.path.join(sf001, "fetch_attempts.parquet")).where("attempt = 0")
+    assert rows.where("status_code IS NOT NULL").count() == \
+        rows.join(tried.select("url").distinct(), "url").count()
