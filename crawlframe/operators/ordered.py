@@ -8,7 +8,9 @@ partitions. Each partition is scanned in order once (an Arrow-batched pass that
 carries its state from batch to batch), giving every row its position, running
 maximum and predecessor within its (partition, group) segment. One small row per
 segment then carries offsets across partition boundaries: a window over segments of
-the same group, at most (partitions + groups) rows, whatever the skew.
+the same group, at most (partitions + groups) rows, whatever the skew. Only groups that
+span partitions need offsets (at most two segments per partition), so those are
+broadcast back to the scanned rows, which never shuffle again.
 
 The scanned rows are checkpointed to the shared checkpoint folder before the two uses
 (segment summary and final join), so a lost executor never recomputes a different
@@ -109,13 +111,19 @@ def ordered_scan(df: DataFrame, group_col: str, order_cols: list[str],
            .agg(F.count(F.lit(1)).alias("_cnt"), F.max(_PMAX).alias("_mseg"),
                 F.max(F.struct(*order_cols, last_v)).alias("_last"),
                 step_agg.alias("_step")))
+    # Only groups spanning several partitions need offsets: each partition continues at
+    # most one group from the previous one, so these are at most 2 x partitions rows,
+    # small enough to broadcast whatever the data size. Other rows keep offset 0.
+    spans = (seg.withColumn("_nseg", F.count(F.lit(1)).over(Window.partitionBy(group_col)))
+             .where(F.col("_nseg") > 1))
     w = Window.partitionBy(group_col).orderBy(_PID)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    seg = seg.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).cast("long"))
-    seg = (seg.withColumn("_carry", F.max(F.col("_mseg") - F.col("_off") * F.col("_step")).over(before))
-           .withColumn("_prev_last", F.lag(F.col("_last._last_v"), 1).over(w)))
-    seg = seg.select(_PID, group_col, "_off", "_carry", "_prev_last")
-    joined = scanned.join(seg, [_PID, group_col])
+    spans = spans.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).cast("long"))
+    spans = (spans.withColumn("_carry", F.max(F.col("_mseg") - F.col("_off") * F.col("_step")).over(before))
+             .withColumn("_prev_last", F.lag(F.col("_last._last_v"), 1).over(w))
+             .select(_PID, group_col, "_off", "_carry", "_prev_last"))
+    joined = (scanned.join(F.broadcast(spans), [_PID, group_col], "left")
+              .withColumn("_off", F.coalesce(F.col("_off"), F.lit(0).cast("long"))))
     out = joined.withColumn("seq", F.col("_off") + F.col(_IDX) + 1)
     if value_col is not None:
         step = F.col(step_col) if step_col else F.lit(0)
