@@ -33,7 +33,6 @@ _RAW_TAGS = frozenset(["iframe", "noembed", "noframes", "noscript", "plaintext",
                        "style", "textarea", "title", "xmp"])
 # Raw-text elements whose content still has character references decoded.
 _ESCAPABLE_RAW = frozenset(["textarea", "title"])
-_TAG_WS = " \n\r\t\f"
 _TAG_OPEN = re.compile(r"<[A-Za-z/!?]")
 _TAG_NAME = re.compile(r"[^ \n\r\t\f/>]*")
 _ATTR_KEY = re.compile(r"[^ \n\r\t\f/>=]*")

@@ -111,11 +111,6 @@ _PLAIN_ROOTED = r"^/(?!/)" + _PLAIN_PATH + _PLAIN_QUERY + _PLAIN_FRAG + r"$"
 _PLAIN_BASE = r"^[A-Za-z][A-Za-z0-9+.\-]*://" + _PLAIN_AUTHORITY + r"(?:[/?#]|$)"
 
 
-def _strip_fragment(s: Column) -> Column:
-    at = F.instr(s, "#")
-    return F.when(at > 0, F.substr(s, F.lit(1), at - 1)).otherwise(s)
-
-
 def base_facts(src: Column) -> dict[str, Column]:
     """Facts about a page URL that every link on the page reuses.
 
@@ -158,7 +153,6 @@ def resolve_fast(src: Column, href: Column, facts: dict[str, Column] | None = No
 
 _PATH, _SEGMENT, _HOST, _USER, _QUERY, _FRAGMENT = range(6)
 _ALNUM = frozenset(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
-_HEXDIGITS = frozenset(b"0123456789abcdefABCDEF")
 _HOST_EXTRA = frozenset(b"!$&'()*+,;=:[]<>\"")
 _UNRESERVED_MARK = frozenset(b"-_.~")
 _RESERVED = frozenset(b"$&+,/:;=?@")
