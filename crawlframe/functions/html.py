@@ -48,8 +48,8 @@ _ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrst
 # Possessive quantifiers keep it deterministic; an unclosed quote makes it fail, and the
 # caller then falls back to ``_read_tag``.
 _TAG_END = re.compile(r"[^ \n\r\t\f/>]*+[ \n\r\t\f]*+"
-                      r"(?:(?!>)=?[^ \n\r\t\f/>=]*+[ \n\r\t\f]*+"
-                      r"(?:/|=[ \n\r\t\f]*+(?:\"[^\"]*+\"|'[^']*+'|(?![\"'])[^ \n\r\t\f>]*+))?+"
+                      r"(?:(?!>)(?>=?[^ \n\r\t\f/>=]*)[ \n\r\t\f]*+"
+                      r"(?>/|=[ \n\r\t\f]*+(?:\"[^\"]*+\"|'[^']*+'|(?![\"'])[^ \n\r\t\f>]*+)|(?![=/]))"
                       r"[ \n\r\t\f]*+)*+>")
 _NAME_ONLY = re.compile(r"[^ \n\r\t\f/>]*")
 _RAW_END = {tag: re.compile(r"</" + tag + r"[ \n\r\t\f/>]", re.I | re.A) for tag in _RAW_TAGS}

@@ -52,7 +52,7 @@ from crawlframe.functions.html import _read_tag, _skip_tag  # noqa: E402
 _pieces = st.sampled_from(["a", "p", "href", "=", " ", "\n", "/", ">", '"', "'", "x", "<", "&amp;", "=="])
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=3000, deadline=None)
 @given(st.lists(_pieces, max_size=14).map("".join))
 def test_tag_skip_matches_full_reader(rest):
     html = "<" + "t" + rest
