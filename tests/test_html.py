@@ -49,7 +49,8 @@ from hypothesis import strategies as st  # noqa: E402
 
 from crawlframe.functions.html import _read_tag, _skip_tag  # noqa: E402
 
-_pieces = st.sampled_from(["a", "p", "href", "=", " ", "\n", "/", ">", '"', "'", "x", "<", "&amp;", "=="])
+_pieces = st.sampled_from(["a", "p", "href", "=", " ", "\n", "\t", "\r", "/", ">", '"', "'", "x", "<", "&amp;",
+                           "==", "!", "-", "?", "#"])
 
 
 @settings(max_examples=3000, deadline=None)
