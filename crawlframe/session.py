@@ -18,8 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Arrow batches of pages are bounded so one batch of large bodies fits in a worker.
+    # Arrow batches of pages are bounded by rows and bytes, so one batch of large
+    # bodies fits in a Python worker.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     # Live fetches are side effects; a speculative copy would repeat them.
     "spark.speculation": "false",
     # Page bodies are large: smaller scan splits keep a task's batch of pages (and its
