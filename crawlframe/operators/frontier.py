@@ -108,7 +108,8 @@ def schedule_slots(rows: DataFrame) -> DataFrame:
                            (F.col("delay_ms") * 1000).cast("long").alias("_delay_us"))
     scanned = ordered_scan(prepared, "host", ["_ready_us", "url"],
                            value_col="_ready_us", step_col="_delay_us")
-    slot_us = (F.col("seq") - 1) * F.col("_delay_us") + F.col("run_max")
+    # Slots past the representable time range (absurd delays on long queues) are NULL.
+    slot_us = F.try_add(F.try_multiply(F.col("seq") - 1, F.col("_delay_us")), F.col("run_max"))
     return scanned.select("url", "host", "seq", "ready_at",
                           F.timestamp_micros(slot_us).alias("slot_at"), "delay_ms")
 

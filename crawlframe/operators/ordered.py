@@ -62,7 +62,8 @@ def _local_scan(group_col: str, value_col: str | None, step_col: str | None, pre
                 a = pdf[value_col].to_numpy(dtype=np.int64)
                 step = (pdf[step_col].to_numpy(dtype=np.int64) if step_col
                         else np.zeros(n, dtype=np.int64))
-                pm = pd.Series(a - idx * step).groupby(seg_id).cummax().to_numpy(dtype=np.int64)
+                with np.errstate(over="ignore"):
+                    pm = pd.Series(a - idx * step).groupby(seg_id).cummax().to_numpy(dtype=np.int64)
                 if cur_max is not None:
                     pm = np.where(carried, np.maximum(pm, cur_max), pm)
             else:
@@ -119,7 +120,8 @@ def ordered_scan(df: DataFrame, group_col: str, order_cols: list[str],
     w = Window.partitionBy(group_col).orderBy(_PID)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).cast("long"))
-    spans = (spans.withColumn("_carry", F.max(F.col("_mseg") - F.col("_off") * F.col("_step")).over(before))
+    spans = (spans.withColumn("_carry", F.max(F.try_subtract(
+                 F.col("_mseg"), F.try_multiply(F.col("_off"), F.col("_step")))).over(before))
              .withColumn("_prev_last", F.lag(F.col("_last._last_v"), 1).over(w))
              .select(_PID, group_col, "_off", "_carry", "_prev_last"))
     joined = (scanned.join(F.broadcast(spans), [_PID, group_col], "left")
@@ -127,7 +129,7 @@ def ordered_scan(df: DataFrame, group_col: str, order_cols: list[str],
     out = joined.withColumn("seq", F.col("_off") + F.col(_IDX) + 1)
     if value_col is not None:
         step = F.col(step_col) if step_col else F.lit(0)
-        local = F.col(_PMAX) - F.col("_off") * step
+        local = F.try_subtract(F.col(_PMAX), F.try_multiply(F.col("_off"), step))
         out = out.withColumn("run_max", F.when(F.col("_carry").isNull(), local)
                              .otherwise(F.greatest(local, F.col("_carry"))))
     if prev_col is not None:

@@ -16,6 +16,9 @@ from crawlframe import USER_AGENT
 from crawlframe.functions.urls import url_host, url_path, url_scheme
 
 MIN_DELAY_MS = 1000
+# Delays are kept below about 31 years so millisecond and microsecond arithmetic on
+# them cannot overflow; any real crawl-delay is far below this.
+MAX_DELAY_MS = 10**12
 # Unicode white space trimmed from keys and values.
 _WS_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _TRIM = "^" + _WS_CLASS + "+|" + _WS_CLASS + "+$"
@@ -163,7 +166,8 @@ def delays_of(robots_files: DataFrame) -> DataFrame:
              .groupBy("host").agg(F.min(F.struct("rule_no", "value")).alias("d"))
              .select("host", F.col("d.value").alias("value")))
     secs = F.when(F.col("value").rlike(_DECIMAL), F.col("value").cast("double"))
-    return delay.select("host", F.round(secs * 1000).cast("long").alias("robots_ms"))
+    ms = F.when(secs.isNotNull(), F.least(F.round(secs * 1000), F.lit(float(MAX_DELAY_MS))))
+    return delay.select("host", ms.cast("long").alias("robots_ms"))
 
 
 def with_delays(hosts: DataFrame, robots_files: DataFrame) -> DataFrame:

@@ -123,3 +123,12 @@ def test_batch_paths_agree(spark, sf001, monkeypatch):
     large = [tuple(r) for r in Q.frontier_batch(spark, sf001, n=7).orderBy("rank").collect()]
     assert sorted(small) == large
     assert [r[0] for r in large] == list(range(1, 8))
+
+
+def test_huge_delays_do_not_fail(spark):
+    rows = [(f"u{i:04d}", "slow.test", T0 + dt.timedelta(seconds=i), 10**12) for i in range(400)]
+    got = (fr.schedule_slots(_slot_rows(spark, rows)).orderBy("seq")
+           .select("seq", F.unix_micros("slot_at").alias("us")).collect())
+    t0 = int((T0 - dt.datetime(1970, 1, 1)).total_seconds()) * 10**6
+    assert [r.us for r in got[:3]] == [t0, t0 + 10**15, t0 + 2 * 10**15]
+    assert len(got) == 400

@@ -20,6 +20,7 @@ BODIES = {
                      "crawl-delay: fast\r\nSitemap: https://h6.test/sitemap.xml\r\n"),
     "h7.test": (200, "Disallow: /early\nUser-agent: crawlframe/1.0\nDisallow: /tag/\nCrawl-delay: 10\n\n"
                      "User-agent: *\nDisallow: /products/"),
+    "h9.test": (200, "User-agent: *\nCrawl-delay: 99999999999999999999999\n"),
 }
 EXPECTED = {
     "http://h0.test/en/2": (True, None, 1000),
@@ -39,6 +40,7 @@ EXPECTED = {
     "http://h7.test/products/x": (True, None, 10000),
     "http://h7.test/early": (True, None, 10000),
     "http://h8.test/%2Fa+b": (True, None, 1000),
+    "http://h9.test/x": (True, None, 10**12),
 }
 
 
