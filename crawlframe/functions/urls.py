@@ -30,15 +30,19 @@ _HEX2 = r"%[0-9A-Fa-f]{2}"
 # Host characters other than ':': letters, digits, marks and sub-delimiters, '[', ']',
 # '<', '>', '"', any non-ASCII character, and escapes of non-ASCII bytes or '%25'.
 _HOST_CHAR = r"(?:[A-Za-z0-9\-._~!$&'()*+,;=\[\]<>\"\x{80}-\x{10FFFF}]|%(?:25|[89A-Fa-f][0-9A-Fa-f]))"
-_HOST_CHAR_COLON = r"(?:" + _HOST_CHAR + r"|:)"
-_HOST = (r"(?:\[" + _HOST_CHAR_COLON + r"*\](?::[0-9]*)?"
-         r"|(?!\[)" + _HOST_CHAR + r"*"
-         r"|(?!\[)" + _HOST_CHAR_COLON + r"*:[0-9]*)")
-_USERINFO = r"(?:[A-Za-z0-9\-._:~!$&'()*+,;=@]|" + _HEX2 + r")*"
-_AUTHORITY = r"(?:" + _USERINFO + r"@)?" + _HOST + r"(?=[/?#]|$)"
-_PATH_RE = r"(?:[^%?#]|" + _HEX2 + r")*"
-_QUERY_RE = r"(?:\?[^#]*)?"
-_FRAG_RE = r"(?:#(?:[^%]|" + _HEX2 + r")*)?"
+# Repeated groups below are possessive (*+, ++): Java matches those iteratively, so
+# URLs of any length cannot exhaust the stack. Where a greedy match would have had to
+# back off (user info up to the last '@', an IPv6 literal up to the last ']', the
+# port after the last ':'), the pattern repeats whole segments instead.
+_HOST_CHAR_NO_BRACKET = (r"(?:[A-Za-z0-9\-._~!$&'()*+,;=\[<>\"\x{80}-\x{10FFFF}:]"
+                         r"|%(?:25|[89A-Fa-f][0-9A-Fa-f]))")
+_HOST = (r"(?:\[(?:" + _HOST_CHAR_NO_BRACKET + r"*+\])++(?::[0-9]*+)?+"
+         r"|(?!\[)(?:(?:" + _HOST_CHAR + r"*+:)++[0-9]*+|" + _HOST_CHAR + r"*+))")
+_USERINFO_SEGMENT = r"(?:[A-Za-z0-9\-._:~!$&'()*+,;=]|" + _HEX2 + r")*+@"
+_AUTHORITY = r"(?:" + _USERINFO_SEGMENT + r")*+" + _HOST + r"(?=[/?#]|$)"
+_PATH_RE = r"(?:[^%?#]|" + _HEX2 + r")*+"
+_QUERY_RE = r"(?:\?[^#]*+)?+"
+_FRAG_RE = r"(?:#(?:[^%]|" + _HEX2 + r")*+)?+"
 # A URL reference that parses: no control character; after a scheme either an opaque
 # rest, an authority, or a path not starting with '//'; without a scheme no ':' in the
 # first path segment, and an authority after '//' unless it is '///'; well-formed
@@ -100,9 +104,9 @@ def storage_key(url: Column) -> Column:
 
 
 # Plain links: ASCII path characters that stay as written, or valid escapes.
-_PLAIN_PATH = r"(?:[A-Za-z0-9\-._~!$&'()*+,;=:@/]|%[0-9A-Fa-f]{2})*"
-_PLAIN_FRAG = r"(?:#(?:[^%]|%[0-9A-Fa-f]{2})*)?"
-_PLAIN_QUERY = r"(?:\?[^#]*)?"
+_PLAIN_PATH = r"(?:[A-Za-z0-9\-._~!$&'()*+,;=:@/]|%[0-9A-Fa-f]{2})*+"
+_PLAIN_FRAG = r"(?:#(?:[^%]|%[0-9A-Fa-f]{2})*+)?+"
+_PLAIN_QUERY = r"(?:\?[^#]*+)?+"
 _DOT_SEGMENT = r"(?:^|/)\.\.?(?:/|$|[?#])"
 _PLAIN_AUTHORITY = r"[A-Za-z0-9.\-]+(?::[0-9]*)?"
 _PLAIN_ABSOLUTE = (r"^[A-Za-z][A-Za-z0-9+.\-]*://" + _PLAIN_AUTHORITY

@@ -150,7 +150,7 @@ def _crawler_escapes(line: F.Column) -> F.Column:
     """Turn Spark's JSON text into the crawler's: every control character as \\u00XX and
     '<', '>', '&' as \\u003c, \\u003e, \\u0026. Only string contents can hold them."""
     for short, code in (("b", "0008"), ("t", "0009"), ("n", "000a"), ("f", "000c"), ("r", "000d")):
-        line = F.regexp_replace(line, r"(?<!\\)((?:\\\\)*)\\" + short, "$1\\\\u" + code)
+        line = F.regexp_replace(line, r"(?<!\\)((?:\\\\)*+)\\" + short, "$1\\\\u" + code)
     for ch, code in (("<", "003c"), (">", "003e"), ("&", "0026")):
         line = F.regexp_replace(line, ch, "\\\\u" + code)
     return line

@@ -208,3 +208,12 @@ def test_fetch_pages_replay(spark, sf001):
     tried = spark.read.parquet(os.path.join(sf001, "fetch_attempts.parquet")).where("attempt = 0")
     assert rows.where("status_code IS NOT NULL").count() == \
         rows.join(tried.select("url").distinct(), "url").count()
+
+
+def test_export_long_backslash_runs(spark):
+    import datetime as dt
+    url = "http://a.test/" + "\\" * 20000 + "\n"
+    targets = spark.createDataFrame([(url, None, 1, dt.datetime(2026, 3, 2))],
+                                    "url string, id string, depth int, enqueued_at timestamp")
+    (line,) = [r.line for r in rec.target_lines(targets).collect()]
+    assert line.count("\\u000a") == 2 and "\\\\" * 20000 in line

@@ -120,3 +120,13 @@ def test_fast_path_agrees_with_helper(spark, pairs):
     for r in df.select("src", "href", resolve_fast(F.col("src"), F.col("href"))["url"].alias("f")).collect():
         if r.f is not None:
             assert r.f == resolve_reference(r.src, r.href)
+
+
+def test_very_long_urls(spark):
+    long_path = "http://a.test/" + "x%41" * 30000
+    many_users = "http://" + "u@" * 20000 + "a.test/"
+    many_colons = "http://" + "a:" * 20000 + "1/"
+    df = spark.createDataFrame([(u,) for u in (long_path, many_users, many_colons)], "url string")
+    got = [(r.v, r.h) for r in df.select(url_valid(F.col("url")).alias("v"),
+                                          url_host(F.col("url")).alias("h")).collect()]
+    assert got == [(True, "a.test"), (True, "a.test"), (True, "a:" * 19999 + "a:1")]
