@@ -100,11 +100,26 @@ def robots_groups(rules: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
 
 
 def _rule_regex(value: F.Column) -> F.Column:
-    """Java regex of a rule with '*' or a final '$'; NULL for a plain prefix rule."""
+    """Java regex of a rule with '*' or a final '$'; NULL for a plain prefix rule.
+
+    Literal pieces are escaped character by character. Each piece after a '*' is taken
+    at its earliest occurrence inside an atomic group, which is exact for patterns whose
+    only wildcard is '*' and keeps matching linear in the path per piece (no runaway
+    backtracking on hostile rules). A final '$' anchors the last piece at the end.
+    """
     anchored = value.endswith("$")
     body = F.when(anchored, F.substr(value, F.lit(1), F.length(value) - 1)).otherwise(value)
-    quoted = F.concat(F.lit("\\Q"), F.regexp_replace(body, r"\*", "\\\\E.*\\\\Q"), F.lit("\\E"))
-    pattern = F.concat(F.lit("^"), quoted, F.when(anchored, F.lit("$")).otherwise(F.lit("")))
+    pieces = F.transform(F.split(body, r"\*", -1),
+                         lambda x: F.regexp_replace(x, r"([\\.^$|?*+()\[\]{}])", "\\\\$1"))
+    n = F.size(pieces)
+    middle = F.array_join(F.transform(F.slice(pieces, 2, F.greatest(n - 2, F.lit(0))),
+                                      lambda x: F.concat(F.lit("(?>.*?"), x, F.lit(")"))), "")
+    last = F.element_at(pieces, -1)
+    tail = (F.when(n == 1, F.lit(""))
+            .when(anchored, F.concat(F.lit(".*"), last))
+            .otherwise(F.concat(F.lit("(?>.*?"), last, F.lit(")"))))
+    pattern = F.concat(F.lit("^"), F.element_at(pieces, 1), F.when(n > 2, middle).otherwise(F.lit("")),
+                       tail, F.when(anchored, F.lit("$")).otherwise(F.lit("")))
     return F.when((F.instr(value, "*") > 0) | anchored, pattern)
 
 

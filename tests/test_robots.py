@@ -105,3 +105,43 @@ def test_depth_outcomes_add_up(spark, sf001):
     rows = Q.depth_outcomes(spark, sf001).collect()
     assert all(r.targets == r.stored + r.failed + r.blocked + r.pending + r.invalid for r in rows)
     assert sum(r.targets for r in rows) == Q.fetch_round(spark, sf001).count()
+
+
+import re  # noqa: E402
+
+from hypothesis import given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+
+def _brute_match(rule: str, path: str) -> bool:
+    anchored = rule.endswith("$")
+    body = rule[:-1] if anchored else rule
+    pattern = "^" + ".*".join(re.escape(p) for p in body.split("*")) + ("$" if anchored else "")
+    return re.match(pattern, path, re.S) is not None
+
+
+_rule = st.lists(st.sampled_from(["/", "a", "b", "*", ".", "$", "\\E", "(", "?", "+"]), min_size=1,
+                 max_size=7).map("".join)
+_path = st.lists(st.sampled_from(["/", "a", "b", ".", "$", "\\E", "(", "?", "+"]), max_size=10).map("".join)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.tuples(_rule, _path), min_size=1, max_size=30))
+def test_rule_matching_matches_brute_force(spark, cases):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(r, p) for r, p in cases], "value string, path string")
+    rx = rb._rule_regex(F.col("value"))
+    got = df.select("value", "path", F.when(rx.isNull(), F.col("path").startswith(F.col("value")))
+                    .otherwise(F.regexp_like(F.col("path"), rx)).alias("m")).collect()
+    for r in got:
+        assert r.m == _brute_match(r.value, r.path), (r.value, r.path)
+
+
+def test_hostile_wildcards_stay_fast(spark):
+    import time
+    from pyspark.sql import functions as F
+    rule = "/" + "*a" * 30 + "*b"
+    df = spark.createDataFrame([(rule, "/" + "a" * 20000)], "value string, path string")
+    t = time.perf_counter()
+    (r,) = df.select(F.regexp_like(F.col("path"), rb._rule_regex(F.col("value"))).alias("m")).collect()
+    assert r.m is False and time.perf_counter() - t < 30
