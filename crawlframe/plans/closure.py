@@ -72,17 +72,20 @@ def expand(stored: DataFrame, hrefs: DataFrame, cross_host: bool) -> DataFrame:
 
 def run_crawl(spark: SparkSession, seeds: DataFrame, cross_host: bool, robots_files: DataFrame,
               attempts: DataFrame, archive: DataFrame, run_dir: str,
-              max_depth: int | None = None) -> DataFrame:
+              max_depth: int | None = None, hrefs: DataFrame | None = None) -> DataFrame:
     """Crawl breadth-first from ``seeds`` (url, depth 0), writing rounds under ``run_dir``.
 
     Resumes after the last finished round when ``run_dir`` already holds rounds.
+    ``hrefs`` is the archive's current link table (see ``discover.current_hrefs``) when
+    one is maintained; otherwise the archive is parsed once for this run.
     Returns (url, depth, outcome), one row per reached URL.
     """
     support = os.path.join(run_dir, "support")
     if not os.path.exists(os.path.join(support, _DONE)):
         rule_sets_of(robots_files).write.mode("overwrite").parquet(os.path.join(support, "rules"))
         attempt_outcomes(attempts).write.mode("overwrite").parquet(os.path.join(support, "outcomes"))
-        archive_hrefs(archive).write.mode("overwrite").parquet(os.path.join(support, "hrefs"))
+        (hrefs if hrefs is not None else archive_hrefs(archive)).write.mode("overwrite") \
+            .parquet(os.path.join(support, "hrefs"))
         _mark_done(support)
     rules = spark.read.parquet(os.path.join(support, "rules"))
     outcomes = spark.read.parquet(os.path.join(support, "outcomes"))
@@ -113,11 +116,12 @@ def _write_round(rows: DataFrame, run_dir: str, r: int) -> None:
 
 def crawl_closure(spark: SparkSession, seed_lists: DataFrame, robots_files: DataFrame,
                   attempts: DataFrame, archive: DataFrame, list_id: int,
-                  max_depth: int | None = None, run_dir: str | None = None) -> DataFrame:
+                  max_depth: int | None = None, run_dir: str | None = None,
+                  hrefs: DataFrame | None = None) -> DataFrame:
     """Every URL reachable from seed list ``list_id`` with its depth and outcome."""
     seeds, cross = list_seeds(seed_lists, list_id)
     run_dir = run_dir or new_run_dir(spark, "crawl_closure")
-    return run_crawl(spark, seeds, cross, robots_files, attempts, archive, run_dir, max_depth)
+    return run_crawl(spark, seeds, cross, robots_files, attempts, archive, run_dir, max_depth, hrefs)
 
 
 def crawl_levels(closure: DataFrame) -> DataFrame:

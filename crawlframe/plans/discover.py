@@ -53,6 +53,27 @@ def archive_hrefs(archive: DataFrame, keys: DataFrame | None = None) -> DataFram
             .select("storage_key", F.col("pos").cast("int").alias("pos"), "href"))
 
 
+def write_link_round(archive_writes: DataFrame, out_dir: str, round_no: int) -> None:
+    """Parse one round of archive writes into the link table under ``round=<n>``.
+
+    Every write is parsed once, when it is archived; the table keeps
+    (storage_key, saved_at, url, pos, href) so readers can pick current versions
+    without touching bodies again. Rerunning a round replaces it.
+    """
+    parsed = archive_writes.select(*VERSION_COLS, html_links(F.col("body")).alias("links"))
+    rows = (parsed.select(*VERSION_COLS, F.posexplode_outer("links").alias("pos", "href"))
+            .withColumn("pos", F.col("pos").cast("int")))
+    (rows.withColumn("round", F.lit(round_no)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("round").parquet(out_dir))
+
+
+def current_hrefs(link_table: DataFrame, archive: DataFrame) -> DataFrame:
+    """(storage_key, pos, href) of the current write of every key, from a link table
+    written by ``write_link_round`` and the archive's narrow version columns."""
+    cur = only_current(link_table.select(*VERSION_COLS, "pos", "href"), archive.select(*VERSION_COLS))
+    return cur.where(F.col("pos").isNotNull()).select("storage_key", "pos", "href")
+
+
 def parse_requests(manifest: DataFrame, archive: DataFrame) -> DataFrame:
     """Distinct (url, storage_key) parse requests with their minimum depth whose key was
     written to the archive."""

@@ -217,3 +217,19 @@ def test_export_long_backslash_runs(spark):
                                     "url string, id string, depth int, enqueued_at timestamp")
     (line,) = [r.line for r in rec.target_lines(targets).collect()]
     assert line.count("\\u000a") == 2 and "\\\\" * 20000 in line
+
+
+def test_link_table_rounds_match_parsing(spark, sf001, tmp_dir):
+    t = CrawlTables(spark, sf001)
+    archive = t.page_archive.withColumn("r", F.when(F.hash("storage_key") % 2 == 0, 0).otherwise(1))
+    table = os.path.join(tmp_dir, "links")
+    for r in (0, 1):
+        disc.write_link_round(archive.where(F.col("r") == r).drop("r"), table, r)
+    disc.write_link_round(archive.where(F.col("r") == 1).drop("r"), table, 1)  # a rerun replaces its round
+    maintained = disc.current_hrefs(spark.read.parquet(table), t.page_archive)
+    assert rows_of(maintained) == rows_of(disc.archive_hrefs(t.page_archive))
+    full = cl.crawl_closure(spark, t.seed_lists, t.robots_files, t.fetch_attempts, t.page_archive, 0,
+                            run_dir=os.path.join(tmp_dir, "c1"))
+    with_table = cl.crawl_closure(spark, t.seed_lists, t.robots_files, t.fetch_attempts, t.page_archive, 0,
+                                  run_dir=os.path.join(tmp_dir, "c2"), hrefs=maintained)
+    assert rows_of(with_table) == rows_of(full)
