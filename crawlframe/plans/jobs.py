@@ -94,3 +94,23 @@ def run_load_pages(manifest: DataFrame, archive: DataFrame, out_dir: str) -> Non
     arc.load_pages(manifest, archive).write.mode("overwrite").parquet(os.path.join(out_dir, "pages"))
     arc.missing_archive_pages(manifest, archive).withColumn("error", F.lit("download error")) \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "download_errors"))
+
+
+def run_parse_manifest(attempts: DataFrame, targets: DataFrame, out_dir: str, round_no: int) -> None:
+    """Append the round's hand-off rows (one per successfully fetched URL) to the manifest
+    table under ``round=<n>``; rerunning the round replaces it."""
+    from crawlframe.operators.fetch import parse_manifest
+
+    _write_round(parse_manifest(attempts, targets), out_dir, round_no)
+
+
+def run_dead_letters(attempts: DataFrame, targets: DataFrame, out_dir: str, round_no: int) -> None:
+    """Append the round's failed targets to the dead-letter table under ``round=<n>``."""
+    from crawlframe.operators.fetch import dead_letters
+
+    _write_round(dead_letters(attempts, targets), out_dir, round_no)
+
+
+def _write_round(rows: DataFrame, out_dir: str, round_no: int) -> None:
+    (rows.withColumn("round", F.lit(round_no)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("round").parquet(out_dir))

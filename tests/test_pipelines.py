@@ -233,3 +233,36 @@ def test_link_table_rounds_match_parsing(spark, sf001, tmp_dir):
     with_table = cl.crawl_closure(spark, t.seed_lists, t.robots_files, t.fetch_attempts, t.page_archive, 0,
                                   run_dir=os.path.join(tmp_dir, "c2"), hrefs=maintained)
     assert rows_of(with_table) == rows_of(full)
+
+
+def test_table_writers(spark, sf001, tmp_dir):
+    from crawlframe.operators import archive as arc
+    from crawlframe.plans import jobs
+    t = CrawlTables(spark, sf001)
+    # Archive rounds: the current view over all rounds equals the view of all writes.
+    arch = os.path.join(tmp_dir, "archive")
+    half = t.page_archive.withColumn("h", F.hash("url") % 2 == 0)
+    arc.write_archive_round(half.where("h").drop("h"), arch, 0)
+    arc.write_archive_round(half.where("NOT h").drop("h"), arch, 1)
+    arc.write_archive_round(half.where("NOT h").drop("h"), arch, 1)
+    stored = spark.read.parquet(arch).drop("round")
+    assert rows_of(arc.archive_pages(stored)) == rows_of(arc.archive_pages(t.page_archive))
+    # Manifest and dead letters appended by round; a rerun replaces its round.
+    man, dl = os.path.join(tmp_dir, "manifest"), os.path.join(tmp_dir, "dead")
+    for _ in range(2):
+        jobs.run_parse_manifest(t.fetch_attempts, t.crawl_targets, man, 3)
+        jobs.run_dead_letters(t.fetch_attempts, t.crawl_targets, dl, 3)
+    assert spark.read.parquet(man).count() == Q.parse_manifest(spark, sf001).count()
+    assert spark.read.parquet(dl).count() == Q.dead_letters(spark, sf001).count()
+    # JSON lines, one folder per kind, and the import split with a quarantine.
+    lines_dir = os.path.join(tmp_dir, "lines")
+    rec.write_json_lines(Q.export_crawl_records(spark, sf001), lines_dir)
+    assert {"kind=manifest", "kind=target"} <= set(os.listdir(lines_dir))
+    back = spark.read.text(os.path.join(lines_dir, "kind=target"))
+    assert back.count() == t.crawl_targets.count()
+    imported = os.path.join(tmp_dir, "imported")
+    rec.run_import_records(t.queue_messages, imported)
+    parts = {k: spark.read.parquet(os.path.join(imported, k)).count()
+             for k in ("targets", "manifest", "dead_letters", "quarantine")}
+    assert sum(parts.values()) == t.queue_messages.count()
+    assert parts["quarantine"] == Q.crawl_records_json(spark, sf001).where("NOT valid").count()
