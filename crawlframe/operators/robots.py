@@ -56,14 +56,16 @@ def robots_rules(robots_files: DataFrame) -> DataFrame:
     prev_agent = F.lag(is_agent, 1).over(w)
     starts = (is_agent & (prev_agent.isNull() | ~prev_agent)).cast("int")
     grouped = parsed.withColumn("grp", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    agents = (grouped.where(is_agent & (F.col("value") != ""))
-              .select("host", "grp", F.lower("value").alias("agent")).distinct())
-    rules = grouped.where(~is_agent & (F.col("grp") > 0)
-                          & ((F.col("key") == "crawl-delay") | (F.col("value") != "")))
-    kept = rules.join(agents.select("host", "grp").distinct(), ["host", "grp"], "left_semi")
-    numbered = kept.withColumn("rule_no", (F.row_number().over(w) - 1).cast("int"))
-    return numbered.join(agents, ["host", "grp"]).select(
-        "host", "agent", "rule_no", F.col("key").alias("directive"), "value")
+    # Each group's agents travel to its rule lines through a window over (host, grp);
+    # every window here is partitioned by host, so the rows are shuffled once.
+    agent = F.when(is_agent & (F.col("value") != ""), F.lower("value"))
+    with_agents = grouped.withColumn(
+        "agents", F.array_sort(F.collect_set(agent).over(Window.partitionBy("host", "grp"))))
+    rules = with_agents.where(~is_agent & (F.col("grp") > 0) & (F.size("agents") > 0)
+                              & ((F.col("key") == "crawl-delay") | (F.col("value") != "")))
+    numbered = rules.withColumn("rule_no", (F.row_number().over(w) - 1).cast("int"))
+    return numbered.select("host", F.explode("agents").alias("agent"), "rule_no",
+                           F.col("key").alias("directive"), "value")
 
 
 def _agent_score(user_agent: str) -> F.Column:
