@@ -100,3 +100,15 @@ def test_stream_attempt_outcomes(spark, sf001, tmp_dir):
 @pytest.mark.parametrize("name", ["stream_frontier", "stream_queue_backlog"])
 def test_registered_stream_queries_run(spark, sf0001, name):
     assert getattr(Q, name)(spark, sf0001).count() > 0
+
+
+def test_stream_slot_laws_on_shuffled_input(spark, data_root):
+    import pandas as pd
+    base = os.path.join(data_root, "odd")
+    if not os.path.isdir(base):
+        pytest.skip("no odd tables")
+    out = Q.stream_host_slots(spark, base).toPandas().sort_values(["host", "seq"])
+    assert (out.slot_at >= out.ready_at).all()
+    gaps = out.groupby("host").slot_at.diff().dropna()
+    assert (gaps >= pd.to_timedelta(out.loc[gaps.index, "delay_ms"], unit="ms")).all()
+    assert all(list(g.seq) == list(range(1, len(g) + 1)) for _, g in out.groupby("host"))
