@@ -18,21 +18,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     work_dir(links.sparkSession)
     links = links.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    roots = (links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-             .withColumn("root", F.col("node")).checkpoint())
+    roots = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node"))
     turn = 0
     while not links.isEmpty():
-        both = links.union(links.select("b", "a"))
+        both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).select("col.*")
         rank = F.xxhash64(F.lit(turn), "b")
         lowest = both.groupBy("a").agg(F.min(rank).alias("rank"), F.min_by("b", rank).alias("b"))
         joined = lowest.select("a", F.when(F.col("rank") < F.xxhash64(F.lit(turn), "a"), F.col("b"))
                                .otherwise(F.col("a")).alias("to")).checkpoint()
         roots = (roots.join(joined, roots["root"] == joined["a"], "left")
-                 .select("node", F.coalesce("to", "root").alias("root")).checkpoint())
+                 .select("node", F.coalesce("to", "root").alias("root")))
         of_b = joined.select(F.col("a").alias("b"), F.col("to").alias("to_b"))
         links = (links.join(joined, "a").join(of_b, "b").where(F.col("to") != F.col("to_b"))
                  .select(F.least("to", "to_b").alias("a"), F.greatest("to", "to_b").alias("b"))
                  .distinct().checkpoint())
         turn += 1
+    roots = roots.checkpoint()
     names = roots.groupBy("root").agg(F.min("node").alias("component"))
     return roots.join(names, "root").select("node", "component")

@@ -7,7 +7,7 @@ independent minima, and visits end as soon as no slot can improve.
 
 Documents with equal sets form a class, named by its smallest id; only classes are compared.
 Signatures are cut into bands. Classes that share a band are candidates, compared on their
-full sets: first each with one pivot per bucket, so that large groups of copies join without
+full sets: first each with the pivot of its bucket, so that large groups of copies join without
 pairs among them, then what is still apart in a bucket, pair by pair. No bucket is gathered
 in one task, and neither sets nor links pass through the driver.
 """
@@ -30,7 +30,6 @@ MIN_PERCENT = 75
 #: 32 bands of 4 slots: a pair of similarity 0.75 shares no band in 5 of a million cases.
 BANDS, BAND_SLOTS = 32, 4
 SLOTS = BANDS * BAND_SLOTS
-PIVOT_ROUNDS = 2
 #: Bits of the filter that picks the texts to be read again: 8 MB at most, for any input.
 FILTER_BITS = 1 << 26
 _BITMAP_BITS = 8 * 4096
@@ -134,37 +133,28 @@ def _similar_size(one: str, other: str) -> Column:
 
 
 def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Components of the classes in ``members`` (band, node, size)."""
-    links = tested = None
-    groups = members.withColumn("component", F.col("node"))
-    for turn in range(PIVOT_ROUNDS + 1):
-        if turn < PIVOT_ROUNDS:
-            # Each class with its bucket's pivot; then again with another one where a bucket is apart.
-            rank = F.col("node") if turn == 0 else F.xxhash64(F.lit(turn), "node")
-            pivots = groups.groupBy("band").agg(
-                F.min_by("node", rank).alias("pivot"), F.min_by("size", rank).alias("pivot_size"),
-                F.min_by("component", rank).alias("pivot_component"))
-            pairs = (groups.join(pivots, "band")
-                     .where((F.col("component") != F.col("pivot_component")) & _similar_size("size", "pivot_size"))
-                     .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")))
-        else:
-            apart = groups.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            rest = groups.join(apart.where("low < high").select("band"), "band")
-            other = rest.select("band", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "component")])
-            pairs = (rest.join(other, "band")
-                     .where((F.col("component") < F.col("component_b")) & _similar_size("size", "size_b"))
-                     .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")))
-        pairs = pairs.distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        found = _confirmed(pairs, sets).checkpoint()
-        links = found if links is None else links.union(found)
-        tested = pairs if tested is None else tested.union(pairs)
-        components = connected_components(links)
-        groups = (members.join(components, "node", "left")
-                  .withColumn("component", F.coalesce("component", "node")))
-    return components
+    """Components of the classes in ``members`` (band, node, size), as (node, component)."""
+    pivots = members.groupBy("band").agg(F.min("node").alias("pivot"), F.min_by("size", "node").alias("pivot_size"))
+    with_pivot = (members.join(pivots, "band").where((F.col("node") != F.col("pivot")) & _similar_size("size", "pivot_size"))
+                  .select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct().checkpoint())
+    components = connected_components(_confirmed(with_pivot, sets))
+
+    # Buckets whose classes aren't all joined yet: each class with those of other components.
+    groups = (members.join(components, "node", "left")
+              .withColumn("component", F.coalesce("component", "node")).checkpoint())
+    apart = groups.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rest = groups.join(apart.select("band"), "band")
+    other = rest.select("band", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "component")])
+    across = (rest.join(other, "band").where((F.col("component") < F.col("component_b")) & _similar_size("size", "size_b"))
+              .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
+              .join(with_pivot, ["a", "b"], "left_anti"))
+    component_of = groups.select("node", "component").distinct()
+    bridges = (_confirmed(across, sets)
+               .join(component_of.select(F.col("node").alias("a"), F.col("component").alias("to_a")), "a")
+               .join(component_of.select(F.col("node").alias("b"), F.col("component").alias("to_b")), "b")
+               .select(F.col("to_a").alias("a"), F.col("to_b").alias("b")))
+    joined = connected_components(bridges).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return component_of.join(joined, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
