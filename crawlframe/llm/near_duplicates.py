@@ -133,10 +133,15 @@ def _similar_size(one: str, other: str) -> Column:
 
 
 def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Components of the classes in ``members`` (band, node, size), as (node, component)."""
-    pivots = members.groupBy("band").agg(F.min("node").alias("pivot"), F.min_by("size", "node").alias("pivot_size"))
+    """Components of the classes in ``members`` (band, node, size, and n, the bucket's classes), as (node, component)."""
+    # The original of a group of copies shares more bands with them than they do with each other,
+    # so the class that meets the most others is the pivot of its buckets.
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    rank = F.col("met") * (1 << 20) + F.pmod(F.xxhash64("node"), F.lit(1 << 20))
+    pivots = (members.join(met, "node").groupBy("band")
+              .agg(F.max_by("node", rank).alias("pivot"), F.max_by("size", rank).alias("pivot_size")))
     with_pivot = (members.join(pivots, "band").where((F.col("node") != F.col("pivot")) & _similar_size("size", "pivot_size"))
-                  .select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct().checkpoint())
+                  .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct().checkpoint())
     components = connected_components(_confirmed(with_pivot, sets))
 
     # Buckets whose classes aren't all joined yet: each class with those of other components.
@@ -174,7 +179,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     classes = (signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
                .groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")).checkpoint())
     banded = classes.select("node", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = banded.join(shared, "band").checkpoint()
     sets = _sets_of(texts, members.select("node").distinct()).checkpoint()
     components = _linked(members, sets)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import os
 
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from . import decontamination
+from . import decontamination, packing
 from . import near_duplicates as duplicates
 from . import piece_encoding as pieces
 from . import quality_classifier as classifier
 from . import quality_rules as rules
-from . import sharding
+from . import sharding, suffix_tree, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +77,32 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document; every seventh hash of ids is held out of the training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    tree, counts = suffix_tree.learn(docs.where(~held_out))
+    return suffix_tree.score(docs, tree, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under the pieces of the tokenizer model as a unigram vocabulary.
+
+    The model ranks its pieces instead of giving probabilities; Zipf's law stands in for these.
+    """
+    model = sentencepiece.SentencePieceProcessor(model_file=_piece_model())
+    known = [model.id_to_piece(i) for i in range(model.get_piece_size())
+             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    vocabulary = [(piece, -math.log(rank)) for rank, piece in enumerate(known, 2)]
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, vocabulary).select("doc_id", "n_tokens")
+
+
+def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids in packed rows of 2,048."""
+    ranks = packing.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packing.pack(_table(spark, folder, "documents"), ranks)
