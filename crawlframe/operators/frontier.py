@@ -22,6 +22,9 @@ DEFAULT_CUT = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
 # Batches up to this size are ranked with a distributed top-k (each partition keeps its
 # best n rows); larger ones with a range-partitioned scan.
 TOP_K_LIMIT = 100_000
+# Slots add up delays in microseconds. From about 31 years a step counts as that long, so
+# the sums of long queues stay within 64 bits; reported delays aren't affected.
+MAX_STEP_MS = 10**12
 
 
 def seed_items(seed_lists: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ def schedule_slots(rows: DataFrame) -> DataFrame:
     """
     prepared = rows.select("url", "host", "ready_at", "delay_ms",
                            F.unix_micros("ready_at").alias("_ready_us"),
-                           (F.col("delay_ms") * 1000).cast("long").alias("_delay_us"))
+                           (F.least("delay_ms", F.lit(MAX_STEP_MS)) * 1000).cast("long").alias("_delay_us"))
     scanned = ordered_scan(prepared, "host", ["_ready_us", "url"],
                            value_col="_ready_us", step_col="_delay_us")
     # Slots past the representable time range (absurd delays on long queues) are NULL.
@@ -130,7 +133,7 @@ def politeness_violations(starts: DataFrame, robots_files: DataFrame) -> DataFra
     scanned = ordered_scan(hosted, "host", ["_ts_us", "url", "attempt"], prev_col="_ts_us")
     with_gap = with_delays(scanned.where(F.col("prev").isNotNull()), robots_files)
     gap_us = F.col("_ts_us") - F.col("prev")
-    return (with_gap.where(gap_us < F.col("delay_ms") * 1000)
+    return (with_gap.where(gap_us / 1000 < F.col("delay_ms"))
             .select("host", "url", "attempt", "ts", F.timestamp_micros("prev").alias("prev_ts"),
                     F.floor(gap_us / 1000).cast("long").alias("gap_ms"), "delay_ms"))
 

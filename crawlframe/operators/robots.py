@@ -16,9 +16,6 @@ from crawlframe import USER_AGENT
 from crawlframe.functions.urls import url_host, url_path, url_scheme
 
 MIN_DELAY_MS = 1000
-# Delays are kept below about 31 years so millisecond and microsecond arithmetic on
-# them cannot overflow; any real crawl-delay is far below this.
-MAX_DELAY_MS = 10**12
 # Unicode white space trimmed from keys and values.
 _WS_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _TRIM = "^" + _WS_CLASS + "+|" + _WS_CLASS + "+$"
@@ -44,7 +41,7 @@ def robots_rules(robots_files: DataFrame) -> DataFrame:
         (F.col("status_code") == 200) & F.col("body").isNotNull() & (F.col("body") != ""))
     body = F.regexp_replace("body", "^﻿", "")
     lines = ok.select("host", F.posexplode(F.split(body, "\n")).alias("line_no", "line"))
-    content = F.regexp_replace(F.regexp_replace("line", "\r$", ""), "#.*$", "")
+    content = F.regexp_replace(F.regexp_replace("line", r"\r\z", ""), "(?s)#.*", "")
     colon = F.instr(content, ":")
     key = F.lower(F.regexp_replace(F.substr(content, F.lit(1), colon - 1), _TRIM, ""))
     value = F.regexp_replace(F.substr(content, colon + 1, F.length(content)), _TRIM, "")
@@ -120,8 +117,8 @@ def _rule_regex(value: F.Column) -> F.Column:
     tail = (F.when(n == 1, F.lit(""))
             .when(anchored, F.concat(F.lit(".*"), last))
             .otherwise(F.concat(F.lit("(?>.*?"), last, F.lit(")"))))
-    pattern = F.concat(F.lit("^"), F.element_at(pieces, 1), F.when(n > 2, middle).otherwise(F.lit("")),
-                       tail, F.when(anchored, F.lit("$")).otherwise(F.lit("")))
+    pattern = F.concat(F.lit("(?s)^"), F.element_at(pieces, 1), F.when(n > 2, middle).otherwise(F.lit("")),
+                       tail, F.when(anchored, F.lit(r"\z")).otherwise(F.lit("")))
     return F.when((F.instr(value, "*") > 0) | anchored, pattern)
 
 
@@ -183,7 +180,7 @@ def delays_of(robots_files: DataFrame) -> DataFrame:
              .groupBy("host").agg(F.min(F.struct("rule_no", "value")).alias("d"))
              .select("host", F.col("d.value").alias("value")))
     secs = F.when(F.col("value").rlike(_DECIMAL), F.col("value").cast("double"))
-    ms = F.when(secs.isNotNull(), F.least(F.round(secs * 1000), F.lit(float(MAX_DELAY_MS))))
+    ms = F.when(secs.isNotNull(), F.least(F.round(secs * 1000), F.lit(float(2**63 - 1))))
     return delay.select("host", ms.cast("long").alias("robots_ms"))
 
 

@@ -29,6 +29,7 @@ from crawlframe.operators.robots import rule_sets_of
 from crawlframe.plans.discover import archive_hrefs
 from crawlframe.plans.fetch_round import round_outcomes
 from crawlframe.session import new_run_dir
+from crawlframe.sources.files import exists, touch
 
 _DONE = "_ROUND_DONE"
 
@@ -37,19 +38,14 @@ def _round_dir(run_dir: str, r: int) -> str:
     return os.path.join(run_dir, "rounds", f"round={r}")
 
 
-def _finished_rounds(run_dir: str) -> int:
+def _finished_rounds(spark: SparkSession, run_dir: str) -> int:
     """Number of rounds fully written under ``run_dir`` (0 when none)."""
     r = 0
-    while os.path.exists(os.path.join(_round_dir(run_dir, r), _DONE)):
+    while exists(spark, os.path.join(_round_dir(run_dir, r), _DONE)):
         r += 1
     return r
 
 
-def _mark_done(path: str) -> None:
-    with open(os.path.join(path, _DONE), "w") as fh:
-        fh.write("done\n")
-
-
 def list_seeds(seed_lists: DataFrame, list_id: int) -> tuple[DataFrame, bool]:
     """Distinct items of one seed list at depth 0, and the list's cross-domain flag."""
     lst = seed_lists.where(F.col("list_id") == list_id)
@@ -81,17 +77,17 @@ def run_crawl(spark: SparkSession, seeds: DataFrame, cross_host: bool, robots_fi
     Returns (url, depth, outcome), one row per reached URL.
     """
     support = os.path.join(run_dir, "support")
-    if not os.path.exists(os.path.join(support, _DONE)):
+    if not exists(spark, os.path.join(support, _DONE)):
         rule_sets_of(robots_files).write.mode("overwrite").parquet(os.path.join(support, "rules"))
         attempt_outcomes(attempts).write.mode("overwrite").parquet(os.path.join(support, "outcomes"))
         (hrefs if hrefs is not None else archive_hrefs(archive)).write.mode("overwrite") \
             .parquet(os.path.join(support, "hrefs"))
-        _mark_done(support)
+        touch(spark, os.path.join(support, _DONE))
     rules = spark.read.parquet(os.path.join(support, "rules"))
     outcomes = spark.read.parquet(os.path.join(support, "outcomes"))
     hrefs = spark.read.parquet(os.path.join(support, "hrefs"))
 
-    r = _finished_rounds(run_dir)
+    r = _finished_rounds(spark, run_dir)
     if r == 0:
         _write_round(round_outcomes(seeds.select("url", "depth"), rules, outcomes), run_dir, 0)
         r = 1
@@ -111,7 +107,7 @@ def _write_round(rows: DataFrame, run_dir: str, r: int) -> None:
     """Write round ``r`` (url, depth, outcome) and mark it finished."""
     out = _round_dir(run_dir, r)
     rows.select("url", "depth", "outcome").write.mode("overwrite").parquet(out)
-    _mark_done(out)
+    touch(rows.sparkSession, os.path.join(out, _DONE))
 
 
 def crawl_closure(spark: SparkSession, seed_lists: DataFrame, robots_files: DataFrame,

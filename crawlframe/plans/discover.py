@@ -5,9 +5,8 @@ key is parsed, its links are resolved against the requested URL and filtered by
 and URLs never queued before become targets at depth + 1, one per URL at its minimum
 depth.
 
-The plan keeps bodies out of shuffles: pages are parsed where they are stored (only
-the manifest's keys when that key set is small enough to broadcast) and the raw links
-are joined to the manifest on ``storage_key``. Only the minimum depth of a
+The plan keeps bodies out of shuffles: pages are parsed where they are stored and the raw
+links are joined to the manifest on ``storage_key``. Only the minimum depth of a
 (url, storage_key) pair can reach the result, so the manifest is reduced to that first.
 Candidates are aggregated per URL (map-side partial aggregation absorbs hot URLs such
 as a site's home page) and the anti-join against the visited set reuses the
@@ -25,28 +24,12 @@ from pyspark.sql import functions as F
 from crawlframe.functions.html import html_links
 from crawlframe.operators.archive import VERSION_COLS, only_current
 from crawlframe.operators.links import in_scope, resolve_rows, with_page_facts
+from crawlframe.sources.files import exists, read_or_empty
 
 
-# Up to this many distinct keys are broadcast to limit parsing to the pages asked for.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def keys_to_parse(requests: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame | None:
-    """The distinct keys of ``requests`` when there are at most ``limit`` (checked with a
-    count of the narrow key column), else None: parse the whole archive in place."""
-    keys = requests.select("storage_key").distinct()
-    return keys if keys.count() <= limit else None
-
-
-def archive_hrefs(archive: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """(storage_key, pos, href) of every link of each key's current write.
-
-    With ``keys`` (a size-checked set, see ``keys_to_parse``) only the writes of those
-    keys are parsed: the keys are broadcast, so page bodies are filtered where they are
-    stored and never shuffled.
-    """
-    src = archive if keys is None else archive.join(F.broadcast(keys), "storage_key", "left_semi")
-    parsed = src.select(*VERSION_COLS, html_links(F.col("body")).alias("links"))
+def archive_hrefs(archive: DataFrame) -> DataFrame:
+    """(storage_key, pos, href) of every link of each key's current write."""
+    parsed = archive.select(*VERSION_COLS, html_links(F.col("body")).alias("links"))
     return (only_current(parsed, archive)
             .select("storage_key", F.posexplode_outer("links").alias("pos", "href"))
             .where(F.col("pos").isNotNull())
@@ -103,7 +86,7 @@ def discover_links(manifest: DataFrame, archive: DataFrame, visited: DataFrame,
                    cross_host: bool = False) -> DataFrame:
     """New frontier rows (url, depth) discovered on the pages of ``manifest``."""
     requests = parse_requests(manifest, archive)
-    hrefs = archive_hrefs(archive, keys_to_parse(requests))
+    hrefs = archive_hrefs(archive)
     return new_targets(scoped_links(requests, hrefs, cross_host), visited)
 
 
@@ -124,26 +107,18 @@ def run_discover_round(spark: SparkSession, manifest: DataFrame, archive: DataFr
     appended to here). Output: ``<out_dir>/links/round=<n>`` holds the in-scope links,
     ``<out_dir>/frontier/round=<n>`` the new targets. Links found count in-scope links
     before deduplication; pages parsed counts parse requests whose body was found.
-    A rerun of a round overwrites its folders and adds nothing to the visited table.
+    A finished round is final: a rerun leaves its folders as they are, and only adds those of
+    its targets to the visited table that a run stopped in between has left out.
     """
     requests = parse_requests(manifest, archive)
     links_dir = os.path.join(out_dir, "links", f"round={round_no}")
     frontier_dir = os.path.join(out_dir, "frontier", f"round={round_no}")
-    hrefs = archive_hrefs(archive, keys_to_parse(requests))
-    scoped_links(requests, hrefs, cross_host).write.mode("overwrite").parquet(links_dir)
+    visited = read_or_empty(spark, visited_path, "url string, depth int")
+    if not exists(spark, f"{frontier_dir}/_SUCCESS"):
+        scoped_links(requests, archive_hrefs(archive), cross_host).write.mode("overwrite").parquet(links_dir)
+        new_targets(spark.read.parquet(links_dir), visited).write.mode("overwrite").parquet(frontier_dir)
     links = spark.read.parquet(links_dir)
-    visited = _read_or_empty(spark, visited_path)
-    new_targets(links, visited).write.mode("overwrite").parquet(frontier_dir)
     frontier = spark.read.parquet(frontier_dir)
     frontier.join(visited.select("url"), "url", "left_anti").write.mode("append").parquet(visited_path)
     return DiscoverResult(frontier_dir, frontier.count(), links.count(),
                           requests.count())
-
-
-def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    if os.path.exists(path) or not path.startswith("/"):
-        try:
-            return spark.read.parquet(path)
-        except Exception:  # an empty or absent folder holds no URLs yet
-            pass
-    return spark.createDataFrame([], "url string, depth int")

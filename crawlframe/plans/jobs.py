@@ -18,15 +18,14 @@ from crawlframe.operators import extract as ext
 from crawlframe.operators import frontier as fr
 from crawlframe.operators import hosts
 from crawlframe.session import new_run_dir
+from crawlframe.sources.files import exists, read_or_empty
 
 VISITED_SCHEMA = "url string, depth int"
 
 
 def read_visited(spark: SparkSession, path: str) -> DataFrame:
     """The visited table at ``path`` (url, depth); empty when it does not exist yet."""
-    if os.path.isdir(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path)):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], VISITED_SCHEMA)
+    return read_or_empty(spark, path, VISITED_SCHEMA)
 
 
 def append_visited(spark: SparkSession, rows: DataFrame, path: str) -> int:
@@ -53,14 +52,15 @@ def run_seed_crawl(spark: SparkSession, seed_lists: DataFrame, visited_path: str
     """Write the round-0 frontier of ``seed_lists`` and append it to the visited table.
 
     ``workers`` sets the number of frontier files (the parallelism of the first fetch
-    round). A rerun finds every seed visited and writes an empty round.
+    round). A finished round is final: a rerun leaves it as it is, and only adds those of
+    its URLs to the visited table that a run stopped in between has left out.
     """
-    visited = read_visited(spark, visited_path)
-    rows = fr.seed_crawl(seed_lists, visited)
-    if workers:
-        rows = rows.repartition(workers, "url")
     path = os.path.join(out_dir, "frontier", "round=0")
-    rows.write.mode("overwrite").parquet(path)
+    if not exists(spark, f"{path}/_SUCCESS"):
+        rows = fr.seed_crawl(seed_lists, read_visited(spark, visited_path))
+        if workers:
+            rows = rows.repartition(workers, "url")
+        rows.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     append_visited(spark, written, visited_path)
     return SeedResult(path, written.count())
@@ -69,10 +69,11 @@ def run_seed_crawl(spark: SparkSession, seed_lists: DataFrame, visited_path: str
 def run_frontier_admit(spark: SparkSession, candidates: DataFrame, visited_path: str,
                        out_dir: str, round_no: int) -> int:
     """Admit ``candidates`` (url, depth, enqueued_at) against the visited table: write the
-    admitted targets as round ``round_no`` and grow the visited table."""
-    admitted = fr.admit(candidates, read_visited(spark, visited_path))
+    admitted targets as round ``round_no`` and grow the visited table. Returns the number of
+    URLs added to that table. A rerun leaves a finished round as it is."""
     path = os.path.join(out_dir, "frontier", f"round={round_no}")
-    admitted.write.mode("overwrite").parquet(path)
+    if not exists(spark, f"{path}/_SUCCESS"):
+        fr.admit(candidates, read_visited(spark, visited_path)).write.mode("overwrite").parquet(path)
     return append_visited(spark, spark.read.parquet(path), visited_path)
 
 

@@ -90,7 +90,7 @@ def normalize_payload(queue_name: str | None, payload: str | None) -> str | None
         time = out.get("time")
         if time and not _RFC3339.match(time):
             return None
-    return json.dumps(out, ensure_ascii=False)
+    return json.dumps(out)  # ASCII: a lone surrogate in a payload stays an escape
 
 
 @F.pandas_udf(T.StringType())

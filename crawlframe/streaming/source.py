@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crawlframe.sources.files import has_data, make_folder
+
 
 def stage_in_order(df: DataFrame, out_dir: str, n_files: int = 4) -> str:
     """Write ``df`` under ``out_dir`` as ``n_files`` Parquet files in row order.
@@ -27,7 +29,7 @@ def stage_in_order(df: DataFrame, out_dir: str, n_files: int = 4) -> str:
     bounds = numbered.agg(F.min("_row"), F.max("_row"), F.count(F.lit(1))).collect()[0]
     lo, hi, n = bounds[0], bounds[1], bounds[2]
     src = os.path.join(out_dir, "files")
-    os.makedirs(src, exist_ok=True)
+    make_folder(df.sparkSession, src)
     if n == 0:
         df.limit(0).coalesce(1).write.mode("append").parquet(src)
         return src
@@ -78,6 +80,6 @@ def batch_writer(out_dir: str):
 
 def read_batches(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
     """All batches written by ``batch_writer`` (with a ``batch`` column)."""
-    if not os.path.isdir(out_dir) or not any(n.startswith("batch=") for n in os.listdir(out_dir)):
+    if not has_data(spark, out_dir):
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch", T.LongType())]))
     return spark.read.option("basePath", out_dir).parquet(out_dir)

@@ -34,7 +34,7 @@ def test_discover_round_job(spark, sf001, tmp_dir):
     first = disc.run_discover_round(spark, t.crawl_manifest, t.page_archive, visited, out, 1)
     assert first.new_targets == Q.discover_links(spark, sf001).count()
     again = disc.run_discover_round(spark, t.crawl_manifest, t.page_archive, visited, out, 1)
-    assert again.new_targets == 0
+    assert again == first  # the round is kept
     assert first.links_found >= first.new_targets
     assert spark.read.parquet(visited).count() == t.crawl_targets.count() + first.new_targets
 
@@ -125,8 +125,13 @@ def test_write_jobs(spark, sf001, tmp_dir):
     visited = os.path.join(tmp_dir, "visited")
     first = jobs.run_seed_crawl(spark, t.seed_lists, visited, tmp_dir, workers=2)
     assert first.new_targets == Q.seed_frontier(spark, sf001).count()
+    seeds = rows_of(spark.read.parquet(first.frontier_path))
     again = jobs.run_seed_crawl(spark, t.seed_lists, visited, tmp_dir)
-    assert again.new_targets == 0
+    assert again == first and rows_of(spark.read.parquet(first.frontier_path)) == seeds
+    # A run stopped after writing the round, before the visited table, is completed by the next.
+    late = os.path.join(tmp_dir, "visited-late")
+    assert jobs.run_seed_crawl(spark, t.seed_lists, late, tmp_dir) == first
+    assert jobs.read_visited(spark, f"file://{late}").count() == first.new_targets
     added = jobs.run_frontier_admit(spark, t.crawl_targets, visited, tmp_dir, 1)
     assert jobs.run_frontier_admit(spark, t.crawl_targets, visited, tmp_dir, 2) == 0
     assert jobs.read_visited(spark, visited).count() == first.new_targets + added
@@ -266,3 +271,10 @@ def test_table_writers(spark, sf001, tmp_dir):
              for k in ("targets", "manifest", "dead_letters", "quarantine")}
     assert sum(parts.values()) == t.queue_messages.count()
     assert parts["quarantine"] == Q.crawl_records_json(spark, sf001).where("NOT valid").count()
+
+
+def test_lone_surrogates_in_payloads(spark):
+    # Made-up payload: a JSON escape that stands for half of a character.
+    row = ("frontier", '{"ID":"a","URL":"http://a.test/\\ud800","Depth":1}')
+    messages = spark.createDataFrame([(1, *row)], "message_id long, queue_name string, payload string")
+    assert rec.crawl_records_json(messages).count() == len(rec.crawl_records_json(messages).collect()) == 1

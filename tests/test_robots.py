@@ -40,7 +40,7 @@ EXPECTED = {
     "http://h7.test/products/x": (True, None, 10000),
     "http://h7.test/early": (True, None, 10000),
     "http://h8.test/%2Fa+b": (True, None, 1000),
-    "http://h9.test/x": (True, None, 10**12),
+    "http://h9.test/x": (True, None, 2**63 - 1),
 }
 
 
@@ -145,3 +145,11 @@ def test_hostile_wildcards_stay_fast(spark):
     t = time.perf_counter()
     (r,) = df.select(F.regexp_like(F.col("path"), rb._rule_regex(F.col("value"))).alias("m")).collect()
     assert r.m is False and time.perf_counter() - t < 30
+
+
+def test_line_breaks_in_paths_and_comments(spark):
+    body = ("User-agent: *\nDisallow: /a*b\nDisallow: /*.html$\nDisallow: /kept # a\u2028comment\n")
+    robots = spark.createDataFrame([("h.test", "http", 200, body, T0)], SCHEMAS["robots_files"])
+    urls = {"http://h.test/a%0Ab": False, "http://h.test/x.html%0A": True, "http://h.test/kept": False}
+    targets = spark.createDataFrame([(u, u, 0, T0) for u in urls], SCHEMAS["crawl_targets"])
+    assert {r.url: r.allowed for r in rb.robots_filter(targets, robots).collect()} == urls
