@@ -74,9 +74,11 @@ class SuffixTree:
         root = np.where(word >= 0, (self.counts[word] + 1) / (self.tokens + self.types + 1), 1.0)
         p = root.copy()
         for level, (context, pair) in zip(self.levels, self.contexts(tokens, first), strict=False):
+            if not len(level.pairs):
+                break
             at = np.flatnonzero((context >= 0) & level.state[context])
             c, seen = context[at], _find(level.pairs, pair[at])
-            count = np.where(seen >= 0, level.counts[seen], 0) if len(level.pairs) else 0
+            count = np.where(seen >= 0, level.counts[seen], 0)
             # Words outside the tree have no probability here; their factor is the mass left.
             p[at] = (count + (level.left[c] + SMOOTHING) * p[at]) / (level.total[c] + SMOOTHING)
         return np.log10(p / root)
