@@ -183,7 +183,7 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame, text: str = "tex
                     pa.array(tokens[~known].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(rows)), batch.column(0).slice(i, rows), pa.array(sizes), pa.array(np.bincount(of[known], minlength=rows)),
-                     pa.array(base), pa.array(gain), rare], names=["row", "doc_id", "n_tokens", "known", "base", "gain", "rare"])
+                     pa.array(base, pa.float64()), pa.array(gain, pa.float64()), rare], names=["row", "doc_id", "n_tokens", "known", "base", "gain", "rare"])
                 row += rows
 
     path = new_run_dir(spark, "scored-texts")
