@@ -151,6 +151,8 @@ def _crawler_escapes(line: F.Column) -> F.Column:
     '<', '>', '&' as \\u003c, \\u003e, \\u0026. Only string contents can hold them."""
     for short, code in (("b", "0008"), ("t", "0009"), ("n", "000a"), ("f", "000c"), ("r", "000d")):
         line = F.regexp_replace(line, r"(?<!\\)((?:\\\\)*+)\\" + short, "$1\\\\u" + code)
+    for n in (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20)):  # Spark writes these in capitals
+        line = F.regexp_replace(line, r"(?<!\\)((?:\\\\)*+)\\u" + f"{n:04X}", "$1\\\\u" + f"{n:04x}")
     for ch, code in (("<", "003c"), (">", "003e"), ("&", "0026")):
         line = F.regexp_replace(line, ch, "\\\\u" + code)
     return line

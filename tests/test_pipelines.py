@@ -278,3 +278,10 @@ def test_lone_surrogates_in_payloads(spark):
     row = ("frontier", '{"ID":"a","URL":"http://a.test/\\ud800","Depth":1}')
     messages = spark.createDataFrame([(1, *row)], "message_id long, queue_name string, payload string")
     assert rec.crawl_records_json(messages).count() == len(rec.crawl_records_json(messages).collect()) == 1
+
+
+def test_control_characters_are_written_in_lower_case(spark):
+    # Made-up URL: a control character, and text that only looks like its escape.
+    url = "http://a.test/\x1f<\\u001F"
+    line = rec.target_lines(spark.createDataFrame([(url, 0)], "url string, depth int")).first().line
+    assert r'"URL":"http://a.test/\u001f\u003c\\u001F"' in line
