@@ -8,8 +8,9 @@ independent minima, and visits end as soon as no slot can improve.
 Documents with equal sets form a class, named by its smallest id; only classes are compared.
 Signatures are cut into bands. Classes that share a band are candidates, compared on their
 full sets: first each with the pivot of its bucket, so that large groups of copies join without
-pairs among them, then what is still apart in a bucket, pair by pair. No bucket is gathered
-in one task, and neither sets nor links pass through the driver.
+pairs among them, then those still apart in a bucket, as far as the shingles that they share with
+others allow a link. No bucket is gathered in one task, and neither sets nor links pass through
+the driver.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ BANDS, BAND_SLOTS = 32, 4
 SLOTS = BANDS * BAND_SLOTS
 #: Bits of the filter that picks the texts to be read again: 8 MB at most, for any input.
 FILTER_BITS = 1 << 26
+#: A shingle of so many classes at most is rare: it makes six pairs at most.
+RARE = 4
 _BITMAP_BITS = 8 * 4096
 
 
@@ -132,6 +135,41 @@ def _similar_size(one: str, other: str) -> Column:
     return 100 * F.least(one, other) >= MIN_PERCENT * F.greatest(one, other)
 
 
+def _apart(groups: DataFrame) -> DataFrame:
+    """The rows of ``groups`` in buckets that hold more than one component."""
+    apart = groups.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return groups.join(apart.select("band"), "band")
+
+
+def _possible_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes of different components in ``rest`` that can be similar enough.
+
+    Edited copies of one text resemble each other without being near-duplicates, as each has
+    shingles that few others have. Two classes either share such a rare shingle, which few pairs
+    do, or they share common ones at most, of which both then need enough. No link is lost.
+    """
+    nodes = rest.select("node", "size", "component").distinct().checkpoint()
+    items = (sets.withColumn("size", F.size("items").cast("long")).join(nodes, ["node", "size"])
+             .select("node", "size", "component", F.explode("items").alias("item")))
+    seldom = items.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
+    rare = items.join(seldom, "item").checkpoint()
+    counted = rare.groupBy("node", "size").agg(F.count("*").alias("rare"), F.count_if(F.col("n") == 1).alias("alone"))
+    counts = nodes.drop("component").join(counted, ["node", "size"], "left").select(
+        "node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common"),
+        (F.col("size") - F.coalesce("alone", F.lit(0))).alias("met")).checkpoint()
+
+    def pairs(rows: DataFrame, key: str, most: str) -> DataFrame:
+        """Pairs of one ``key`` whose sets can share enough, as neither shares more than ``most``."""
+        rows = rows.join(counts, ["node", "size"]).where(100 * F.col(most) >= MIN_PERCENT * F.col("size"))
+        rows = rows.select(key, "node", "size", "component", most)
+        other = rows.select(key, *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "component", most)])
+        enough = (100 + MIN_PERCENT) * F.least(most, f"{most}_b") >= MIN_PERCENT * (F.col("size") + F.col("size_b"))
+        return (rows.join(other, key).where((F.col("component") < F.col("component_b")) & enough)
+                .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")))
+
+    return pairs(rest, "band", "common").union(pairs(rare.where("n > 1"), "item", "met")).distinct()
+
+
 def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Components of the classes in ``members`` (band, node, size, and n, the bucket's classes), as (node, component)."""
     # The original of a group of copies shares more bands with them than they do with each other,
@@ -147,12 +185,7 @@ def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
     # Buckets whose classes aren't all joined yet: each class with those of other components.
     groups = (members.join(components, "node", "left")
               .withColumn("component", F.coalesce("component", "node")).checkpoint())
-    apart = groups.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = groups.join(apart.select("band"), "band")
-    other = rest.select("band", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "component")])
-    across = (rest.join(other, "band").where((F.col("component") < F.col("component_b")) & _similar_size("size", "size_b"))
-              .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
-              .join(with_pivot, ["a", "b"], "left_anti"))
+    across = _possible_pairs(_apart(groups).checkpoint(), sets).join(with_pivot, ["a", "b"], "left_anti").checkpoint()
     component_of = groups.select("node", "component").distinct()
     bridges = (_confirmed(across, sets)
                .join(component_of.select(F.col("node").alias("a"), F.col("component").alias("to_a")), "a")
