@@ -90,6 +90,24 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_edited_copies_are_grouped_as_by_comparing_all_pairs(spark):
+    rng, texts = random.Random(3), []
+    for _ in range(150):
+        words = [f"w{k}" for k in range(70)]
+        for at in rng.sample(range(70), rng.randint(1, 7)):
+            words[at] = rng.choice(["north", "south"])
+        texts.append(words)
+    sets = [{tuple(words[k:k + 5]) for k in range(66)} for words in texts]
+    links = [(i, j) for i in range(150) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    group = list(range(150))
+    for _ in group:
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows).collect()}
+    assert len(set(group)) > 10 and found == dict(enumerate(group))
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(5, 60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}
