@@ -39,9 +39,6 @@ _ATTR_KEY = re.compile(r"[^ \n\r\t\f/>=]*")
 _UNQUOTED = re.compile(r"[^ \n\r\t\f>]*")
 _SKIP_WS = re.compile(r"[ \n\r\t\f]*")
 _COMMENT_END = re.compile(r"--!?>")
-_ALNUM_RUN = re.compile(r"[A-Za-z0-9]*")
-_DEC_RUN = re.compile(r"[0-9]*")
-_HEX_RUN = re.compile(r"[0-9A-Fa-f]*")
 _ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 # The end of a tag whose attributes are not needed, by the same steps as ``_read_tag``:
 # name, then (key, optional '/', or '=' and a quoted or unquoted value)* up to '>'.
@@ -60,78 +57,37 @@ _RAW_END = {tag: re.compile(r"</" + tag + r"[ \n\r\t\f/>]", re.I | re.A) for tag
 _SPACE = ("\t\n\v\f\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
           + "\u2028\u2029\u202f\u205f\u3000")
 
-# Numeric references to 0x80..0x9F name the Windows-1252 characters of those bytes;
-# the five bytes that code page leaves undefined keep their own code point.
-_C1_REPLACEMENT = {}
-for _b in range(0x80, 0xA0):
-    try:
-        _C1_REPLACEMENT[_b] = bytes([_b]).decode("cp1252")
-    except UnicodeDecodeError:
-        _C1_REPLACEMENT[_b] = chr(_b)
-_LONGEST_LEGACY_NAME = 6
+# A character reference: hexadecimal, decimal or named.
+_REFERENCE = re.compile(r"&(?:#[xX]([0-9A-Fa-f]+);?|#([0-9]+);?|([A-Za-z][A-Za-z0-9]*;?))")
+# Names that also count without ';', the longest first.
+_OPEN_NAME = re.compile("|".join(sorted((n for n in _ENTITIES if n[-1] != ";"), key=len, reverse=True)))
 
 
-def _entity(s: str, j: int, attribute: bool) -> tuple[str, int]:
-    """Decode the character reference at ``s[j] == '&'``: (replacement, length used)."""
-    n = len(s)
-    if n - j <= 1:
-        return "&", 1
-    if s[j + 1] == "#":
-        if n - j <= 3:
-            return "&", 1
-        k = j + 2
-        hexa = s[k] in "xX"
-        if hexa:
-            k += 1
-        m = (_HEX_RUN if hexa else _DEC_RUN).match(s, k)
-        digits = m.group()
-        k = m.end()
-        if k < n and s[k] == ";":
-            k += 1
-        if k - j <= 3:
-            return "&", 1
-        x = int(digits, 16 if hexa else 10) if digits else 0
-        if 0x80 <= x <= 0x9F:
-            return _C1_REPLACEMENT[x], k - j
-        if x == 0 or 0xD800 <= x <= 0xDFFF or x > 0x10FFFF:
-            return "\ufffd", k - j
-        return chr(x), k - j
-    k = _ALNUM_RUN.match(s, j + 1).end()
-    if k < n and s[k] == ";":
-        k += 1
-    name = s[j + 1:k]
-    if not name:
-        return "&", 1
-    if attribute and name[-1] != ";" and k < n and s[k] == "=":
-        return s[j:k], k - j
-    value = _ENTITIES.get(name)
-    if value:
-        return value, k - j
-    if not attribute:
-        for size in range(min(len(name) - 1, _LONGEST_LEGACY_NAME), 1, -1):
-            value = _ENTITIES.get(name[:size])
-            if value:
-                return value, size + 1
-    return s[j:k], k - j
+def _numbered(digits: str, base: int) -> str:
+    """The character of a numeric reference; 0x80 to 0x9F mean bytes of Windows-1252."""
+    digits = digits.lstrip("0")
+    code = int(digits, base) if 0 < len(digits) < 8 else 0
+    if 0x80 <= code < 0xA0:
+        return bytes([code]).decode("cp1252", "ignore") or chr(code)
+    return "\ufffd" if code == 0 or 0xD800 <= code < 0xE000 or code > 0x10FFFF else chr(code)
 
 
 def unescape(s: str, attribute: bool = False) -> str:
-    """Decode character references as an HTML tokenizer does (attribute rules when
-    ``attribute``: a legacy name without ';' before '=' or another name character
-    stays as written)."""
-    if "&" not in s:
-        return s
-    out = []
-    i = 0
-    while True:
-        j = s.find("&", i)
-        if j < 0:
-            out.append(s[i:])
-            return "".join(out)
-        out.append(s[i:j])
-        rep, used = _entity(s, j, attribute)
-        out.append(rep)
-        i = j + used
+    """Decode the character references of ``s`` by the HTML standard.
+
+    In text, the start of an unknown name counts if it is a name that needs no ';'. In an
+    ``attribute``, such a name stays as written before '=' or another name character.
+    """
+    def decoded(m: re.Match) -> str:
+        hexadecimal, decimal, name = m.groups()
+        if name is None:
+            return _numbered(hexadecimal, 16) if hexadecimal else _numbered(decimal, 10)
+        if name in _ENTITIES and not (attribute and name[-1] != ";" and s.startswith("=", m.end())):
+            return _ENTITIES[name]
+        start = None if attribute else _OPEN_NAME.match(name)
+        return _ENTITIES[start.group()] + name[start.end():] if start else m.group()
+
+    return _REFERENCE.sub(decoded, s) if "&" in s else s
 
 
 def _newlines(s: str) -> str:

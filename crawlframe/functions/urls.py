@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import re
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import Column
@@ -27,14 +28,15 @@ from pyspark.sql import types as T
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*"
 _HEX2 = r"%[0-9A-Fa-f]{2}"
+_WIDE = "\u0080-\U0010ffff"
 # Host characters other than ':': letters, digits, marks and sub-delimiters, '[', ']',
-# '<', '>', '"', any non-ASCII character, and escapes of non-ASCII bytes or '%25'.
-_HOST_CHAR = r"(?:[A-Za-z0-9\-._~!$&'()*+,;=\[\]<>\"\x{80}-\x{10FFFF}]|%(?:25|[89A-Fa-f][0-9A-Fa-f]))"
+# any non-ASCII character, and escapes of non-ASCII bytes or '%25'.
+_HOST_CHAR = r"(?:[A-Za-z0-9\-._~!$&'()*+,;=\[\]" + _WIDE + r"]|%(?:25|[89A-Fa-f][0-9A-Fa-f]))"
 # Repeated groups below are possessive (*+, ++): Java matches those iteratively, so
 # URLs of any length cannot exhaust the stack. Where a greedy match would have had to
 # back off (user info up to the last '@', an IPv6 literal up to the last ']', the
 # port after the last ':'), the pattern repeats whole segments instead.
-_HOST_CHAR_NO_BRACKET = (r"(?:[A-Za-z0-9\-._~!$&'()*+,;=\[<>\"\x{80}-\x{10FFFF}:]"
+_HOST_CHAR_NO_BRACKET = (r"(?:[A-Za-z0-9\-._~!$&'()*+,;=\[:" + _WIDE + r"]"
                          r"|%(?:25|[89A-Fa-f][0-9A-Fa-f]))")
 _HOST = (r"(?:\[(?:" + _HOST_CHAR_NO_BRACKET + r"*+\])++(?::[0-9]*+)?+"
          r"|(?!\[)(?:(?:" + _HOST_CHAR + r"*+:)++[0-9]*+|" + _HOST_CHAR + r"*+))")
@@ -155,298 +157,62 @@ def resolve_fast(src: Column, href: Column, facts: dict[str, Column] | None = No
 # Per-row resolution (RFC 3986 section 5.2) for the links the fast path leaves
 # ---------------------------------------------------------------------------
 
-_PATH, _SEGMENT, _HOST, _USER, _QUERY, _FRAGMENT = range(6)
-_ALNUM = frozenset(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
-_HOST_EXTRA = frozenset(b"!$&'()*+,;=:[]<>\"")
-_UNRESERVED_MARK = frozenset(b"-_.~")
-_RESERVED = frozenset(b"$&+,/:;=?@")
-_VALID_ENCODED_EXTRA = frozenset(b"!$&'()*+,;=:@[]%")
-_USERINFO_CHARS = frozenset(b"-._:~!$&'()*+,;=%@") | _ALNUM
-
-
-class URLError(ValueError):
-    """A string that does not parse as a URL reference."""
-
-
-def _should_escape(c: int, mode: int) -> bool:
-    if c in _ALNUM:
-        return False
-    if mode == _HOST and c in _HOST_EXTRA:
-        return False
-    if c in _UNRESERVED_MARK:
-        return False
-    if c in _RESERVED:
-        if mode == _PATH:
-            return c == ord("?")
-        if mode == _SEGMENT:
-            return c in b"/;,?"
-        if mode == _USER:
-            return c in b"@/?:"
-        if mode == _QUERY:
-            return True
-        if mode == _FRAGMENT:
-            return False
-    if mode == _FRAGMENT and c in b"!()*":
-        return False
-    return True
-
-
-_BAD_ESCAPE_B = re.compile(rb"%(?![0-9A-Fa-f]{2})")
-_ASCII_HOST_ESCAPE_B = re.compile(rb"%(?!25)[0-7]")
-_ESCAPE_B = re.compile(rb"%([0-9A-Fa-f]{2})")
-
-
-def _unescape(s: bytes, mode: int) -> bytes:
-    """Decode percent escapes, rejecting malformed ones (and ASCII escapes in hosts)."""
-    if mode == _HOST:
-        if _BAD_HOST_B.search(s):
-            raise URLError("invalid character in host name")
-        if _ASCII_HOST_ESCAPE_B.search(s):
-            raise URLError("invalid URL escape in host")
-    if b"%" not in s:
-        return s
-    if _BAD_ESCAPE_B.search(s):
-        raise URLError("invalid URL escape")
-    return _ESCAPE_B.sub(lambda m: bytes([int(m.group(1), 16)]), s)
-
-
-# Per-mode escape tables: the text each byte becomes.
-_ESCAPES = {mode: [chr(c) if not _should_escape(c, mode) else "%%%02X" % c for c in range(256)]
-            for mode in (_PATH, _SEGMENT, _HOST, _USER, _QUERY, _FRAGMENT)}
-# Bytes a path may hold as written (its escaped form being kept).
-_ENCODED_OK = bytes(c for c in range(256) if c in _VALID_ENCODED_EXTRA or not _should_escape(c, _PATH))
-_CTL_RE = re.compile(r"[\x00-\x1f\x7f]")
-# ASCII bytes a host may not hold ('%' is checked as an escape).
-_BAD_HOST_B = re.compile(b"[" + b"".join(b"\\x%02x" % c for c in range(0x80)
-                                        if c != 0x25 and _should_escape(c, _HOST)) + b"]")
-
-
-def _escape(s: bytes, mode: int) -> str:
-    table = _ESCAPES[mode]
-    return "".join([table[c] for c in s])
-
-
-def _valid_encoded(s: bytes) -> bool:
-    return not s.translate(None, _ENCODED_OK)
-
-
-class _URL:
-    __slots__ = ("scheme", "opaque", "user", "host", "path", "raw_path", "force_query",
-                 "raw_query", "omit_host")
-
-    def __init__(self):
-        self.scheme = ""
-        self.opaque = ""
-        self.user = None  # (username bytes, password bytes or None)
-        self.host = b""
-        self.path = b""
-        self.raw_path = b""
-        self.force_query = False
-        self.raw_query = ""
-        self.omit_host = False
-
-    def set_path(self, p: bytes) -> None:
-        self.path = _unescape(p, _PATH)
-        self.raw_path = b"" if _escape(self.path, _PATH).encode() == p else p
-
-    def escaped_path(self) -> bytes:
-        if self.raw_path and _valid_encoded(self.raw_path):
-            try:
-                if _unescape(self.raw_path, _PATH) == self.path:
-                    return self.raw_path
-            except URLError:
-                pass
-        if self.path == b"*":
-            return b"*"
-        return _escape(self.path, _PATH).encode()
-
-    def to_string(self) -> str:
-        out = []
-        if self.scheme:
-            out.append(self.scheme + ":")
-        if self.opaque:
-            out.append(self.opaque)
-        else:
-            if self.scheme or self.host or self.user is not None:
-                if not (self.omit_host and not self.host and self.user is None):
-                    if self.host or self.path or self.user is not None:
-                        out.append("//")
-                    if self.user is not None:
-                        name, password = self.user
-                        out.append(_escape(name, _USER))
-                        if password is not None:
-                            out.append(":" + _escape(password, _USER))
-                        out.append("@")
-                    if self.host:
-                        out.append(_escape(self.host, _HOST))
-            path = self.escaped_path().decode("utf-8", "surrogateescape")
-            if path and path[0] != "/" and self.host:
-                out.append("/")
-            if not out:
-                first = path.split("/", 1)[0]
-                if ":" in first:
-                    out.append("./")
-            out.append(path)
-        if self.force_query or self.raw_query:
-            out.append("?" + self.raw_query)
-        return "".join(out)
-
-
-def _get_scheme(raw: str) -> tuple[str, str]:
-    for i, ch in enumerate(raw):
-        if ("a" <= ch <= "z") or ("A" <= ch <= "Z"):
-            continue
-        if ("0" <= ch <= "9") or ch in "+-.":
-            if i == 0:
-                return "", raw
-            continue
-        if ch == ":":
-            if i == 0:
-                raise URLError("missing protocol scheme")
-            return raw[:i], raw[i + 1:]
-        return "", raw
-    return "", raw
-
-
-def _parse_host(host: str) -> bytes:
-    if host.startswith("["):
-        i = host.rfind("]")
-        if i < 0:
-            raise URLError("missing ']' in host")
-        port = host[i + 1:]
-        if port and not (port[0] == ":" and port[1:].isascii() and port[1:].isdigit() or port == ":"):
-            raise URLError("invalid port")
-    elif ":" in host:
-        port = host[host.rfind(":") + 1:]
-        if port and not (port.isascii() and port.isdigit()):
-            raise URLError("invalid port")
-    return _unescape(host.encode("utf-8", "surrogateescape"), _HOST)
-
-
-def _parse_authority(authority: str):
-    i = authority.rfind("@")
-    host = _parse_host(authority[i + 1:] if i >= 0 else authority)
-    if i < 0:
-        return None, host
-    userinfo = authority[:i].encode("utf-8", "surrogateescape")
-    if not all(c in _USERINFO_CHARS for c in userinfo):
-        raise URLError("invalid userinfo")
-    if b":" not in userinfo:
-        return (_unescape(userinfo, _USER), None), host
-    name, _, password = userinfo.partition(b":")
-    return (_unescape(name, _USER), _unescape(password, _USER)), host
-
-
-def parse_url(raw: str) -> _URL:
-    """Parse a URL reference; the fragment is validated and dropped."""
-    if _CTL_RE.search(raw):
-        raise URLError("invalid control character in URL")
-    body, sep, frag = raw.partition("#")
-    if sep:
-        _unescape(frag.encode("utf-8", "surrogateescape"), _FRAGMENT)
-    url = _URL()
-    if body == "*":
-        url.path = b"*"
-        return url
-    scheme, rest = _get_scheme(body)
-    url.scheme = scheme.lower()
-    if rest.endswith("?") and rest.count("?") == 1:
-        url.force_query = True
-        rest = rest[:-1]
-    else:
-        rest, _, url.raw_query = rest.partition("?")
-    if not rest.startswith("/"):
-        if url.scheme:
-            url.opaque = rest
-            return url
-        if ":" in rest.split("/", 1)[0]:
-            raise URLError("first path segment in URL cannot contain colon")
-    if (url.scheme or not rest.startswith("///")) and rest.startswith("//"):
-        authority, slash, tail = rest[2:].partition("/")
-        rest = slash + tail
-        url.user, url.host = _parse_authority(authority)
-    elif url.scheme and rest.startswith("/"):
-        url.omit_host = True
-    url.set_path(rest.encode("utf-8", "surrogateescape"))
-    return url
-
-
-@functools.lru_cache(maxsize=4096)
-def _parse_base(raw: str) -> _URL:
-    """``parse_url`` of a page URL, cached: every link of a page shares it (read only)."""
-    return parse_url(raw)
-
-
-def _remove_dots(base: bytes, ref: bytes) -> bytes:
-    """Merge ``ref`` into ``base`` and remove dot segments (RFC 3986 section 5.2)."""
-    if not ref:
-        full = base
-    elif ref[:1] != b"/":
-        full = base[:base.rfind(b"/") + 1] + ref
-    else:
-        full = ref
-    if not full:
-        return b""
-    dst = b"/"
-    first = True
-    elems = full.split(b"/")
-    for elem in elems:
-        if elem == b".":
-            first = False
-            continue
-        if elem == b"..":
-            tail = dst[1:]
-            idx = tail.rfind(b"/")
-            dst = b"/"
-            if idx == -1:
-                first = True
-            else:
-                dst += tail[:idx]
-            continue
-        if not first:
-            dst += b"/"
-        dst += elem
-        first = False
-    if elems[-1] in (b".", b".."):
-        dst += b"/"
-    if len(dst) > 1 and dst[1:2] == b"/":
-        dst = dst[1:]
-    return dst
+# The same grammar as in ``url_valid``; both regular expression dialects read it alike.
+_VALID_RE = re.compile(_VALID)
+# Scheme, authority, path and query of a valid reference (RFC 3986 appendix B).
+_PARTS_RE = re.compile(r"(?:([^:/?#]+):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?")
+# What a path may hold as written besides letters, digits and "-._~"; '%' starts a valid escape.
+_PATH_SAFE = "!$&'()*+,;=:@/%"
+
+
+def split_url(url: str) -> tuple[str | None, str | None, str, str | None] | None:
+    """Scheme, authority, path and query of ``url``; None when it does not parse."""
+    return _PARTS_RE.match(url).groups() if _VALID_RE.match(url) else None
+
+
+#: Every link of a page shares the page's parts.
+_split_page = functools.lru_cache(maxsize=4096)(split_url)
+
+
+def _without_dots(path: str) -> str:
+    """``path`` without its '.' and '..' segments (RFC 3986 section 5.2.4)."""
+    segments = path.split("/")
+    root = 1 if path.startswith("/") else 0
+    kept: list[str] = []
+    for segment in segments:
+        if segment == "..":
+            del kept[max(root, len(kept) - 1):]
+        elif segment != ".":
+            kept.append(segment)
+    if segments[-1] in (".", ".."):
+        kept.append("")
+    return "/".join(kept)
 
 
 def resolve_reference(base_url: str, href: str) -> str | None:
-    """Resolve ``href`` against ``base_url`` and drop the fragment.
+    """``href`` resolved against ``base_url`` (RFC 3986 section 5.2), without its fragment.
 
-    Returns None when either string does not parse. Dot segments are removed; the
-    path is escaped where it holds characters not allowed in a path.
+    None when either string does not parse. Characters not allowed in a path are escaped
+    there; all else stays as written. A rootless form such as ``mailto:x`` has no path to change.
     """
-    try:
-        ref = parse_url(href)
-        base = _parse_base(base_url)
-    except URLError:
-        return None
-    out = _URL()
-    out.scheme = ref.scheme or base.scheme
-    out.opaque, out.user, out.host = ref.opaque, ref.user, ref.host
-    out.force_query, out.raw_query, out.omit_host = ref.force_query, ref.raw_query, ref.omit_host
-    out.path, out.raw_path = ref.path, ref.raw_path
-    try:
-        if ref.scheme or ref.host or ref.user is not None:
-            out.set_path(_remove_dots(ref.escaped_path(), b""))
-            return out.to_string()
-        if ref.opaque:
-            out.user, out.host, out.path = None, b"", b""
-            return out.to_string()
-        if not ref.path and not ref.force_query and not ref.raw_query:
-            out.raw_query = base.raw_query
-        if not ref.path and base.opaque:
-            out.opaque, out.user, out.host, out.path = base.opaque, None, b"", b""
-            return out.to_string()
-        out.host, out.user = base.host, base.user
-        out.set_path(_remove_dots(base.escaped_path(), ref.escaped_path()))
-        return out.to_string()
-    except URLError:
+    link, page = split_url(href), _split_page(base_url)
+    if link is None or page is None:
         return None
+    scheme, authority, path, query = link
+    if scheme and authority is None and not path.startswith("/"):
+        return scheme.lower() + href[len(scheme):].partition("#")[0]
+    if scheme is None:
+        scheme = page[0]
+        if authority is None:
+            authority = page[1]
+            if not path:
+                path, query = page[2], page[3] if query is None else query
+            elif not path.startswith("/"):
+                folder = page[2].rpartition("/")
+                path = (folder[0] + folder[1] or ("/" if authority else "")) + path
+    path = quote(_without_dots(path), safe=_PATH_SAFE)
+    return "".join((f"{scheme.lower()}:" if scheme else "", "" if authority is None else f"//{authority}",
+                    path, "" if query is None else f"?{query}"))
 
 
 def _resolve_batch(src: pd.Series, href: pd.Series) -> pd.Series:

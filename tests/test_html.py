@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from crawlframe.functions.html import tokenize, unescape
+from crawlframe.functions.html import _read_tag, _skip_tag, tokenize, unescape
 
 CASES = [
     ("<A HREF=/x>hi</A>", ["/x"], "hi "),
@@ -40,15 +42,12 @@ def test_attribute_references():
     assert unescape("&copy=2") == "©=2"
     assert unescape("&notit;") == "¬it;"
     assert unescape("&#x80;") == "€"
-    assert unescape("&#1") == "&#1"
+    assert unescape("a&#9x") == "a\tx"
+    assert unescape("&#0;&#xD800;&#x81;&#" + "9" * 5000) == "\ufffd\ufffd\x81\ufffd"
+    assert unescape("&copyx &amp;= &#; &", attribute=True) == "&copyx &= &#; &"
     assert unescape("&#12;") == "\x0c"
 
 
-from hypothesis import given, settings  # noqa: E402
-from hypothesis import strategies as st  # noqa: E402
-
-from crawlframe.functions.html import _read_tag, _skip_tag  # noqa: E402
-
 _pieces = st.sampled_from(["a", "p", "href", "=", " ", "\n", "\t", "\r", "/", ">", '"', "'", "x", "<", "&amp;",
                            "==", "!", "-", "?", "#"])
 

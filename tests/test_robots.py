@@ -107,10 +107,10 @@ def test_depth_outcomes_add_up(spark, sf001):
     assert sum(r.targets for r in rows) == Q.fetch_round(spark, sf001).count()
 
 
-import re  # noqa: E402
+import re
 
-from hypothesis import given, settings  # noqa: E402
-from hypothesis import strategies as st  # noqa: E402
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 
 def _brute_match(rule: str, path: str) -> bool:

@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crawlframe.functions.urls import (URLError, parse_url, resolve, resolve_fast, resolve_reference,
-                                       storage_key, url_host, url_valid)
+from crawlframe.functions.urls import (resolve, resolve_fast, resolve_reference, split_url, storage_key,
+                                       url_host, url_valid)
 
 PAGE = "http://a.test/b/c?q=1"
 RESOLVE_CASES = [
@@ -27,7 +27,13 @@ RESOLVE_CASES = [
     ("http://a.test:80/", "http://a.test:80/"),
     ("mailto:x@a.test", "mailto:x@a.test"),
     ("/%zz", None),
-    ("/a(b) c", "http://a.test/a%28b%29%20c"),
+    ("/a(b) c", "http://a.test/a(b)%20c"),
+    ("/x%2Fy é", "http://a.test/x%2Fy%20%C3%A9"),
+    ("/a%41 b", "http://a.test/a%41%20b"),
+    ("http://münchen.test/x", "http://münchen.test/x"),
+    ("http://u!x@a.test/é", "http://u!x@a.test/%C3%A9"),
+    ("/a/./b/..", "http://a.test/a/"),
+    ("?", "http://a.test/b/c?"),
     ("javascript:void(0)", "javascript:void(0)"),
     ("http://a b/", None),
     ("/x?q=é z", "http://a.test/x?q=é z"),
@@ -54,6 +60,7 @@ HOST_CASES = [
     ("//cdn.a.test/x", "cdn.a.test"),
     ("http://a b/", None),
     ("http://[::1/", None),
+    ("http://a<b>.test/", None),
     ("http://a.test:8x/", None),
     ("http://a.test/%zz", None),
     ("http://a.test/\x01", None),
@@ -94,20 +101,12 @@ _url_text = st.lists(st.sampled_from(list("ab:/?#@%.[]-_ 0é~+!") + ["%4", "%41"
                      max_size=12).map("".join)
 
 
-def _parses(u: str) -> bool:
-    try:
-        parse_url(u)
-        return True
-    except URLError:
-        return False
-
-
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(_url_text, min_size=1, max_size=3).map("".join), min_size=1, max_size=40))
 def test_column_validity_agrees_with_parser(spark, urls):
     df = spark.createDataFrame([(u,) for u in urls], "url string")
     got = {r.url: r.v for r in df.select("url", url_valid(F.col("url")).alias("v")).collect()}
-    assert got == {u: _parses(u) for u in urls}
+    assert got == {u: split_url(u) is not None for u in urls}
 
 
 @settings(max_examples=40, deadline=None)
