@@ -1,8 +1,8 @@
 """Crawl health metrics over the service log and queue events.
 
 Counters and latency histograms are reports over ``crawl_log``. A logged event may be
-shipped twice, so events are first deduplicated on ``event_id`` (one shuffle of the
-narrow columns). They are then reduced, with a partial hash aggregation, to a small
+shipped twice as an identical row, so events are first made distinct (one shuffle of the
+narrow columns, by hash; a report on one ``op`` filters its rows in the scan). They are then reduced, with a partial hash aggregation, to a small
 *facts* table: one row per (op, ok, status_code, error_type) with event counts, link
 sums, and per-bucket duration counts. Every counter and histogram is read off that
 table, so the whole health report costs one pass over the log.
@@ -50,8 +50,7 @@ def facts_from_events(ev: DataFrame) -> DataFrame:
 
 
 def crawl_facts(crawl_log: DataFrame) -> DataFrame:
-    return facts_from_events(events(crawl_log).select(
-        "event_id", *FACT_KEYS, "duration_us", "n_links"))
+    return facts_from_events(crawl_log.select("event_id", *FACT_KEYS, "duration_us", "n_links").distinct())
 
 
 def pages_fetched(facts: DataFrame) -> DataFrame:
@@ -68,8 +67,7 @@ def fetch_errors(facts: DataFrame) -> DataFrame:
 
 def robots_blocked(facts: DataFrame) -> DataFrame:
     """Number of targets refused by robots rules (one row)."""
-    return facts.agg(F.coalesce(F.sum(F.when(F.col("op") == "robots_block", F.col("n"))),
-                                F.lit(0)).cast("long").alias("blocked"))
+    return facts.where(F.col("op") == "robots_block").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("blocked"))
 
 
 def pages_parsed(facts: DataFrame) -> DataFrame:

@@ -161,6 +161,28 @@ def test_live_fetch_with_injected_fetcher(spark):
                    "http://b.test/no": (503, None, "non-200 status code: 503")}
 
 
+def test_late_live_fetches_keep_each_hosts_delay(spark):
+    import datetime as dt
+    from crawlframe.operators.fetching import fetch_pages
+
+    start = dt.datetime(2026, 3, 2)
+    rows = [(f"http://{host}/{k}", host, start + dt.timedelta(milliseconds=300 * k))
+            for host in ("a.test", "b.test") for k in range(4)]
+    slots = spark.createDataFrame(rows, "url string, host string, slot_at timestamp").coalesce(1)
+    got = fetch_pages(slots, fetcher=lambda url: (None, "", None, "no response")).collect()
+    for host in ("a.test", "b.test"):
+        times = sorted(r.ts for r in got if host in r.url)
+        assert len(times) == 4 and all(b - a >= dt.timedelta(milliseconds=299) for a, b in zip(times, times[1:]))
+
+
+def test_live_fetches_read_no_local_files():
+    from crawlframe.operators.fetching import http_fetcher
+
+    for url in (f"file://localhost{os.path.abspath(__file__)}", "ftp://a.test/x", "no url"):
+        status, _, body, error = http_fetcher()(url)
+        assert status == 0 and body is None and error
+
+
 def test_record_types_are_checked(spark):
     import datetime as dt
     rows = [(1, "frontier", '{"ID":"a","URL":"a","Depth":1}'), (2, "frontier", '{"id":"a","url":"a","depth":"2"}'),
