@@ -2,18 +2,21 @@
 
 The tree's root holds smoothed word frequencies. Deeper states are contexts of one or two words
 whose next words diverge from what the shorter context predicts; each keeps the counts of its
-frequent next words and leaves the rest of its mass to the shorter context, so every state is a
+repeated next words and leaves the rest of its mass to the shorter context, so every state is a
 distribution. A word is scored by the longest context that is a state.
 
-A state or a next word must make up ``MIN_SHARE`` of all tokens. At most 1 / ``MIN_SHARE`` can,
-whatever the corpus, which bounds what is broadcast. Rare words count as well: their frequencies
-stay in a table that is joined to the words of the texts.
+A text's score is a sum over its runs of one to three words: each run adds what its last word gains
+by being expected, and what the word after it loses by the mass that the run as a state gives away.
+So the tree is a table of runs, which grows with the corpus and is joined to the runs of the texts.
+Only runs that make up ``IN_MEMORY`` of all tokens, of which there are few in any corpus, are looked
+up where the texts are read; that changes no score, but keeps common runs out of the join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,66 +25,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .words import NOT_SPACE, word_blocks
+from .words import NOT_SPACE, mix, word_blocks
 
-MIN_SHARE = 4e-6
+#: Times that a context and its next word occur together at least to be counted.
+MIN_COUNT = 2
 #: Evidence, in nats, that a context needs to become a state.
 MIN_DIVERGENCE = 10.0
 #: Tokens' worth of mass that a state leaves to the shorter context besides its rare next words.
 SMOOTHING = 1.0
-#: Stand-ins for a text's end, which is a token, and its start, which is only a context.
-END, START = np.uint64(1), np.uint64(2)
-_SHIFT = 20
+IN_MEMORY = 4e-6
+#: Stand-ins for a text's end, which is a token, for its start, which is only a context, and for no context.
+END, START, NONE = np.uint64(1), np.uint64(2), np.uint64(0)
+#: Bits of the filters that keep runs without a partner out of shuffles: 8 MB, for any input.
+FILTER_BITS = 1 << 26
+_BITMAP_BITS = 8 * 4096
 
 
 @dataclass
-class Level:
-    """Frequent (context, next word) pairs of one depth, and the contexts that are states."""
-
-    pairs: np.ndarray
-    counts: np.ndarray
-    total: np.ndarray
-    left: np.ndarray
-    state: np.ndarray
+class SuffixTree:
+    """Sizes of the corpus, and its common words and runs.
 
+    ``gain`` is the log10 factor of a run's last word, ``after`` that of any word after the run.
+    """
 
-@dataclass
-class SuffixTree:
     tokens: int
     types: int
     words: np.ndarray
     counts: np.ndarray
-    levels: list[Level] = field(default_factory=list)
+    runs: np.ndarray
+    gain: np.ndarray
+    after: np.ndarray
+    depth: int
+    others: np.ndarray
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
         return _find(self.words, tokens)
 
-    def contexts(self, tokens: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth, the context and next word of every token as one number (-1: none)."""
-        word = self.find(tokens)
-        context = np.roll(word, 1)
-        context[first] = self.find(np.array([START]))[0]
-        for depth in range(len(self.levels) + 1):
-            pair = np.where((context >= 0) & (word >= 0), (context << _SHIFT) | word, -1)
-            yield context, pair
-            if depth < len(self.levels):
-                context = np.roll(_find(self.levels[depth].pairs, pair), 1)
-                context[first] = -1
+    def look_up(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The gain of each token by common runs, and for each length the runs to be joined (else 0)."""
+        gains, rest = np.zeros(len(tokens)), []
+        runs = [tokens, *(run for _, _, run in _runs(tokens, first, self.depth))]
+        for length, run in enumerate(runs):
+            at = _find(self.runs, run)
+            known = at >= 0
+            gains += np.where(known, self.gain[at], 0.0) if len(self.runs) else 0.0
+            after = np.roll(np.where(known, self.after[at], 0.0), 1) if len(self.runs) else np.zeros(len(run))
+            start = _find(self.runs, np.array([START]))[0]
+            after[first] = self.after[start] if length == 0 and start >= 0 else 0.0
+            gains += after
+            if length == 0:
+                known = known | (self.find(run) >= 0)
+            rest.append(np.where(~known & _passes(self.others, run), run, NONE))
+        return gains, rest
 
     def gains(self, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token less that of the root."""
-        word = self.find(tokens)
-        root = np.where(word >= 0, (self.counts[word] + 1) / (self.tokens + self.types + 1), 1.0)
-        p = root.copy()
-        for level, (context, pair) in zip(self.levels, self.contexts(tokens, first), strict=False):
-            if not len(level.pairs):
-                break
-            at = np.flatnonzero((context >= 0) & level.state[context])
-            c, seen = context[at], _find(level.pairs, pair[at])
-            count = np.where(seen >= 0, level.counts[seen], 0)
-            # Words outside the tree have no probability here; their factor is the mass left.
-            p[at] = (count + (level.left[c] + SMOOTHING) * p[at]) / (level.total[c] + SMOOTHING)
-        return np.log10(p / root)
+        """The log10 probability of each token less that of the root, by common runs."""
+        return self.look_up(tokens, first)[0]
 
 
 def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -92,6 +91,22 @@ def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(known[at] == values, at, -1)
 
 
+def _run(context: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """The hash of a run, from those of the run without its last word and without its first."""
+    return mix(mix(context) + tail)
+
+
+def _runs(tokens: np.ndarray, first: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For contexts of 1 to ``depth`` words: the context, tail and hash of the run that ends at each token."""
+    tail = tokens
+    for length in range(depth):
+        context = np.roll(tail, 1)
+        context[first] = NONE if length else START
+        run = _run(context, tail)
+        yield context, tail, run
+        tail = run
+
+
 def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Blocks of rows with their tokens, an end after each text, and each text's first token."""
     for i, j, words in word_blocks(column, NOT_SPACE):
@@ -99,65 +114,118 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         yield i, j, np.insert(words.hashes(), bounds[1:], END), bounds[:-1] + np.arange(words.rows)
 
 
-def _counted(texts: DataFrame, values) -> DataFrame:
-    """How often each of ``values(tokens, first)`` occurs in the column ``text``: (value, n)."""
+def _saved(frame: DataFrame, name: str) -> DataFrame:
+    path = new_run_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of the column ``key``."""
+    bit = F.pmod("key", F.lit(FILTER_BITS))
+    bits = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    for part, some in keys.groupBy(F.floor(bit / _BITMAP_BITS).alias("part")).agg(
+            F.bitmap_construct_agg(bit % _BITMAP_BITS)).collect():
+        bits[part] = np.frombuffer(some, np.uint8)
+    return bits.ravel()
+
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = (keys & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    return bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
+
+
+def _counted_words(texts: DataFrame) -> DataFrame:
+    """How often each token occurs in the column ``text``: (key, n)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, tokens, _ in _tokens(batch.column(0)):
+                found, n = np.unique(tokens, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _counted_runs(texts: DataFrame, length: int, shorter: DataFrame, min_count: int) -> DataFrame:
+    """Runs with a context of ``length`` words that occur ``min_count`` times: (context, tail, n, key).
+
+    Context and tail of such a run occur as often, so others are left out where the texts are read.
+    """
+    bits = texts.sparkSession.sparkContext.broadcast(_filter(shorter.where(F.col("n") >= min_count)))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, tokens, first in _tokens(batch.column(0)):
-                found, n = np.unique(values(tokens, first), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["value", "n"])
+                *_, (context, tail, run) = _runs(tokens, first, length)
+                often = _passes(bits.value, tail)
+                at = np.flatnonzero((context != NONE) & often & _passes(bits.value, context))
+                _, one, n = np.unique(run[at], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(context[at[one]].view(np.int64)), pa.array(tail[at[one]].view(np.int64)), pa.array(n)], names=["context", "tail", "n"])
 
-    return texts.select("text").mapInArrow(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, tail = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_run(context, tail).view(np.int64))], names=["context", "tail", "n", "key"])
 
+    return (texts.select("text").mapInArrow(count, "context long, tail long, n long").groupBy("context", "tail")
+            .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+            .mapInArrow(named, "context long, tail long, n long, key long"))
 
-def _collected(frame: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    table = frame.toArrow()
-    value, n = table["value"].to_numpy().view(kind), table["n"].to_numpy()
-    order = np.argsort(value)
-    return value[order], n[order]
 
+def _states(runs: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Contexts whose next words diverge from the shorter context's: (context, total, left).
+
+    ``runs`` have the probability ``p`` of their last word by the shorter context.
+    """
+    n = F.col("n")
+    contexts = runs.groupBy("context").agg(F.sum("n").alias("counted"), F.sum(n * F.log(n / F.col("p"))).alias("evidence"))
+    return (contexts.join(shorter.select(F.col("key").alias("context"), n.alias("total")), "context")
+            .where(F.col("evidence") - F.col("counted") * F.log("total") >= MIN_DIVERGENCE)
+            .select("context", "total", (F.col("total") - F.col("counted")).alias("left")))
 
-def _level(tree: SuffixTree, pairs: np.ndarray, counts: np.ndarray) -> Level:
-    """Make those contexts states whose next words diverge from the shorter context's."""
-    total = tree.counts if not tree.levels else tree.levels[-1].counts
-    context, word = pairs >> _SHIFT, pairs & ((1 << _SHIFT) - 1)
-    expected = (tree.counts[word] + 1) / (tree.tokens + tree.types + 1)
-    if tree.levels:
-        shorter = tree.levels[-1]
-        last = shorter.pairs[context] & ((1 << _SHIFT) - 1)
-        seen = _find(shorter.pairs, (last << _SHIFT) | word)
-        here = np.where(seen >= 0, shorter.counts[seen], 0) + (shorter.left[last] + SMOOTHING) * expected
-        expected = np.where(shorter.state[last], here / (shorter.total[last] + SMOOTHING), expected)
-    evidence = np.bincount(context, counts * np.log(counts / total[context] / expected), len(total))
-    left = total - np.bincount(context, counts, len(total))
-    return Level(pairs, counts, total, left, evidence >= MIN_DIVERGENCE)
 
+def learn(texts: DataFrame, depth: int = 2, min_count: int = MIN_COUNT, in_memory: float = IN_MEMORY) -> tuple[SuffixTree, DataFrame]:
+    """The tree of the column ``text``: its common runs, and the saved table of all others.
 
-def learn(texts: DataFrame, depth: int = 2, min_share: float = MIN_SHARE) -> tuple[SuffixTree, DataFrame]:
-    """The tree of the column ``text`` and the saved table of all word counts (value, n)."""
+    The table has a run's hash ``key``, ``known`` (1 for words), ``base``, the log10 of a word's
+    smoothed count, and ``gain``. A run has up to two rows, which add up.
+    """
     spark = texts.sparkSession
-    path = new_run_dir(spark, "word-counts")
-    _counted(texts, lambda tokens, first: tokens).write.parquet(path)
-    counts = spark.read.parquet(path)
-    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(2.0, min_share * tokens)
-    words, n = _collected(counts.where(F.col("n") >= least), np.uint64)
-    ends = n[words == END].sum()
-    at = np.searchsorted(words, START)
-    tree = SuffixTree(tokens, types, np.insert(words, at, START), np.insert(n, at, ends))
-    for _ in range(depth):
-        shared = spark.sparkContext.broadcast(tree)
-
-        def pairs(tokens: np.ndarray, first: np.ndarray, shared=shared) -> np.ndarray:
-            *_, (_, pair) = shared.value.contexts(tokens, first)
-            return pair[pair >= 0]
-
-        frequent = _counted(texts, pairs).where(F.col("n") >= least)
-        tree.levels.append(_level(tree, *_collected(frequent, np.int64)))
-    return tree, counts
-
-
-def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    words = _saved(_counted_words(texts), "word-counts")
+    tokens, types, ends = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(
+        F.sum(F.when(F.col("key") == int(END), F.col("n"))), F.lit(0))).first()
+    start = spark.range(1).select(F.lit(int(START)).cast("long").alias("key"), F.lit(ends).cast("long").alias("n"))
+    shorter = words.union(start).withColumn("p", (F.col("n") + 1) / F.lit(float(tokens + types + 1)))
+    zero = F.lit(0.0)
+    parts = [words.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), zero.alias("gain"), zero.alias("after"))]
+    for length in range(1, depth + 1):
+        runs = _saved(_counted_runs(texts, length, shorter, min_count).join(
+            shorter.select(F.col("key").alias("tail"), "p"), "tail").select("context", "key", "n", "p"), "runs")
+        states = _saved(_states(runs, shorter), "states")
+        # What the state leaves to the shorter context, as a count.
+        left, state = F.col("left") + SMOOTHING, F.col("total").isNotNull()
+        shorter = _saved(runs.join(states, "context", "left").select(
+            "key", "n", F.when(state, (F.col("n") + left * F.col("p")) / (F.col("total") + SMOOTHING)).otherwise(F.col("p")).alias("p"),
+            F.when(state, F.log10(1 + F.col("n") / (left * F.col("p")))).otherwise(0.0).alias("gain")), "rated-runs")
+        parts += [states.select(F.col("context").alias("key"), F.col("total").alias("n"), F.lit(0), zero, zero, F.log10(left / (F.col("total") + SMOOTHING))),
+                  shorter.select("key", "n", F.lit(0), zero, "gain", zero)]
+    table = reduce(DataFrame.union, parts)
+    common = (F.col("n") >= max(float(min_count), in_memory * tokens)) | (F.col("key") == int(START))
+    found = table.where(common).toArrow()
+    key, n, known, gain, after = (found[c].to_numpy() for c in ("key", "n", "known", "gain", "after"))
+    key = key.view(np.uint64)
+    word = np.flatnonzero(known)
+    word = word[np.argsort(key[word])]
+    runs, of = np.unique(key, return_inverse=True)
+    rest = table.where(~common & ((F.col("known") == 1) | (F.col("gain") != 0) | (F.col("after") != 0))).select(
+        "key", "known", "base", (F.col("gain") + F.col("after")).alias("gain"))
+    rest = _saved(rest, "tree")
+    tree = SuffixTree(tokens, types, key[word], n[word], runs, np.bincount(of, gain, len(runs)), np.bincount(of, after, len(runs)), depth, _filter(rest))
+    return tree, rest
+
+
+def score(docs: DataFrame, tree: SuffixTree, others: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``base_score`` is the log10 probability by smoothed word frequencies alone, ``score`` that by the
@@ -177,24 +245,26 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame, text: str = "tex
                 word = model.find(tokens)
                 known = word >= 0
                 base = np.bincount(of[known], np.log10(model.counts[word[known]] + 1.0), rows)
-                gain = np.bincount(of, model.gains(tokens, first), rows)
+                gains, rest = model.look_up(tokens, first)
+                # Token by token, so that the runs of a text stay together.
+                rest = np.stack(rest, axis=1)
+                wanted = rest != NONE
                 rare = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate(([0], np.cumsum(np.bincount(of[~known], minlength=rows)))), pa.int32()),
-                    pa.array(tokens[~known].view(np.int64)))
+                    pa.array(np.concatenate(([0], np.cumsum(np.bincount(of, wanted.sum(axis=1), rows)))).astype(np.int32)),
+                    pa.array(rest[wanted].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(rows)), batch.column(0).slice(i, rows), pa.array(sizes), pa.array(np.bincount(of[known], minlength=rows)),
-                     pa.array(base, pa.float64()), pa.array(gain, pa.float64()), rare], names=["row", "doc_id", "n_tokens", "known", "base", "gain", "rare"])
+                     pa.array(base, pa.float64()), pa.array(np.bincount(of, gains, rows), pa.float64()), rare],
+                    names=["row", "doc_id", "n_tokens", "known", "base", "gain", "rare"])
                 row += rows
 
-    path = new_run_dir(spark, "scored-texts")
-    docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
+    rows = _saved(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         scored, f"row long, doc_id {docs.schema[doc_id].dataType.simpleString()}, n_tokens long, known long, "
-                "base double, gain double, rare array<long>").write.parquet(path)
-    rows = spark.read.parquet(path)
-    rare = (rows.select("row", F.explode("rare").alias("value")).join(counts, "value").groupBy("row")
-            .agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_base"), F.count("*").alias("rare_known")))
+                "base double, gain double, rare array<long>"), "scored-texts")
+    rare = (rows.select("row", F.explode("rare").alias("key")).join(others, "key").groupBy("row")
+            .agg(F.sum("base").alias("rare_base"), F.sum("known").alias("rare_known"), F.sum("gain").alias("rare_gain")))
     mass = float(np.log10(tree.tokens + tree.types + 1))
     base = F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * mass
     return rows.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        base.alias("base_score"), (base + F.col("gain")).alias("score"))
+        base.alias("base_score"), (base + F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))).alias("score"))

@@ -187,6 +187,23 @@ def test_suffix_tree_is_a_distribution_and_beats_frequencies(spark, docs, none):
     assert {r.n_known for r in suffix_tree.score(docs, *suffix_tree.learn(none)).collect()} == {0}
 
 
+def test_suffix_tree_keeps_rare_contexts_of_a_large_corpus(spark):
+    texts = spark.range(1000).select(F.repeat(F.lit("of "), 1000).alias("text")).union(
+        spark.range(3).select(F.lit("stone Blue river").alias("text")))
+    asked = spark.createDataFrame([(1, "stone Blue river")], "doc_id long, text string")
+    found = suffix_tree.score(asked, *suffix_tree.learn(texts)).first()
+    assert found.score > found.base_score + 8
+
+
+def test_suffix_tree_scores_alike_in_memory_and_by_join(spark, docs):
+    found = []
+    for share in (0.0, 0.01, 2.0):
+        tree, others = suffix_tree.learn(docs, in_memory=share)
+        found.append({(r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6))
+                      for r in suffix_tree.score(docs, tree, others).collect()})
+    assert found[0] == found[1] == found[2]
+
+
 def test_quality_classifier_on_held_out_documents(spark, docs, none):
     rows = [(i, _text(40) if i % 2 else " ".join(f"{w}###" for w in _text(40).split()), "en", "s") for i in range(200)]
     frame = spark.createDataFrame(rows, SCHEMA)
