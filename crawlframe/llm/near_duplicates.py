@@ -149,14 +149,17 @@ def _possible_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
     do, or they share common ones at most, of which both then need enough. No link is lost.
     """
     nodes = rest.select("node", "size", "component").distinct().checkpoint()
-    items = (sets.withColumn("size", F.size("items").cast("long")).join(nodes, ["node", "size"])
+    sized = sets.withColumn("size", F.size("items").cast("long")).withColumn("print", F.xxhash64("items"))
+    # A repeated row counts once; different texts of one id and size count together.
+    held = sized.groupBy("node", "size").agg((F.count_distinct("print") * F.col("size")).alias("held"))
+    items = (sized.join(nodes, ["node", "size"]).dropDuplicates(["node", "size", "print"])
              .select("node", "size", "component", F.explode("items").alias("item")))
     seldom = items.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
     rare = items.join(seldom, "item").checkpoint()
     counted = rare.groupBy("node", "size").agg(F.count("*").alias("rare"), F.count_if(F.col("n") == 1).alias("alone"))
-    counts = nodes.drop("component").join(counted, ["node", "size"], "left").select(
-        "node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common"),
-        (F.col("size") - F.coalesce("alone", F.lit(0))).alias("met")).checkpoint()
+    counts = nodes.drop("component").join(held, ["node", "size"]).join(counted, ["node", "size"], "left").select(
+        "node", "size", (F.col("held") - F.coalesce("rare", F.lit(0))).alias("common"),
+        (F.col("held") - F.coalesce("alone", F.lit(0))).alias("met")).checkpoint()
 
     def pairs(rows: DataFrame, key: str, most: str) -> DataFrame:
         """Pairs of one ``key`` whose sets can share enough, as neither shares more than ``most``."""

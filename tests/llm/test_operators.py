@@ -103,11 +103,29 @@ def test_edited_copies_are_grouped_as_by_comparing_all_pairs(spark):
     for _ in group:
         for i, j in links:
             group[i] = group[j] = min(group[i], group[j])
-    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    # Every third text is stored two to four times.
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts) for _ in range(1 if i % 3 else 2 + i % 9 // 3)],
+                                 "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows).collect()}
     assert len(set(group)) > 10 and found == dict(enumerate(group))
 
 
+def test_repeated_rows_rule_no_pair_out(spark):
+    # 88 of 100 shingles are shared, which is enough, and common, as four larger texts have them too.
+    sizes = {1: 100, 2: 100, 3: 300, 4: 300, 5: 300, 6: 300}
+    sets = {i: [*range(88), *range(1000 * i, 1000 * i + n - 88)] for i, n in sizes.items()}
+    rest = spark.createDataFrame([(7, i, n, i) for i, n in sizes.items()], "band long, node long, size long, component long")
+    near_duplicates.work_dir(spark)
+    for stored in ([1], [1, 1], [1, 1, 2, 2, 2, 2]):
+        rows = [(i, sets[i]) for i in (*stored, *sizes)]
+        pairs = near_duplicates._possible_pairs(rest, spark.createDataFrame(rows, "node long, items array<long>"))
+        assert (1, 2) in {(r.a, r.b) for r in pairs.collect()}
+    # A text of the same id and size, but with other shingles.
+    rows = [(1, list(range(5000, 5100))), *sets.items()]
+    pairs = near_duplicates._possible_pairs(rest, spark.createDataFrame(rows, "node long, items array<long>"))
+    assert (1, 2) in {(r.a, r.b) for r in pairs.collect()}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(5, 60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}
