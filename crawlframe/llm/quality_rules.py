@@ -30,8 +30,9 @@ FLOORS = {"word_length": 0.10, "symbols": 0.10, "dup_lines": 0.35, "repeats": 0.
 CORE_SHARE = 0.75
 CONSISTENCY = 1.49
 STEPS = 3
-#: Squared distance beyond which a document is an outlier; 99.99 % of normal data lie below 24.
-MAX_DISTANCE = 60.0
+#: Squared distance beyond which a document is an outlier: the chi-square quantile for four
+#: statistics that one in a million normal documents exceeds.
+MAX_DISTANCE = 33.38
 #: Groups with fewer documents have no estimate of their own, and reject nothing.
 MIN_GROUP = 30
 

@@ -67,6 +67,16 @@ def test_outliers_are_rejected_and_ordinary_documents_kept(spark):
     assert kept == set(range(80))
 
 
+def test_moderate_outliers_are_rejected(spark):
+    rng = random.Random(5)
+    texts = [rng.choices(VOCABULARY, k=50 + i % 9) for i in range(80)]
+    rows = [(i, " ".join(words), "en", "s") for i, words in enumerate(texts)]
+    rows.append((100, " ".join(w + "#" * (k < 22) for k, w in enumerate(texts[0])), "en", "s"))
+    found = {r.doc_id: r for r in quality_rules.judge(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert 35 < found[100].distance < 60 and not found[100].kept
+    assert all(found[i].kept for i in range(80))
+
+
 def test_shards_match_the_mixture(spark, docs, none):
     rows = spark.range(1003).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "hot").alias("source"), F.lit(1).alias("slot"))
     found = sharding.interleaved_shards(rows, 8).toPandas()
