@@ -33,7 +33,7 @@ STEPS = 3
 #: Squared distance beyond which a document is an outlier: the chi-square quantile for four
 #: statistics that one in a million normal documents exceeds.
 MAX_DISTANCE = 33.38
-#: Groups with fewer documents have no estimate of their own, and reject nothing.
+#: Groups with fewer documents have no estimate of their own and are judged by a wider group's.
 MIN_GROUP = 30
 
 
@@ -159,12 +159,32 @@ def _estimates(rows: DataFrame, keys: list[str], floors: list[float]) -> DataFra
     return estimates
 
 
+def _nearest_estimates(rows: DataFrame, keys: list[str], floors: list[float]) -> DataFrame:
+    """For each group the estimate of the narrowest group around it that is large enough.
+
+    Wider groups leave out the last keys one by one, down to all documents.
+    """
+    def widened(frame: DataFrame) -> DataFrame:
+        wide = frame.withColumn("_wide", F.explode(F.array(*map(F.lit, range(len(keys) + 1)))))
+        return wide.withColumns({k: F.when(F.col("_wide") < len(keys) - i, F.col(k)) for i, k in enumerate(keys)})
+
+    estimates = _estimates(widened(rows), ["_wide", *keys], floors).where(F.col("_n") >= MIN_GROUP)
+    own = {k: f"{k}_own" for k in keys}
+    groups = rows.groupBy(*keys).agg(*[F.first(k).alias(o) for k, o in own.items()])
+    found = [c for c in estimates.columns if c not in ("_wide", *keys)]
+    near = _with_estimates(widened(groups), estimates, ["_wide", *keys]).groupBy(*own.values()).agg(
+        F.min_by(F.struct(*found), "_wide").alias("_found"))
+    return near.select(*[F.col(o).alias(k) for k, o in own.items()], "_found.*")
+
+
 def judge(docs: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """Counts of every document (see ``text_counts``) with ``distance`` and ``kept``.
 
     A document is kept if it passes the plain rules and its squared Mahalanobis distance within
     its group is at most ``MAX_DISTANCE``. Only documents that pass the plain rules enter the
-    estimates; the others, and those of groups below ``MIN_GROUP``, have a null distance.
+    estimates; the others have a null distance. Groups below ``MIN_GROUP`` are judged by all
+    documents of the first group column's value, or by the whole table if these are too few as well;
+    a table below ``MIN_GROUP`` has no distances.
 
     Null groups are groups of their own, repeated rows are judged each, and an empty table gives
     an empty result. The counts are saved once, without texts, in the shared folder.
@@ -174,7 +194,7 @@ def judge(docs: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang"
     counted = text_counts(docs.select("*", *[F.col(g).alias(k) for g, k in zip(groups, keys, strict=True)]), text)
     floors = list(FLOORS.values())
     rows = counted.select("*", *[x.alias(f"_x{i}") for i, x in enumerate(_statistics().values())]).checkpoint()
-    estimates = _estimates(rows.where(~F.col("base_failed")), keys, floors).where(F.col("_n") >= MIN_GROUP)
+    estimates = _nearest_estimates(rows.where(~F.col("base_failed")), keys, floors)
     judged = _with_estimates(rows, estimates, keys, "left")
     own = ("distance", "kept")
     return (judged.withColumn("distance", F.when(~F.col("base_failed"), _distance(len(floors))))

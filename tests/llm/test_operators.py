@@ -77,6 +77,15 @@ def test_moderate_outliers_are_rejected(spark):
     assert all(found[i].kept for i in range(80))
 
 
+def test_outliers_of_small_groups_are_rejected(spark):
+    rows = [(i, _text(50 + i % 9), "en", "s") for i in range(80)]
+    small = [("en", "few"), ("de", "few"), (None, None)]
+    rows += [(100 + 10 * g + i, _text(50 + i), *group) for g, group in enumerate(small) for i in range(3)]
+    rows += [(200 + g, " | ".join(_text(40).split()), *group) for g, group in enumerate(small)]
+    kept = {r.doc_id for r in quality_rules.judge(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+    assert kept == {row[0] for row in rows if row[0] < 200}
+
+
 def test_shards_match_the_mixture(spark, docs, none):
     rows = spark.range(1003).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "hot").alias("source"), F.lit(1).alias("slot"))
     found = sharding.interleaved_shards(rows, 8).toPandas()
