@@ -99,7 +99,8 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
     vocabulary = [(piece, -math.log(rank)) for rank, piece in enumerate(known, 2)]
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return token_counts.count_tokens(docs, vocabulary).select("doc_id", "n_tokens")
+    byte_pieces = any(map(model.is_byte, range(model.get_piece_size())))
+    return token_counts.count_tokens(docs, vocabulary, byte_pieces=byte_pieces).select("doc_id", "n_tokens")
 
 
 def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:

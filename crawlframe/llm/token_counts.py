@@ -33,8 +33,9 @@ _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 class PieceCounter(dict):
     """Word -> number of tokens, for the words counted so far."""
 
-    def __init__(self, vocabulary: list[tuple[str, float]]):
+    def __init__(self, vocabulary: list[tuple[str, float]], byte_pieces: bool = False):
         super().__init__()
+        self.byte_pieces = byte_pieces
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for i, (piece, _) in enumerate(vocabulary):
             self.automaton.add_word(piece, i)
@@ -49,7 +50,7 @@ class PieceCounter(dict):
         """Tokens of each word, all words advancing by one character at a time.
 
         Of equally good segmentations the one wins whose last piece is longest, at every character;
-        unknown characters in a row are one token.
+        unknown characters in a row are one token, or with byte pieces one for each byte.
         """
         sizes = np.array([len(w) for w in words], np.int64)
         start = np.cumsum(sizes + 1) - sizes - 1
@@ -64,6 +65,9 @@ class PieceCounter(dict):
 
         best, count = np.full(int(sizes.sum()) + len(words), -np.inf), np.zeros(int(sizes.sum()) + len(words), np.int64)
         unknown, single = np.zeros(len(best), bool), np.zeros(len(best), bool)
+        if self.byte_pieces:
+            code = np.frombuffer("\0".join(words).encode("utf-32-le"), np.uint32)
+            width = np.append(0, 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF))
         best[start] = 0
         single[node[length == 1]] = True
         by_size = start[np.argsort(-sizes, kind="stable")]
@@ -81,7 +85,7 @@ class PieceCounter(dict):
             at = at[~single[at]]
             at = at[best[at - 1] + self.unknown > best[at]]
             best[at], unknown[at] = best[at - 1] + self.unknown, True
-            count[at] = count[at - 1] + ~unknown[at - 1]
+            count[at] = count[at - 1] + (width[at] if self.byte_pieces else ~unknown[at - 1])
         return count[start + sizes]
 
     def count(self, texts: list[str]) -> list[int]:
@@ -97,18 +101,19 @@ class PieceCounter(dict):
         return [sum(map(mul, map(self.__getitem__, c), c.values())) for c in words]
 
 
-def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], text: str = "text") -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], text: str = "text", byte_pieces: bool = False) -> DataFrame:
     """``docs`` with ``n_tokens``, the tokens of each text under the (piece, log probability) pairs.
 
     Spaces, and one put before each text, are the mark that pieces have for them. Null and empty
-    texts have no token. An existing column ``n_tokens`` is replaced.
+    texts have no token. With ``byte_pieces`` the tokenizer also has a piece for every byte, which
+    spell unknown characters. An existing column ``n_tokens`` is replaced.
     """
     docs = docs.drop("n_tokens")
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     schema = T.StructType([*docs.schema.fields, T.StructField("n_tokens", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(shared.value)
+        counter = PieceCounter(shared.value, byte_pieces)
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text))
             counts = [n for i, j, _, _ in row_blocks(column)

@@ -185,6 +185,15 @@ def test_counts_agree_with_a_unigram_tokenizer():
         assert counted == [len(exact.encode("▁" + t.replace(" ", "▁")).ids) for t in texts] + [0]
 
 
+def test_unknown_characters_count_by_byte_with_byte_pieces():
+    vocabulary = [("▁", -1.0), ("▁a", -1.0), ("é", -2.0), ("ab", -2.0)]
+    spelled = [(f"<0x{i:02X}>", -2.0) for i in range(256)]
+    exact = Tokenizer(models.Unigram([("<unk>", -2.0), *vocabulary, *spelled], unk_id=0, byte_fallback=True))
+    texts = ["日本語" * 50, "a日é𝒳", "ж a ñab", "abz", "xyz"]
+    counted = token_counts.PieceCounter(vocabulary, byte_pieces=True).count([*texts, ""])
+    assert counted == [len(exact.encode("▁" + t.replace(" ", "▁")).ids) for t in texts] + [0] and counted[0] == 451
+
+
 def test_packed_rows_hold_every_token(docs, none):
     ranks = packing.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     parts = {}
