@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from crawlframe.llm import (components, decontamination, license_scan, near_duplicates, packing, piece_encoding,
                             quality_classifier, quality_rules, sharding, suffix_tree, token_counts)
 
@@ -109,6 +110,11 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_repeated_rows_are_dropped_with_near_duplicates(spark, docs):
+    left = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left) == sorted(TEXTS.keys() - {11})
+
+
 def test_edited_copies_are_grouped_as_by_comparing_all_pairs(spark):
     rng, texts = random.Random(3), []
     for _ in range(150):
