@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from . import decontamination, packing
+from . import decontamination, packing, repeated_passages
 from . import near_duplicates as duplicates
 from . import piece_encoding as pieces
 from . import quality_classifier as classifier
 from . import quality_rules as rules
-from . import sharding, suffix_tree, token_counts
+from . import sharding, suffix_tree, token_counts, vector_clusters
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +107,18 @@ def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token ids in packed rows of 2,048."""
     ranks = packing.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return packing.pack(_table(spark, folder, "documents"), ranks)
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 40 centroids for every embedding of 64 dimensions, after five rounds."""
+    assigned, centroids = vector_clusters.cluster_vectors(
+        _table(spark, folder, "embeddings"), clusters=40, rounds=5, dimensions=64, seed=2)
+    return vector_clusters.with_inertia(assigned, centroids)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the bytes that repeat an earlier passage, counted, and a digest of the others."""
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["begin"])
+    return repeated_passages.cut_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
