@@ -297,7 +297,6 @@ def tokenize(html: str, want_links: bool = True, want_text: bool = True):
                     for key, value in attrs:
                         if key.translate(_ASCII_LOWER) == "href":
                             links.append(unescape(_newlines(value), attribute=True))
-                            break
             else:
                 tag = _skip_tag(html, j + 1)
                 if tag is None:

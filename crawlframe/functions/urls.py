@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*"
 _HEX2 = r"%[0-9A-Fa-f]{2}"
+# The end of the text. '$' would also match before a last line break.
+_END = r"(?![\s\S])"
 _WIDE = "\u0080-\U0010ffff"
 # Host characters other than ':': letters, digits, marks and sub-delimiters, '[', ']',
 # any non-ASCII character, and escapes of non-ASCII bytes or '%25'.
@@ -41,7 +43,7 @@ _HOST_CHAR_NO_BRACKET = (r"(?:[A-Za-z0-9\-._~!$&'()*+,;=\[:" + _WIDE + r"]"
 _HOST = (r"(?:\[(?:" + _HOST_CHAR_NO_BRACKET + r"*+\])++(?::[0-9]*+)?+"
          r"|(?!\[)(?:(?:" + _HOST_CHAR + r"*+:)++[0-9]*+|" + _HOST_CHAR + r"*+))")
 _USERINFO_SEGMENT = r"(?:[A-Za-z0-9\-._:~!$&'()*+,;=]|" + _HEX2 + r")*+@"
-_AUTHORITY = r"(?:" + _USERINFO_SEGMENT + r")*+" + _HOST + r"(?=[/?#]|$)"
+_AUTHORITY = r"(?:" + _USERINFO_SEGMENT + r")*+" + _HOST + r"(?:(?=[/?#])|" + _END + r")"
 _PATH_RE = r"(?:[^%?#]|" + _HEX2 + r")*+"
 _QUERY_RE = r"(?:\?[^#]*+)?+"
 _FRAG_RE = r"(?:#(?:[^%]|" + _HEX2 + r")*+)?+"
@@ -49,11 +51,11 @@ _FRAG_RE = r"(?:#(?:[^%]|" + _HEX2 + r")*+)?+"
 # rest, an authority, or a path not starting with '//'; without a scheme no ':' in the
 # first path segment, and an authority after '//' unless it is '///'; well-formed
 # escapes everywhere but in the query and the opaque part.
-_VALID = (r"^(?=[^\x00-\x1f\x7f]*$)(?:"
+_VALID = (r"^(?=[^\x00-\x1f\x7f]*+" + _END + r")(?:"
           + _SCHEME + r":(?:(?!/)[^#]*|//" + _AUTHORITY + _PATH_RE + _QUERY_RE
           + r"|(?!//)" + _PATH_RE + _QUERY_RE + r")"
           + r"|(?![^/?#]*:)(?://(?!/)" + _AUTHORITY + _PATH_RE + _QUERY_RE
-          + r"|(?!//(?!/))" + _PATH_RE + _QUERY_RE + r"))" + _FRAG_RE + r"$")
+          + r"|(?!//(?!/))" + _PATH_RE + _QUERY_RE + r"))" + _FRAG_RE + _END)
 _HAS_AUTH = r"^(?:" + _SCHEME + r"://|//(?!/))"
 _HOSTPORT = r"^(?:" + _SCHEME + r":)?//(?:[^/?#]*@)?([^/?#]*)"
 _OPAQUE = r"^" + _SCHEME + r":(?!/)"
@@ -109,12 +111,12 @@ def storage_key(url: Column) -> Column:
 _PLAIN_PATH = r"(?:[A-Za-z0-9\-._~!$&'()*+,;=:@/]|%[0-9A-Fa-f]{2})*+"
 _PLAIN_FRAG = r"(?:#(?:[^%]|%[0-9A-Fa-f]{2})*+)?+"
 _PLAIN_QUERY = r"(?:\?[^#]*+)?+"
-_DOT_SEGMENT = r"(?:^|/)\.\.?(?:/|$|[?#])"
+_DOT_SEGMENT = r"(?:^|/)\.\.?(?:[/?#]|" + _END + r")"
 _PLAIN_AUTHORITY = r"[A-Za-z0-9.\-]+(?::[0-9]*)?"
 _PLAIN_ABSOLUTE = (r"^[A-Za-z][A-Za-z0-9+.\-]*://" + _PLAIN_AUTHORITY
-                   + r"(?:/(?!/)" + _PLAIN_PATH + r")?" + _PLAIN_QUERY + _PLAIN_FRAG + r"$")
-_PLAIN_ROOTED = r"^/(?!/)" + _PLAIN_PATH + _PLAIN_QUERY + _PLAIN_FRAG + r"$"
-_PLAIN_BASE = r"^[A-Za-z][A-Za-z0-9+.\-]*://" + _PLAIN_AUTHORITY + r"(?:[/?#]|$)"
+                   + r"(?:/(?!/)" + _PLAIN_PATH + r")?" + _PLAIN_QUERY + _PLAIN_FRAG + _END)
+_PLAIN_ROOTED = r"^/(?!/)" + _PLAIN_PATH + _PLAIN_QUERY + _PLAIN_FRAG + _END
+_PLAIN_BASE = r"^[A-Za-z][A-Za-z0-9+.\-]*://" + _PLAIN_AUTHORITY + r"(?:[/?#]|" + _END + r")"
 
 
 def base_facts(src: Column) -> dict[str, Column]:

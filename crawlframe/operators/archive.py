@@ -1,9 +1,9 @@
 """The page archive: current versions, loading bodies for the parse side, and audits.
 
 A key may be written many times; the current version of a key is its write with the
-latest ``saved_at``, ties going to the greater ``url``. The winner is found on the
-narrow columns (key, time, url) and applied with a semi-join, so choosing it never
-moves page bodies through a shuffle.
+latest ``saved_at``, ties going to the greater ``url``. Most keys are written once, so
+only those written again are looked up, on the narrow columns (key, time, url). While
+these few fit a broadcast, bodies are filtered where they are stored and never shuffled.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.operators.sized import measured
+
 VERSION_COLS = ["storage_key", "saved_at", "url"]
 
 
@@ -22,10 +24,28 @@ def current_versions(archive: DataFrame) -> DataFrame:
                     F.col("w.url").alias("url")))
 
 
-def only_current(rows: DataFrame, archive: DataFrame) -> DataFrame:
-    """Rows derived from archive writes (carrying storage_key, saved_at, url), limited
-    to the current write of each key."""
-    return rows.join(current_versions(archive), VERSION_COLS, "left_semi")
+def rewritten_keys(archive: DataFrame) -> DataFrame:
+    """The current write of every key that has more than one: (key, at, by, repeated).
+
+    ``repeated`` is true if that write itself was logged more than once.
+    """
+    writes = archive.groupBy(*VERSION_COLS).agg(F.count(F.lit(1)).alias("n"))
+    keys = writes.groupBy("storage_key").agg(F.max(F.struct("saved_at", "url", "n")).alias("w"), F.sum("n").alias("n"))
+    return keys.where("n > 1").select(F.col("storage_key").alias("key"), F.col("w.saved_at").alias("at"),
+                                      F.col("w.url").alias("by"), (F.col("w.n") > 1).alias("repeated"))
+
+
+def only_current(rows: DataFrame, archive: DataFrame, one_per: tuple[str, ...] = ("storage_key",)) -> DataFrame:
+    """Rows derived from archive writes (carrying storage_key, saved_at, url), limited to the
+    current write of each key, and to one row for each value of ``one_per``."""
+    latest, _ = measured(rewritten_keys(archive))
+    joined = rows.join(latest, F.col("storage_key").eqNullSafe(F.col("key")), "left")
+    once = F.col("repeated").isNull()
+    won = F.col("saved_at").eqNullSafe(F.col("at")) & F.col("url").eqNullSafe(F.col("by"))
+    if latest.where("repeated").isEmpty():
+        return joined.where(once | won).select(rows.columns)
+    again = joined.where(F.col("repeated") & won).select(rows.columns).dropDuplicates(list(one_per))
+    return joined.where(once | (~F.col("repeated") & won)).select(rows.columns).unionByName(again)
 
 
 def archive_pages(archive: DataFrame) -> DataFrame:
@@ -46,11 +66,12 @@ def load_pages(manifest: DataFrame, archive: DataFrame) -> DataFrame:
 
     The lookup is by key alone, so a page can receive the body another URL stored
     under the same key; ``archive_url`` names that write. Rows whose key was never
-    written are left out (see ``missing_archive_pages``).
+    written are left out (see ``missing_archive_pages``). The manifest of a round goes to
+    the bodies if it fits a broadcast.
     """
-    cur = archive_pages(archive).select("storage_key", "body",
-                                        F.col("url").alias("archive_url"))
-    return manifest_rows(manifest).join(cur, "storage_key", "inner").select(
+    requests, _ = measured(manifest_rows(manifest))
+    cur = archive_pages(archive).select("storage_key", "body", F.col("url").alias("archive_url"))
+    return cur.join(requests, "storage_key").select(
         "url", "storage_key", "depth", "body", "archive_url")
 
 

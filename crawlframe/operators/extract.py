@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions.html import html_links, html_text
-from crawlframe.operators.archive import VERSION_COLS, only_current
+from crawlframe.operators.archive import only_current
 
 
 def page_link_arrays(archive: DataFrame) -> DataFrame:
     """(storage_key, url, links) for the current write of every key."""
-    parsed = archive.select(*VERSION_COLS, html_links(F.col("body")).alias("links"))
-    return only_current(parsed, archive).select("storage_key", "url", "links")
+    return only_current(archive, archive).select("storage_key", "url", html_links(F.col("body")).alias("links"))
 
 
 def extract_links(archive: DataFrame) -> DataFrame:
@@ -31,8 +30,7 @@ def extract_links(archive: DataFrame) -> DataFrame:
 
 def extract_text(archive: DataFrame) -> DataFrame:
     """The text of every current page: trimmed text tokens, each followed by one space."""
-    parsed = archive.select(*VERSION_COLS, html_text(F.col("body")).alias("text"))
-    return only_current(parsed, archive).select("storage_key", "url", "text")
+    return only_current(archive, archive).select("storage_key", "url", html_text(F.col("body")).alias("text"))
 
 
 def text_corpus(archive: DataFrame) -> DataFrame:

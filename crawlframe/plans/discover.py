@@ -6,7 +6,9 @@ and URLs never queued before become targets at depth + 1, one per URL at its min
 depth.
 
 The plan keeps bodies out of shuffles: pages are parsed where they are stored and the raw
-links are joined to the manifest on ``storage_key``. Only the minimum depth of a
+links are joined to the manifest on ``storage_key``. A round's manifest names few pages of
+a large archive, so its keys go to the archive first if they fit a broadcast, and only
+those pages are parsed. Only the minimum depth of a
 (url, storage_key) pair can reach the result, so the manifest is reduced to that first.
 Candidates are aggregated per URL (map-side partial aggregation absorbs hot URLs such
 as a site's home page) and the anti-join against the visited set reuses the
@@ -24,13 +26,20 @@ from pyspark.sql import functions as F
 from crawlframe.functions.html import html_links
 from crawlframe.operators.archive import VERSION_COLS, only_current
 from crawlframe.operators.links import in_scope, resolve_rows, with_page_facts
+from crawlframe.operators.sized import measured
 from crawlframe.sources.files import exists, read_or_empty
 
 
-def archive_hrefs(archive: DataFrame) -> DataFrame:
-    """(storage_key, pos, href) of every link of each key's current write."""
-    parsed = archive.select(*VERSION_COLS, html_links(F.col("body")).alias("links"))
-    return (only_current(parsed, archive)
+def archive_hrefs(archive: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """(storage_key, pos, href) of every link of each key's current write.
+
+    With ``requests`` (storage_key), pages of other keys may be left out.
+    """
+    pages = only_current(archive, archive)
+    if requests is not None:
+        keys, few = measured(requests.select("storage_key").distinct())
+        pages = pages.join(keys, "storage_key", "left_semi") if few else pages
+    return (pages.select("storage_key", html_links(F.col("body")).alias("links"))
             .select("storage_key", F.posexplode_outer("links").alias("pos", "href"))
             .where(F.col("pos").isNotNull())
             .select("storage_key", F.col("pos").cast("int").alias("pos"), "href"))
@@ -53,7 +62,7 @@ def write_link_round(archive_writes: DataFrame, out_dir: str, round_no: int) ->
 def current_hrefs(link_table: DataFrame, archive: DataFrame) -> DataFrame:
     """(storage_key, pos, href) of the current write of every key, from a link table
     written by ``write_link_round`` and the archive's narrow version columns."""
-    cur = only_current(link_table.select(*VERSION_COLS, "pos", "href"), archive.select(*VERSION_COLS))
+    cur = only_current(link_table.select(*VERSION_COLS, "pos", "href"), archive.select(*VERSION_COLS), ("storage_key", "pos"))
     return cur.where(F.col("pos").isNotNull()).select("storage_key", "pos", "href")
 
 
@@ -86,7 +95,7 @@ def discover_links(manifest: DataFrame, archive: DataFrame, visited: DataFrame,
                    cross_host: bool = False) -> DataFrame:
     """New frontier rows (url, depth) discovered on the pages of ``manifest``."""
     requests = parse_requests(manifest, archive)
-    hrefs = archive_hrefs(archive)
+    hrefs = archive_hrefs(archive, manifest)
     return new_targets(scoped_links(requests, hrefs, cross_host), visited)
 
 
@@ -115,7 +124,7 @@ def run_discover_round(spark: SparkSession, manifest: DataFrame, archive: DataFr
     frontier_dir = os.path.join(out_dir, "frontier", f"round={round_no}")
     visited = read_or_empty(spark, visited_path, "url string, depth int")
     if not exists(spark, f"{frontier_dir}/_SUCCESS"):
-        scoped_links(requests, archive_hrefs(archive), cross_host).write.mode("overwrite").parquet(links_dir)
+        scoped_links(requests, archive_hrefs(archive, manifest), cross_host).write.mode("overwrite").parquet(links_dir)
         new_targets(spark.read.parquet(links_dir), visited).write.mode("overwrite").parquet(frontier_dir)
     links = spark.read.parquet(links_dir)
     frontier = spark.read.parquet(frontier_dir)

@@ -15,6 +15,7 @@ quarantine with their raw text. Export writes compact JSON with the crawler's es
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import re
@@ -38,7 +39,19 @@ _FIELDS = {
     "manifest": {"url": _STR, "s3_key": _STR, "depth": _INT, "saved_at": _STR},
     "dead_letter": {"target": _OBJ, "error": _STR, "time": _STR},
 }
-_RFC3339 = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})$")
+_RFC3339 = re.compile(r"([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.[0-9]+)?(?:Z|[+-]([0-9]{2}):([0-9]{2}))")
+
+
+def _is_rfc3339(text: str) -> bool:
+    """True for a date and time that exist, with an offset of less than a day."""
+    parts = _RFC3339.fullmatch(text)
+    if not parts or int(parts[2] or 0) > 23 or int(parts[3] or 0) > 59:
+        return False
+    try:
+        dt.datetime.fromisoformat(parts[1])
+    except ValueError:
+        return False
+    return True
 
 
 def _no_constants(name: str):
@@ -88,7 +101,7 @@ def normalize_payload(queue_name: str | None, payload: str | None) -> str | None
                 return None
             out["target"] = target
         time = out.get("time")
-        if time and not _RFC3339.match(time):
+        if time and not _is_rfc3339(time):
             return None
     return json.dumps(out)  # ASCII: a lone surrogate in a payload stays an escape
 
@@ -147,14 +160,12 @@ def run_import_records(messages: DataFrame, out_dir: str) -> None:
 
 
 def _crawler_escapes(line: F.Column) -> F.Column:
-    """Turn Spark's JSON text into the crawler's: every control character as \\u00XX and
-    '<', '>', '&' as \\u003c, \\u003e, \\u0026. Only string contents can hold them."""
-    for short, code in (("b", "0008"), ("t", "0009"), ("n", "000a"), ("f", "000c"), ("r", "000d")):
-        line = F.regexp_replace(line, r"(?<!\\)((?:\\\\)*+)\\" + short, "$1\\\\u" + code)
+    """Turn Spark's JSON text into the crawler's, which differs only within strings: hex digits
+    of escapes in lower case, and '<', '>', '&', U+2028 and U+2029 escaped too."""
     for n in (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20)):  # Spark writes these in capitals
         line = F.regexp_replace(line, r"(?<!\\)((?:\\\\)*+)\\u" + f"{n:04X}", "$1\\\\u" + f"{n:04x}")
-    for ch, code in (("<", "003c"), (">", "003e"), ("&", "0026")):
-        line = F.regexp_replace(line, ch, "\\\\u" + code)
+    for ch in "<>&\u2028\u2029":
+        line = F.regexp_replace(line, ch, f"\\\\u{ord(ch):04x}")
     return line
 
 

@@ -18,7 +18,7 @@ CASES = [
     ('<link href="/s"><img src="/i"><!-- <a href="/c"> -->', [], ""),
     ('<script>t="<a href=/s>"</script>', [], 't="<a href=/s>" '),
     ("<p>a < b &amp; c</p>", [], "a < b & c "),
-    ("<a href='/q' href='/r'>", ["/q"], ""),
+    ("<a href='/q' title=x HREF=/r>", ["/q", "/r"], ""),
     ("<a title='x>y' href=/t>", ["/t"], ""),
     ("<title>a &amp; <b></title><a href=q>", ["q"], "a & <b> "),
     ("<style>a{} <a href=/s></style>", [], "a{} <a href=/s> "),

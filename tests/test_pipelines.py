@@ -202,13 +202,13 @@ def test_record_types_are_checked(spark):
 
 def test_export_escaping(spark):
     import datetime as dt
-    url = 'http://a.test/x?a=1&b=<2>\n"q"\\n\x01é'
+    url = 'http://a.test/x?a=1&b=<2>\n"q"\\n\x01é\b\f\r\t\u2028\u2029'
     targets = spark.createDataFrame([(url, None, 3, dt.datetime(2026, 3, 2))],
                                     "url string, id string, depth int, enqueued_at timestamp")
     manifest = spark.createDataFrame([("http://a.test/", "a.test/index.html", 0, None)],
                                      "url string, storage_key string, depth int, saved_at timestamp")
     lines = [r.line for r in rec.export_crawl_records(targets, manifest).orderBy("kind").collect()]
-    enc = 'http://a.test/x?a=1\\u0026b=\\u003c2\\u003e\\u000a\\"q\\"\\\\n\\u0001é'
+    enc = 'http://a.test/x?a=1\\u0026b=\\u003c2\\u003e\\n\\"q\\"\\\\n\\u0001é\\b\\f\\r\\t\\u2028\\u2029'
     assert lines[1] == '{"ID":"' + enc + '","URL":"' + enc + '","Depth":3}'
     assert lines[0] == '{"url":"http://a.test/","s3_key":"a.test/index.html","depth":0,"saved_at":""}'
 
@@ -243,7 +243,7 @@ def test_export_long_backslash_runs(spark):
     targets = spark.createDataFrame([(url, None, 1, dt.datetime(2026, 3, 2))],
                                     "url string, id string, depth int, enqueued_at timestamp")
     (line,) = [r.line for r in rec.target_lines(targets).collect()]
-    assert line.count("\\u000a") == 2 and "\\\\" * 20000 in line
+    assert line.count("\\n") == 2 and "\\\\" * 20000 in line
 
 
 def test_link_table_rounds_match_parsing(spark, sf001, tmp_dir):
