@@ -173,9 +173,9 @@ def robots_filter(targets: DataFrame, robots_files: DataFrame) -> DataFrame:
         "url", "host", "allowed", "rule")
 
 
-def delays_of(robots_files: DataFrame) -> DataFrame:
+def delays_of(robots_files: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
     """(host, delay_ms) for hosts whose group sets a numeric crawl-delay."""
-    delay = (chosen_rules(robots_rules(robots_files))
+    delay = (chosen_rules(robots_rules(robots_files), user_agent)
              .where(F.col("directive") == "crawl-delay")
              .groupBy("host").agg(F.min(F.struct("rule_no", "value")).alias("d"))
              .select("host", F.col("d.value").alias("value")))
@@ -184,9 +184,9 @@ def delays_of(robots_files: DataFrame) -> DataFrame:
     return delay.select("host", ms.cast("long").alias("robots_ms"))
 
 
-def with_delays(hosts: DataFrame, robots_files: DataFrame) -> DataFrame:
+def with_delays(hosts: DataFrame, robots_files: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
     """Add ``delay_ms`` = max(crawl-delay, 1 s) to rows with ``host``; 1 s by default."""
-    return (hosts.join(delays_of(robots_files), "host", "left")
+    return (hosts.join(delays_of(robots_files, user_agent), "host", "left")
             .withColumn("delay_ms", F.greatest(F.coalesce("robots_ms", F.lit(MIN_DELAY_MS)),
                                                F.lit(MIN_DELAY_MS)).cast("long"))
             .drop("robots_ms"))

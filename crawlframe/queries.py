@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe import USER_AGENT
 from crawlframe.operators import archive as arc
 from crawlframe.operators import extract as ext
 from crawlframe.operators import hosts
 from crawlframe.operators import links as lnk
 from crawlframe.plans import discover as disc
+from crawlframe.plans import live_fetch as live
 from crawlframe.sources.tables import CrawlTables
 
 
@@ -196,6 +198,12 @@ def fetch_pages(spark: SparkSession, base: str) -> DataFrame:
     return replay_fetch(fr.host_slots(t.crawl_targets, t.robots_files), t.fetch_attempts)
 
 
+def live_fetch_round(spark: SparkSession, base: str, user_agent: str = USER_AGENT) -> DataFrame:
+    """Every try of a round that fetches all allowed targets until they are settled, answered from the attempt log."""
+    t = CrawlTables(spark, base)
+    return live.replay_fetches(live.allowed_targets(t.crawl_targets, t.robots_files, user_agent), t.fetch_attempts)
+
+
 def duplicate_pushes(spark: SparkSession, base: str) -> DataFrame:
     return fr.duplicate_pushes(CrawlTables(spark, base).crawl_targets)
 
