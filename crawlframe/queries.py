@@ -18,6 +18,7 @@ from crawlframe.operators import hosts
 from crawlframe.operators import links as lnk
 from crawlframe.plans import discover as disc
 from crawlframe.plans import live_fetch as live
+from crawlframe.plans import robots_fetch as rf
 from crawlframe.sources.tables import CrawlTables
 
 
@@ -198,6 +199,12 @@ def fetch_pages(spark: SparkSession, base: str) -> DataFrame:
     return replay_fetch(fr.host_slots(t.crawl_targets, t.robots_files), t.fetch_attempts)
 
 
+def fetch_robots(spark: SparkSession, base: str) -> DataFrame:
+    """The robots.txt response of every target host after redirects, from recorded responses."""
+    t = CrawlTables(spark, base)
+    return rf.fetch_robots(rf.robots_lookups(t.crawl_targets), rf.recorded(t.robots_responses))
+
+
 def live_fetch_round(spark: SparkSession, base: str, user_agent: str = USER_AGENT) -> DataFrame:
     """Every try of a round that fetches all allowed targets until they are settled, answered from the attempt log."""
     t = CrawlTables(spark, base)

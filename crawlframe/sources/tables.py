@@ -57,6 +57,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("body", T.StringType()),
         T.StructField("fetched_at", _TS),
     ]),
+    "robots_responses": T.StructType([
+        T.StructField("url", T.StringType()),
+        T.StructField("status_code", T.IntegerType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]),
     "crawl_log": T.StructType([
         T.StructField("event_id", T.LongType()),
         T.StructField("ts", _TS),
