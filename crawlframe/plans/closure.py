@@ -10,13 +10,15 @@ next depth would pass ``max_depth``.
 Each round is one distributed job writing the round's new URLs with their outcomes;
 Spark's driver only checks whether the last round is empty. Rounds are written under
 the run folder, which cuts lineage, makes the visited set a table (an anti-join per
-round, exact), and lets a stopped crawl resume from its last finished round. The archive's links are parsed once per run into a table keyed by storage key,
-so rounds join small link rows rather than page bodies.
+round, exact), and lets a stopped crawl resume from its last finished round. The
+archive's links are parsed once per run into a table keyed by storage key, so rounds
+join small link rows rather than page bodies.
 """
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,15 +68,21 @@ def expand(stored: DataFrame, hrefs: DataFrame, cross_host: bool) -> DataFrame:
         (F.min("depth") + 1).cast("int").alias("depth"))
 
 
-def run_crawl(spark: SparkSession, seeds: DataFrame, cross_host: bool, robots_files: DataFrame,
-              attempts: DataFrame, archive: DataFrame, run_dir: str,
-              max_depth: int | None = None, hrefs: DataFrame | None = None) -> DataFrame:
-    """Crawl breadth-first from ``seeds`` (url, depth 0), writing rounds under ``run_dir``.
+@dataclass
+class RecordedWeb:
+    """What rounds are crawled against: robots rules by host, fetch outcomes by URL, links by storage key."""
+
+    rules: DataFrame
+    outcomes: DataFrame
+    hrefs: DataFrame
+
+
+def recorded_web(spark: SparkSession, robots_files: DataFrame, attempts: DataFrame, archive: DataFrame,
+                 run_dir: str, hrefs: DataFrame | None = None) -> RecordedWeb:
+    """The recorded web as tables under ``run_dir``, written once.
 
-    Resumes after the last finished round when ``run_dir`` already holds rounds.
     ``hrefs`` is the archive's current link table (see ``discover.current_hrefs``) when
-    one is maintained; otherwise the archive is parsed once for this run.
-    Returns (url, depth, outcome), one row per reached URL.
+    one is maintained; otherwise the archive is parsed here.
     """
     support = os.path.join(run_dir, "support")
     if not exists(spark, os.path.join(support, _DONE)):
@@ -83,13 +91,24 @@ def run_crawl(spark: SparkSession, seeds: DataFrame, cross_host: bool, robots_fi
         (hrefs if hrefs is not None else archive_hrefs(archive)).write.mode("overwrite") \
             .parquet(os.path.join(support, "hrefs"))
         touch(spark, os.path.join(support, _DONE))
-    rules = spark.read.parquet(os.path.join(support, "rules"))
-    outcomes = spark.read.parquet(os.path.join(support, "outcomes"))
-    hrefs = spark.read.parquet(os.path.join(support, "hrefs"))
+    return RecordedWeb(*[spark.read.parquet(os.path.join(support, name)) for name in ("rules", "outcomes", "hrefs")])
+
+
+def crawl_rounds(seeds: DataFrame, cross_host: bool, web: RecordedWeb, run_dir: str,
+                 max_depth: int | None = None, seen: DataFrame | None = None) -> DataFrame:
+    """Crawl breadth-first from ``seeds`` (url, depth 0), writing rounds under ``run_dir``.
+
+    Resumes after the last finished round when ``run_dir`` already holds rounds. URLs in
+    ``seen`` (url) are left alone. Returns (url, depth, outcome), one row per reached URL.
+    """
+    spark = seeds.sparkSession
+
+    def unseen(rows: DataFrame) -> DataFrame:
+        return rows if seen is None else rows.join(seen, "url", "left_anti")
 
     r = _finished_rounds(spark, run_dir)
     if r == 0:
-        _write_round(round_outcomes(seeds.select("url", "depth"), rules, outcomes), run_dir, 0)
+        _write_round(round_outcomes(unseen(seeds.select("url", "depth")), web.rules, web.outcomes), run_dir, 0)
         r = 1
     while max_depth is None or r <= max_depth:
         last = spark.read.parquet(_round_dir(run_dir, r - 1))
@@ -97,8 +116,8 @@ def run_crawl(spark: SparkSession, seeds: DataFrame, cross_host: bool, robots_fi
             break
         stored = last.where(F.col("outcome") == "stored").select("url", "depth")
         visited = spark.read.parquet(*[_round_dir(run_dir, i) for i in range(r)]).select("url")
-        new = expand(stored, hrefs, cross_host).join(visited, "url", "left_anti")
-        _write_round(round_outcomes(new, rules, outcomes), run_dir, r)
+        new = unseen(expand(stored, web.hrefs, cross_host).join(visited, "url", "left_anti"))
+        _write_round(round_outcomes(new, web.rules, web.outcomes), run_dir, r)
         r += 1
     return spark.read.parquet(*[_round_dir(run_dir, i) for i in range(r)])
 
@@ -117,7 +136,8 @@ def crawl_closure(spark: SparkSession, seed_lists: DataFrame, robots_files: Data
     """Every URL reachable from seed list ``list_id`` with its depth and outcome."""
     seeds, cross = list_seeds(seed_lists, list_id)
     run_dir = run_dir or new_run_dir(spark, "crawl_closure")
-    return run_crawl(spark, seeds, cross, robots_files, attempts, archive, run_dir, max_depth, hrefs)
+    web = recorded_web(spark, robots_files, attempts, archive, run_dir, hrefs)
+    return crawl_rounds(seeds, cross, web, run_dir, max_depth)
 
 
 def crawl_levels(closure: DataFrame) -> DataFrame:
@@ -159,3 +179,13 @@ def host_reachability(spark: SparkSession, seed_lists: DataFrame, site_edges: Da
                  .join(seen, "host", "left_anti")
                  .select("host", F.lit(hop).cast("int").alias("hops")))
     return spark.read.parquet(*levels)
+
+
+def closure_rounds(closure: DataFrame) -> DataFrame:
+    """How a crawl spreads: for each breadth-first round its URLs by outcome, and hosts first reached in it."""
+    hosted = closure.withColumn("host", url_host(F.col("url")))
+    new_hosts = (hosted.where(F.col("host") != "").groupBy("host").agg(F.min("depth").alias("depth"))
+                 .groupBy("depth").agg(F.count(F.lit(1)).alias("new_hosts")))
+    rounds = closure.groupBy("depth").agg(F.count(F.lit(1)).alias("urls"), *[
+        F.count_if(F.col("outcome") == o).alias(o) for o in ("stored", "failed", "blocked", "pending", "invalid")])
+    return rounds.join(new_hosts, "depth", "left").withColumn("new_hosts", F.coalesce("new_hosts", F.lit(0)))

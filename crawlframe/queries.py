@@ -315,6 +315,11 @@ def crawl_levels(spark: SparkSession, base: str, list_id: int = DEFAULT_LIST_ID,
     return cl.crawl_levels(crawl_closure(spark, base, list_id, max_depth))
 
 
+def closure_rounds(spark: SparkSession, base: str, list_id: int = DEFAULT_LIST_ID,
+                   max_depth: int | None = None) -> DataFrame:
+    return cl.closure_rounds(crawl_closure(spark, base, list_id, max_depth))
+
+
 def host_reachability(spark: SparkSession, base: str, list_id: int = DEFAULT_LIST_ID) -> DataFrame:
     t = CrawlTables(spark, base)
     edges = lnk.site_graph(lnk.link_graph(t.page_archive))
@@ -342,8 +347,9 @@ def export_crawl_records(spark: SparkSession, base: str) -> DataFrame:
 import os as _os
 
 from crawlframe.session import new_run_dir
+from crawlframe.streaming import crawl as sc
 from crawlframe.streaming import jobs as sj
-from crawlframe.streaming.source import stage_in_order
+from crawlframe.streaming.source import stage_in_order, table_files
 
 STREAM_FILES = 4
 
@@ -360,6 +366,13 @@ def stream_frontier(spark: SparkSession, base: str) -> DataFrame:
     return sj.stream_frontier(spark, src, run_dir)
 
 
+def stream_crawl(spark: SparkSession, base: str, cross_host: bool = False) -> DataFrame:
+    """Every URL reachable from any seed list with its outcome, as the lists arrive."""
+    t, run_dir = CrawlTables(spark, base), new_run_dir(spark, "stream_crawl")
+    web = cl.recorded_web(spark, t.robots_files, t.fetch_attempts, t.page_archive, run_dir)
+    return sc.stream_crawl(spark, table_files(base, "seed_lists"), web, run_dir, cross_host)
+
+
 def stream_parse(spark: SparkSession, base: str, cross_host: bool = False) -> DataFrame:
     src, run_dir = _staged(spark, base, "crawl_manifest", "stream_parse")
     hrefs_dir = _os.path.join(run_dir, "hrefs")

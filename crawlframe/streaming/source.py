@@ -46,6 +46,14 @@ def stage_in_order(df: DataFrame, out_dir: str, n_files: int = 4) -> str:
     return src
 
 
+def table_files(base: str, name: str) -> str:
+    """The files of table ``name`` under ``base`` as a stream source, be it one file or a folder.
+
+    A stream takes a single file only by a pattern, so the last letter is written as one.
+    """
+    return os.path.join(base, f"{name}.parque[t]")
+
+
 def read_stream(spark: SparkSession, schema: T.StructType, folder: str,
                 max_files: int = 1) -> DataFrame:
     """Stream the Parquet files of ``folder`` with ``schema``, ``max_files`` per batch."""
