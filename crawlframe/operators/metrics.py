@@ -134,9 +134,14 @@ def queue_backlog(queue_events: DataFrame) -> DataFrame:
     Deltas are summed per (queue, tick) first, so the running sum per queue runs over
     at most one row per tick, however many events there were.
     """
+    return tick_lengths(queue_ticks(queue_events))
+
+
+def tick_lengths(ticks: DataFrame) -> DataFrame:
+    """Queue length at the end of every tick from its summed deltas (queue_name, tick_start, delta)."""
     w = Window.partitionBy("queue_name").orderBy("tick_start").rowsBetween(
         Window.unboundedPreceding, 0)
-    return queue_ticks(queue_events).select(
+    return ticks.select(
         "queue_name", "tick_start", F.sum("delta").over(w).cast("long").alias("length"))
 
 

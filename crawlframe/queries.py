@@ -341,29 +341,27 @@ def export_crawl_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 # --- streams ---------------------------------------------------------------
-# Each stream query copies its input table into a folder of files in row order (the
-# form a file stream source reads), runs the stream over it and returns the sink.
+# Each stream query reads the table's own files, some at a time, and returns the sink.
 
 import os as _os
 
-from crawlframe.session import new_run_dir
+from crawlframe.session import new_run_dir, ship_package
 from crawlframe.streaming import crawl as sc
 from crawlframe.streaming import jobs as sj
-from crawlframe.streaming.source import stage_in_order, table_files
+from crawlframe.streaming.source import table_files
 
-STREAM_FILES = 4
+#: Files of a table in one micro-batch.
+STREAM_FILES = 200
 
 
-def _staged(spark: SparkSession, base: str, name: str, job: str) -> tuple[str, str]:
-    run_dir = new_run_dir(spark, job)
-    src = stage_in_order(getattr(CrawlTables(spark, base), name), _os.path.join(run_dir, "source"),
-                         STREAM_FILES)
-    return src, run_dir
+def _stream(spark: SparkSession, base: str, name: str, job, *sides: DataFrame, **options):
+    """Run a streaming job of ``streaming.jobs`` over table ``name`` in a folder of its own."""
+    ship_package(spark)
+    return job(spark, table_files(base, name), *sides, new_run_dir(spark, job.__name__), max_files=STREAM_FILES, **options)
 
 
 def stream_frontier(spark: SparkSession, base: str) -> DataFrame:
-    src, run_dir = _staged(spark, base, "crawl_targets", "stream_frontier")
-    return sj.stream_frontier(spark, src, run_dir)
+    return _stream(spark, base, "crawl_targets", sj.stream_frontier)
 
 
 def stream_crawl(spark: SparkSession, base: str, cross_host: bool = False) -> DataFrame:
@@ -374,31 +372,34 @@ def stream_crawl(spark: SparkSession, base: str, cross_host: bool = False) -> Da
 
 
 def stream_parse(spark: SparkSession, base: str, cross_host: bool = False) -> DataFrame:
-    src, run_dir = _staged(spark, base, "crawl_manifest", "stream_parse")
-    hrefs_dir = _os.path.join(run_dir, "hrefs")
-    disc.archive_hrefs(CrawlTables(spark, base).page_archive).write.mode("overwrite").parquet(hrefs_dir)
-    return sj.stream_parse(spark, src, spark.read.parquet(hrefs_dir), run_dir, cross_host)
+    hrefs_dir = _os.path.join(new_run_dir(spark, "stream_parse"), "hrefs")
+    disc.archive_hrefs(CrawlTables(spark, base).page_archive).write.parquet(hrefs_dir)
+    return _stream(spark, base, "crawl_manifest", sj.stream_parse, spark.read.parquet(hrefs_dir), cross_host=cross_host)
 
 
 def stream_host_slots(spark: SparkSession, base: str) -> DataFrame:
-    src, run_dir = _staged(spark, base, "crawl_targets", "stream_host_slots")
-    delays_dir = _os.path.join(run_dir, "delays")
-    t = CrawlTables(spark, base)
-    rb.delays_of(t.robots_files).select("host", F.greatest(F.col("robots_ms"), F.lit(1000)).alias("delay_ms")) \
-        .write.mode("overwrite").parquet(delays_dir)
-    return sj.stream_host_slots(spark, src, spark.read.parquet(delays_dir), run_dir)
+    delays_dir = _os.path.join(new_run_dir(spark, "stream_host_slots"), "delays")
+    rb.delays_of(CrawlTables(spark, base).robots_files).select(
+        "host", F.greatest(F.col("robots_ms"), F.lit(1000)).alias("delay_ms")).write.parquet(delays_dir)
+    return _stream(spark, base, "crawl_targets", sj.stream_host_slots, spark.read.parquet(delays_dir))
 
 
 def stream_metrics(spark: SparkSession, base: str) -> DataFrame:
-    src, run_dir = _staged(spark, base, "crawl_log", "stream_metrics")
-    return sj.stream_metrics(spark, src, run_dir)[0]
+    return _stream(spark, base, "crawl_log", sj.stream_metrics)[0]
+
+
+def stream_event_rates(spark: SparkSession, base: str) -> DataFrame:
+    return _stream(spark, base, "crawl_log", sj.stream_event_rates)
 
 
 def stream_queue_backlog(spark: SparkSession, base: str) -> DataFrame:
-    src, run_dir = _staged(spark, base, "queue_events", "stream_queue_backlog")
-    return sj.stream_queue_backlog(spark, src, run_dir)
+    return _stream(spark, base, "queue_events", sj.stream_queue_backlog)
 
 
 def stream_attempt_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    src, run_dir = _staged(spark, base, "fetch_attempts", "stream_attempt_outcomes")
-    return sj.stream_attempt_outcomes(spark, src, run_dir)[0]
+    return _stream(spark, base, "fetch_attempts", sj.stream_attempt_outcomes)[0]
+
+
+def stream_dead_letters(spark: SparkSession, base: str) -> DataFrame:
+    """The dead letters that stand once all attempt rows have arrived."""
+    return _stream(spark, base, "fetch_attempts", sj.stream_attempt_outcomes)[1].select("target.url", "error", "time")

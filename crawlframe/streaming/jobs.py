@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from crawlframe.functions.urls import url_host
 from crawlframe.operators import metrics as mt
 from crawlframe.operators.fetch import MAX_ATTEMPTS
+from crawlframe.operators.frontier import MAX_STEP_MS
 from crawlframe.operators.links import in_scope, resolve_rows, with_page_facts
+from crawlframe.operators.ordered import ordered_scan
 from crawlframe.sources.tables import SCHEMAS
 from crawlframe.streaming.source import (batch_writer, read_batches, read_stream, run_to_end,
                                          use_rocksdb_state)
@@ -86,54 +87,47 @@ def stream_parse(spark: SparkSession, source_dir: str, hrefs: DataFrame, run_dir
 
 # --- polite slots ----------------------------------------------------------------
 
-_SLOT_SCHEMA = T.StructType([
-    T.StructField("url", T.StringType()), T.StructField("host", T.StringType()),
-    T.StructField("seq", T.LongType()), T.StructField("ready_us", T.LongType()),
-    T.StructField("slot_us", T.LongType()), T.StructField("delay_ms", T.LongType())])
-_SLOT_STATE = T.StructType([T.StructField("last_slot_us", T.LongType()), T.StructField("last_seq", T.LongType())])
-
-
-def _slots_for_host(key, batches, state):
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(["ready_us", "url"], kind="stable")
-    ready = pdf["ready_us"].to_numpy(dtype=np.int64)
-    delay = pdf["delay_ms"].to_numpy(dtype=np.int64) * 1000
-    last_slot, last_seq = (state.get if state.exists else (None, 0))
-    slots = np.empty(len(pdf), dtype=np.int64)
-    for i in range(len(pdf)):
-        slot = ready[i] if last_slot is None else max(ready[i], last_slot + delay[i])
-        slots[i] = slot
-        last_slot = int(slot)
-    seq = np.arange(last_seq + 1, last_seq + 1 + len(pdf), dtype=np.int64)
-    state.update((last_slot, int(seq[-1])))
-    yield pd.DataFrame({"url": pdf["url"].to_numpy(), "host": key[0], "seq": seq,
-                        "ready_us": ready, "slot_us": slots,
-                        "delay_ms": pdf["delay_ms"].to_numpy(dtype=np.int64)})
+_SLOTS = "url string, host string, seq long, ready_us long, slot_us long, delay_ms long"
+_HOSTS = "host string, last_slot long, last_seq long"
 
 
 def stream_host_slots(spark: SparkSession, source_dir: str, delays: DataFrame, run_dir: str,
                       max_files: int = 1) -> DataFrame:
-    """Polite slots with each host's last slot and position carried in stream state.
+    """Polite slots with each host's last slot and position carried from batch to batch.
 
     ``delays`` is a static (host, delay_ms) table; other hosts wait 1 s. Only a URL's
     first arriving push counts. Within a micro-batch a host's rows are taken by
-    enqueued_at, then url.
+    enqueued_at, then url, in a scan that splits large hosts across tasks.
     """
-    use_rocksdb_state(spark)
     pushes = (read_stream(spark, SCHEMAS["crawl_targets"], source_dir, max_files)
-              .dropDuplicates(["url"])
-              .withColumn("host", url_host(F.col("url")))
-              .where(F.col("host").isNotNull() & (F.col("host") != ""))
-              .join(delays, "host", "left")
-              .withColumn("delay_ms", F.coalesce(F.col("delay_ms"), F.lit(1000)).cast("long"))
-              .select("host", "url", F.unix_micros("enqueued_at").alias("ready_us"), "delay_ms"))
-    slots = pushes.groupBy("host").applyInPandasWithState(
-        _slots_for_host, _SLOT_SCHEMA, _SLOT_STATE, "append", GroupStateTimeout.NoTimeout)
-    out = os.path.join(run_dir, "slots")
-    run_to_end(_start(slots, run_dir, "slots", out))
-    return spark.read.schema(_SLOT_SCHEMA).parquet(out).select(
+              .select("url", url_host(F.col("url")).alias("host"), F.unix_micros("enqueued_at").alias("ready_us"))
+              .where(F.col("host").isNotNull() & (F.col("host") != "")))
+    slots_dir, hosts_dir = os.path.join(run_dir, "slots"), os.path.join(run_dir, "hosts")
+    write_slots, write_hosts = batch_writer(slots_dir), batch_writer(hosts_dir)
+
+    def earlier(folder: str, schema: str, batch_id: int) -> DataFrame:
+        return read_batches(spark, folder, T.StructType.fromDDL(schema)).where(F.col("batch") < batch_id)
+
+    def schedule(batch: DataFrame, batch_id: int) -> None:
+        hosts = earlier(hosts_dir, _HOSTS, batch_id).where(F.col("batch") == batch_id - 1).drop("batch")
+        delay_us = F.least("delay_ms", F.lit(MAX_STEP_MS)) * 1000
+        # No slot of a host lies before its last one and the delay, so times to start from can say so.
+        rows = (batch.groupBy("url", "host").agg(F.min("ready_us").alias("ready_us"))
+                .join(earlier(slots_dir, _SLOTS, batch_id).select("url"), "url", "left_anti")
+                .join(delays, "host", "left").join(hosts, "host", "left")
+                .withColumn("delay_ms", F.coalesce(F.col("delay_ms"), F.lit(1000)).cast("long"))
+                .withColumn("_delay", delay_us.cast("long"))
+                .withColumn("_from", F.greatest(F.col("ready_us"), F.col("last_slot") + F.col("_delay"))))
+        scanned = ordered_scan(rows, "host", ["ready_us", "url"], value_col="_from", step_col="_delay")
+        slot = F.try_add(F.try_multiply(F.col("seq") - 1, F.col("_delay")), F.col("run_max"))
+        write_slots(scanned.select("url", "host", (F.col("seq") + F.coalesce("last_seq", F.lit(0))).alias("seq"), "ready_us",
+                                   slot.alias("slot_us"), "delay_ms"), batch_id)
+        done = spark.read.schema(_SLOTS).parquet(os.path.join(slots_dir, f"batch={batch_id}"))
+        write_hosts(done.select("host", F.col("slot_us").alias("last_slot"), F.col("seq").alias("last_seq")).unionByName(hosts)
+                    .groupBy("host").agg(F.max("last_slot").alias("last_slot"), F.max("last_seq").alias("last_seq")), batch_id)
+
+    run_to_end(_start(pushes, run_dir, "slots", schedule))
+    return read_batches(spark, slots_dir, T.StructType.fromDDL(_SLOTS)).select(
         "url", "host", "seq", F.timestamp_micros("ready_us").alias("ready_at"),
         F.timestamp_micros("slot_us").alias("slot_at"), "delay_ms")
 
@@ -174,66 +168,51 @@ def _start_complete(stream: DataFrame, run_dir: str, name: str, sink):
             .foreachBatch(sink).trigger(availableNow=True).start())
 
 
+# --- event rates --------------------------------------------------------------------
+
+_RATES = "minute_start timestamp, op string, events long"
+
+
+def stream_event_rates(spark: SparkSession, source_dir: str, run_dir: str, max_files: int = 1,
+                       late_minutes: int = 15) -> DataFrame:
+    """Events per minute and op by event time, kept current while their minute is still open.
+
+    Copies of an event count once. Each micro-batch adds its counts to the table; state holds only
+    the event ids of the last ``late_minutes``, and rows further behind are dropped.
+    """
+    use_rocksdb_state(spark)
+    events = (read_stream(spark, SCHEMAS["crawl_log"], source_dir, max_files).select("event_id", "ts", "op")
+              .withWatermark("ts", f"{late_minutes} minutes").dropDuplicatesWithinWatermark(["event_id"]))
+    minute = F.timestamp_seconds(F.floor(F.unix_micros("ts") / 60_000_000) * 60)
+    out = os.path.join(run_dir, "rates")
+    write = batch_writer(out)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy(minute.alias("minute_start"), "op").agg(F.count(F.lit(1)).alias("events")), batch_id)
+
+    run_to_end(_start(events, run_dir, "rates", add))
+    return (read_batches(spark, out, T.StructType.fromDDL(_RATES)).groupBy("minute_start", "op")
+            .agg(F.sum("events").alias("events")))
+
+
 # --- queue backlog ------------------------------------------------------------------
 
-_TICK_US = mt.TICK_SECONDS * 1_000_000
-_BACKLOG_SCHEMA = T.StructType([T.StructField("queue_name", T.StringType()),
-                                T.StructField("tick_us", T.LongType()), T.StructField("length", T.LongType())])
-_BACKLOG_STATE = T.StructType([T.StructField("done_until_us", T.LongType()), T.StructField("base", T.LongType()),
-                               T.StructField("ticks", T.ArrayType(T.LongType())),
-                               T.StructField("deltas", T.ArrayType(T.LongType()))])
+_TICKS = "queue_name string, tick_start timestamp, delta long"
 
 
-def _backlog_for_queue(key, batches, state):
-    if state.exists:
-        done_until, base, ticks, deltas = state.get
-        pending = dict(zip(ticks, deltas))
-    else:
-        done_until, base, pending = None, 0, {}
-    for pdf in batches:
-        tick = (pdf["ts_us"].to_numpy(dtype=np.int64) // _TICK_US) * _TICK_US
-        for t, d in zip(tick.tolist(), pdf["delta"].astype("int64").tolist()):
-            if done_until is not None and t < done_until:
-                continue  # older than every tick still open: too late to count
-            pending[t] = pending.get(t, 0) + d
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    rows = []
-    for t in sorted(pending):
-        base_t = base + pending[t]
-        rows.append((key[0], t, base_t))
-        if t + _TICK_US <= watermark_us:
-            base = base_t
-            done_until = t + _TICK_US
-            del pending[t]
-        else:
-            base = base_t
-    # ``base`` now includes the open ticks; keep only the closed part in state.
-    open_sum = sum(pending.values())
-    state.update((done_until, base - open_sum, list(pending.keys()), list(pending.values())))
-    if rows:
-        yield pd.DataFrame(rows, columns=["queue_name", "tick_us", "length"])
-
-
-def stream_queue_backlog(spark: SparkSession, source_dir: str, run_dir: str, max_files: int = 1,
-                         late_seconds: int = 60) -> DataFrame:
-    """Queue length per 5-second tick, with each queue's running length in stream state.
-
-    A tick's length may still change while events up to ``late_seconds`` behind the
-    newest one arrive; every emitted length is written with its batch, and the latest
-    emission of a tick is its length.
+def stream_queue_backlog(spark: SparkSession, source_dir: str, run_dir: str, max_files: int = 1) -> DataFrame:
+    """Queue length per 5-second tick, however late its events arrive.
+
+    Each micro-batch adds one sum per queue and tick to the table of changes, so many events
+    take little work beyond their batch; lengths are running sums over these changes.
     """
-    events = (read_stream(spark, SCHEMAS["queue_events"], source_dir, max_files)
-              .withWatermark("ts", f"{late_seconds} seconds")
-              .select("ts", "queue_name", "delta", F.unix_micros("ts").alias("ts_us")))
-    lengths = events.groupBy("queue_name").applyInPandasWithState(
-        _backlog_for_queue, _BACKLOG_SCHEMA, _BACKLOG_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    out = os.path.join(run_dir, "backlog")
-    run_to_end(_start(lengths, run_dir, "backlog", batch_writer(out), "update"))
-    emitted = read_batches(spark, out, _BACKLOG_SCHEMA)
-    latest = (emitted.groupBy("queue_name", "tick_us")
-              .agg(F.max(F.struct("batch", "length")).alias("x")))
-    return latest.select("queue_name", F.timestamp_micros("tick_us").alias("tick_start"),
-                         F.col("x.length").alias("length"))
+    events = read_stream(spark, SCHEMAS["queue_events"], source_dir, max_files)
+    out = os.path.join(run_dir, "ticks")
+    write = batch_writer(out)
+    run_to_end(_start(events, run_dir, "backlog", lambda batch, batch_id: write(mt.queue_ticks(batch), batch_id)))
+    ticks = (read_batches(spark, out, T.StructType.fromDDL(_TICKS)).groupBy("queue_name", "tick_start")
+             .agg(F.sum("delta").alias("delta")))
+    return mt.tick_lengths(ticks)
 
 
 # --- retry tracking -----------------------------------------------------------------
@@ -247,7 +226,7 @@ _ATTEMPT_STATE = T.StructType([
     T.StructField("attempts", T.ArrayType(T.IntegerType())), T.StructField("ts_us", T.ArrayType(T.LongType())),
     T.StructField("dur_us", T.ArrayType(T.LongType())), T.StructField("status", T.ArrayType(T.IntegerType())),
     T.StructField("has_body", T.ArrayType(T.BooleanType())), T.StructField("error", T.ArrayType(T.StringType())),
-    T.StructField("failed_sent", T.BooleanType())])
+    T.StructField("letter", T.BooleanType()), T.StructField("letter_error", T.StringType()), T.StructField("letter_us", T.LongType())])
 
 
 def decide(tries: dict, max_attempts: int = MAX_ATTEMPTS):
@@ -280,12 +259,18 @@ def decide(tries: dict, max_attempts: int = MAX_ATTEMPTS):
             ts + (dur or 0))
 
 
+def _copy_rank(row: tuple) -> tuple:
+    """Of an attempt's logged copies the latest counts, then the longest; missing values rank lowest."""
+    ts, duration, status, has_body, error = row
+    return ts, -1 if duration is None else duration, status, has_body, error is not None, error or ""
+
+
 def _outcomes_for_url(key, batches, state):
     if state.exists:
-        attempts, ts_us, dur_us, status, has_body, error, failed_sent = state.get
+        attempts, ts_us, dur_us, status, has_body, error, *sent = state.get
         tries = {a: (t, d, s, b, e) for a, t, d, s, b, e in zip(attempts, ts_us, dur_us, status, has_body, error)}
     else:
-        tries, failed_sent = {}, False
+        tries, sent = {}, [False, None, None]
     for pdf in batches:
         ts = pdf["ts_us"].tolist()
         for a, t, d, s, bb, e in zip(pdf["attempt"].tolist(), ts, pdf["duration_us"].tolist(),
@@ -293,22 +278,20 @@ def _outcomes_for_url(key, batches, state):
                                      pdf["error"].tolist()):
             d = None if d is None or d != d else int(d)
             row = (int(t), d, int(s), bb is not None and bb == bb, e if isinstance(e, str) else None)
-            old = tries.get(int(a))
-            # The latest logged copy of an attempt counts (then the longer one).
-            if old is None or (row[0], row[1] or 0) >= (old[0], old[1] or 0):
-                tries[int(a)] = row
+            tries[int(a)] = max(tries.get(int(a), row), row, key=_copy_rank)
     result = decide(tries)
     keys = sorted(tries)
     out = []
     if result is not None:
         outcome, n, final, status_code, err, at = result
         out.append(("outcome", key[0], outcome, n, final, status_code, err, at))
-        if outcome == "failed" and not failed_sent:
-            out.append(("dead_letter", key[0], outcome, n, final, status_code, err, at))
-            failed_sent = True
+        letter = [True, err, at] if outcome == "failed" else [False, None, None]
+        if letter != list(sent):
+            out.append(("dead_letter" if letter[0] else "withdrawn", key[0], outcome, n, final, status_code, err, at))
+            sent = letter
     state.update(([int(k) for k in keys], [tries[k][0] for k in keys], [tries[k][1] for k in keys],
                   [tries[k][2] for k in keys], [tries[k][3] for k in keys], [tries[k][4] for k in keys],
-                  failed_sent))
+                  *sent))
     if out:
         yield pd.DataFrame(out, columns=[f.name for f in _OUTCOME_SCHEMA.fields])
 
@@ -317,8 +300,9 @@ def stream_attempt_outcomes(spark: SparkSession, source_dir: str, run_dir: str,
                             max_files: int = 1) -> tuple[DataFrame, DataFrame]:
     """Revise each URL's outcome as its attempt rows arrive, in any order.
 
-    Per-URL attempt state lives in the checkpoint; a URL's dead letter is emitted
-    once, when it first fails. Returns (latest outcome per URL, dead letters).
+    Per-URL attempt state lives in the checkpoint. A URL's dead letter is emitted when it
+    first fails; later rows that change it send a correction or withdraw it. Returns the
+    latest outcome per URL, and the dead letters that stand: (target, error, time).
     """
     attempts = (read_stream(spark, SCHEMAS["fetch_attempts"], source_dir, max_files)
                 .select("url", "attempt", F.unix_micros("ts").alias("ts_us"), "status_code", "body_bytes",
@@ -332,7 +316,7 @@ def stream_attempt_outcomes(spark: SparkSession, source_dir: str, run_dir: str,
               .agg(F.max(F.struct("batch", "outcome", "n_attempts", "final_attempt", "status_code",
                                   "error")).alias("x"))
               .select("url", "x.outcome", "x.n_attempts", "x.final_attempt", "x.status_code", "x.error"))
-    letters = (emitted.where(F.col("kind") == "dead_letter")
-               .select(F.struct("url").alias("target"), "error",
-                       F.timestamp_micros("time_us").alias("time")))
+    letter = F.max(F.struct("batch", "kind", "error", "time_us")).alias("x")
+    letters = (emitted.where(F.col("kind") != "outcome").groupBy("url").agg(letter).where("x.kind = 'dead_letter'")
+               .select(F.struct("url").alias("target"), "x.error", F.timestamp_micros("x.time_us").alias("time")))
     return latest, letters

@@ -1,8 +1,7 @@
 """Stream sources and sinks: folders of Parquet files that arrive in order.
 
-A file stream source reads a folder and takes new files oldest first, ``max_files``
-per micro-batch. ``stage_in_order`` lays a table out as such a folder, in its row
-order, one file after another, the way a writer appending to the folder would.
+A file stream source reads a table's own files and takes new ones oldest first,
+``max_files`` per micro-batch. Sinks keep each micro-batch under its id.
 """
 
 from __future__ import annotations
@@ -10,40 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlframe.sources.files import has_data, make_folder
-
-
-def stage_in_order(df: DataFrame, out_dir: str, n_files: int = 4) -> str:
-    """Write ``df`` under ``out_dir`` as ``n_files`` Parquet files in row order.
-
-    Rows are numbered in scan order and cut into ``n_files`` contiguous ranges; each
-    range is written by its own job, so file times follow the row order.
-    """
-    numbered = df.withColumn("_row", F.monotonically_increasing_id())
-    path = os.path.join(out_dir, "_numbered")
-    numbered.write.mode("overwrite").parquet(path)
-    numbered = df.sparkSession.read.parquet(path)
-    bounds = numbered.agg(F.min("_row"), F.max("_row"), F.count(F.lit(1))).collect()[0]
-    lo, hi, n = bounds[0], bounds[1], bounds[2]
-    src = os.path.join(out_dir, "files")
-    make_folder(df.sparkSession, src)
-    if n == 0:
-        df.limit(0).coalesce(1).write.mode("append").parquet(src)
-        return src
-    cuts = [lo]
-    if n_files > 1:
-        quantiles = numbered.approxQuantile("_row", [i / n_files for i in range(1, n_files)], 0.0)
-        cuts += [int(q) for q in quantiles]
-    cuts.append(hi + 1)
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        if b <= a:
-            continue
-        (numbered.where((F.col("_row") >= a) & (F.col("_row") < b)).orderBy("_row").drop("_row")
-         .coalesce(1).write.mode("append").parquet(src))
-    return src
+from crawlframe.sources.files import has_data
 
 
 def table_files(base: str, name: str) -> str:

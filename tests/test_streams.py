@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
-import shutil
+import time
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,30 +15,28 @@ from crawlframe.operators import robots as rb
 from crawlframe.plans.discover import archive_hrefs
 from crawlframe.sources.tables import read_table
 from crawlframe.streaming import jobs as sj
-from crawlframe.streaming.source import stage_in_order
 from conftest import rows_of
 
 
-def _two_phase(spark, base, table, tmp_dir, run):
-    """Stage ``table`` as 5 files; stream the first 2, stop, add the rest, resume."""
-    staged = stage_in_order(read_table(spark, base, table), os.path.join(tmp_dir, "staged"), 5)
-    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
-    live = os.path.join(tmp_dir, "live")
+def _two_phase(spark, base, table, tmp_dir, run, shuffled=False):
+    """Cut ``table`` into 5 files in row order; stream the first 2, stop, add the rest, resume.
+
+    ``shuffled`` rows arrive in random order, and some of them a second time.
+    """
+    rows = pq.read_table(os.path.join(base, f"{table}.parquet"))
+    if shuffled:
+        order = np.random.default_rng(3).permutation(len(rows))
+        rows = rows.take(np.concatenate((order, order[::7])))
+    live, run_dir = os.path.join(tmp_dir, "live"), os.path.join(tmp_dir, "run")
     os.makedirs(live)
-    run_dir = os.path.join(tmp_dir, "run")
-    # Files arrive in order; the source takes the oldest first, so their times must follow it.
-    order = sorted(files, key=lambda f: os.path.getmtime(os.path.join(staged, f)))
-    stamp = os.path.getmtime(os.path.join(staged, order[-1]))
-
-    def arrive(names):
-        for f in names:
-            dst = os.path.join(live, f)
-            shutil.copy(os.path.join(staged, f), dst)
-            os.utime(dst, (stamp + 10 * (order.index(f) + 1),) * 2)
-
-    arrive(order[:2])
-    run(live, run_dir)
-    arrive(order[2:])
+    size = len(rows) // 5 + 1
+    for n in range(5):
+        if n == 2:
+            run(live, run_dir)
+        path = os.path.join(live, f"{n}.parquet")
+        pq.write_table(rows.slice(n * size, size), path)
+        # The source takes the oldest file first.
+        os.utime(path, (time.time() - 100 + 10 * n,) * 2)
     return run(live, run_dir)
 
 
@@ -83,6 +83,20 @@ def test_stream_queue_backlog(spark, sf001, tmp_dir):
     assert rows_of(out) == rows_of(Q.queue_backlog(spark, sf001))
 
 
+def test_stream_event_rates(spark, sf001, tmp_dir):
+    out = _two_phase(spark, sf001, "crawl_log", tmp_dir, lambda src, rd: sj.stream_event_rates(spark, src, rd))
+    events = read_table(spark, sf001, "crawl_log").dropDuplicates(["event_id"])
+    batch = events.groupBy(F.date_trunc("minute", "ts").alias("minute_start"), "op").agg(F.count("*").alias("events"))
+    assert rows_of(out) == rows_of(batch) == rows_of(Q.stream_event_rates(spark, sf001))
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_stream_dead_letters(spark, sf001, tmp_dir, shuffled):
+    out = _two_phase(spark, sf001, "fetch_attempts", tmp_dir, lambda src, rd: sj.stream_attempt_outcomes(spark, src, rd)[1], shuffled)
+    batch = Q.dead_letters(spark, sf001).select("target.url", "error", "time")
+    assert rows_of(out.select("target.url", "error", "time")) == rows_of(batch)
+
+
 def test_stream_attempt_outcomes(spark, sf001, tmp_dir):
     holder = {}
 
@@ -97,7 +111,7 @@ def test_stream_attempt_outcomes(spark, sf001, tmp_dir):
     assert letters.count() == failed.count() == letters.select("target.url").distinct().count()
 
 
-@pytest.mark.parametrize("name", ["stream_frontier", "stream_queue_backlog"])
+@pytest.mark.parametrize("name", ["stream_frontier", "stream_queue_backlog", "stream_dead_letters"])
 def test_registered_stream_queries_run(spark, sf0001, name):
     assert getattr(Q, name)(spark, sf0001).count() > 0
 
