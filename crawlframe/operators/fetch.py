@@ -123,6 +123,13 @@ def dead_letters(attempts: DataFrame, targets: DataFrame) -> DataFrame:
                     F.col("decided_at").alias("time")))
 
 
+def storage_dead_letters(log: DataFrame, targets: DataFrame) -> DataFrame:
+    """A letter for every failed upload of the service log, so that no fetched page is lost unseen."""
+    failed = log.where("op = 'upload' AND NOT ok").select("event_id", "url", "ts").dropDuplicates(["event_id"])
+    return failed.join(min_target_depth(targets), "url", "left").select(
+        "event_id", F.struct("url", "depth").alias("target"), F.lit("Storage Upload Failed").alias("error"), F.col("ts").alias("time"))
+
+
 def dead_letter_summary(letters: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Dead letters by target host and final status."""
     status = outcomes.select("url", "status_code")

@@ -18,7 +18,10 @@ from crawlframe.operators import hosts
 from crawlframe.operators import links as lnk
 from crawlframe.plans import discover as disc
 from crawlframe.plans import live_fetch as live
+from crawlframe.plans import page_rank as pr
+from crawlframe.plans import recovery as rv
 from crawlframe.plans import robots_fetch as rf
+from crawlframe.sources import warc
 from crawlframe.sources.tables import CrawlTables
 
 
@@ -51,6 +54,17 @@ def link_graph(spark: SparkSession, base: str) -> DataFrame:
     return lnk.link_graph(CrawlTables(spark, base).page_archive)
 
 
+def page_rank(spark: SparkSession, base: str, damping: float = 0.85) -> DataFrame:
+    """Every stored page ranked by the links from other stored pages."""
+    archive = CrawlTables(spark, base).page_archive
+    return pr.page_rank(arc.current_versions(archive), lnk.link_graph(archive), damping)
+
+
+def export_warc(spark: SparkSession, base: str) -> DataFrame:
+    """Every archive write as a WARC record; ``sources.warc.write_warc`` puts them into files."""
+    return warc.warc_records(CrawlTables(spark, base).page_archive)
+
+
 def site_graph(spark: SparkSession, base: str) -> DataFrame:
     return lnk.site_graph(lnk.link_graph(CrawlTables(spark, base).page_archive))
 
@@ -119,6 +133,21 @@ def dead_letter_summary(spark: SparkSession, base: str) -> DataFrame:
                                   fe.attempt_outcomes(t.fetch_attempts))
 
 
+def storage_dead_letters(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return fe.storage_dead_letters(t.crawl_log, t.crawl_targets)
+
+
+def replay_dead_letters(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return rv.replay_dead_letters(rv.open_letters(t.queue_messages, t.page_archive))
+
+
+def recover_queues(spark: SparkSession, base: str) -> DataFrame:
+    t = CrawlTables(spark, base)
+    return rv.recover_queues(t.crawl_targets, t.robots_files, t.fetch_attempts, t.page_archive, t.crawl_log)
+
+
 def attempt_success_by_try(spark: SparkSession, base: str) -> DataFrame:
     return fe.attempt_success_by_try(fe.attempt_outcomes(CrawlTables(spark, base).fetch_attempts))
 
