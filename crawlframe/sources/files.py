@@ -36,3 +36,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) ->
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, where = _resolved(spark, path)
     fs.mkdirs(where)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds. Only for folders that the caller made itself in this run."""
+    fs, where = _resolved(spark, path)
+    fs.delete(where, True)
