@@ -35,6 +35,8 @@ SLOTS = BANDS * BAND_SLOTS
 FILTER_BITS = 1 << 26
 #: A shingle of so many classes at most is rare: it makes six pairs at most.
 RARE = 4
+#: Bits of an odd sketch, as 64-bit words.
+SKETCH_WORDS = 16
 _BITMAP_BITS = 8 * 4096
 
 
@@ -63,6 +65,16 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys
 
 
+def odd_sketch(elements: np.ndarray) -> np.ndarray:
+    """A bit for each of 1,024 bins of hashes: whether the bin holds an odd number of elements.
+
+    Each element by which two sets differ flips one bit, so the sketches of two sets differ in no
+    more bits than the sets do in elements.
+    """
+    bins = np.bincount((mix(elements) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits((bins & 1).astype(np.uint8)).view(np.int64)
+
+
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text of fewer words has one shingle."""
     for _, _, words in word_blocks(column, NOT_SPACE):
@@ -115,11 +127,13 @@ def _sets_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
         for batch in batches:
             bit = batch.column(2).to_numpy(zero_copy_only=False)
             batch = batch.filter(pa.array(shared.value[bit >> 3] >> (bit & 7) & 1 > 0))
-            sets = [s.view(np.int64) for s in shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["node", "items"])
+            sets = list(shingle_sets(batch.column(1)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                 pa.array([odd_sketch(s) for s in sets], pa.list_(pa.int64()))], names=["node", "items", "odd"])
 
     return (texts.where(F.col("doc_id").isNotNull()).withColumn("bit", _filter_bit("doc_id"))
-            .mapInArrow(read, "node long, items array<long>"))
+            .mapInArrow(read, "node long, items array<long>, odd array<long>"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -146,28 +160,33 @@ def _possible_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
 
     Edited copies of one text resemble each other without being near-duplicates, as each has
     shingles that few others have. Two classes either share such a rare shingle, which few pairs
-    do, or they share common ones at most, of which both then need enough. No link is lost.
+    do, or they share common ones at most, of which both then need enough. Their odd sketches, too,
+    must not differ by more than similar sets do. No link is lost.
     """
     nodes = rest.select("node", "size", "component").distinct().checkpoint()
     sized = sets.withColumn("size", F.size("items").cast("long")).withColumn("print", F.xxhash64("items"))
     # A repeated row counts once; different texts of one id and size count together.
-    held = sized.groupBy("node", "size").agg((F.count_distinct("print") * F.col("size")).alias("held"))
+    texts = F.count_distinct("print")
+    held = sized.groupBy("node", "size").agg((texts * F.col("size")).alias("held"), F.when(texts == 1, F.first("odd")).alias("odd"))
     items = (sized.join(nodes, ["node", "size"]).dropDuplicates(["node", "size", "print"])
              .select("node", "size", "component", F.explode("items").alias("item")))
     seldom = items.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
     rare = items.join(seldom, "item").checkpoint()
     counted = rare.groupBy("node", "size").agg(F.count("*").alias("rare"), F.count_if(F.col("n") == 1).alias("alone"))
     counts = nodes.drop("component").join(held, ["node", "size"]).join(counted, ["node", "size"], "left").select(
-        "node", "size", (F.col("held") - F.coalesce("rare", F.lit(0))).alias("common"),
+        "node", "size", "odd", (F.col("held") - F.coalesce("rare", F.lit(0))).alias("common"),
         (F.col("held") - F.coalesce("alone", F.lit(0))).alias("met")).checkpoint()
 
     def pairs(rows: DataFrame, key: str, most: str) -> DataFrame:
         """Pairs of one ``key`` whose sets can share enough, as neither shares more than ``most``."""
         rows = rows.join(counts, ["node", "size"]).where(100 * F.col(most) >= MIN_PERCENT * F.col("size"))
-        rows = rows.select(key, "node", "size", "component", most)
-        other = rows.select(key, *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "component", most)])
-        enough = (100 + MIN_PERCENT) * F.least(most, f"{most}_b") >= MIN_PERCENT * (F.col("size") + F.col("size_b"))
-        return (rows.join(other, key).where((F.col("component") < F.col("component_b")) & enough)
+        rows = rows.select(key, "node", "size", "component", most, "odd")
+        other = rows.select(key, *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "component", most, "odd")])
+        both = F.col("size") + F.col("size_b")
+        enough = (100 + MIN_PERCENT) * F.least(most, f"{most}_b") >= MIN_PERCENT * both
+        differing = sum(F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("odd_b")[i])) for i in range(SKETCH_WORDS))
+        close = F.coalesce((100 + MIN_PERCENT) * differing <= (100 - MIN_PERCENT) * both, F.lit(True))
+        return (rows.join(other, key).where((F.col("component") < F.col("component_b")) & enough & close)
                 .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")))
 
     return pairs(rest, "band", "common").union(pairs(rare.where("n > 1"), "item", "met")).distinct()

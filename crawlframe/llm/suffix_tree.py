@@ -8,13 +8,13 @@ distribution. A word is scored by the longest context that is a state.
 A text's score is a sum over its runs of one to three words: each run adds what its last word gains
 by being expected, and what the word after it loses by the mass that the run as a state gives away.
 So the tree is a table of runs, which grows with the corpus and is joined to the runs of the texts.
-Only runs that make up ``IN_MEMORY`` of all tokens, of which there are few in any corpus, are looked
-up where the texts are read; that changes no score, but keeps common runs out of the join.
+Only the most common runs, up to ``IN_MEMORY`` of them, are looked up where the texts are read; that
+changes no score, but keeps most words of the texts out of the join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import new_run_dir
+from .saving import saved, scratch
 from .words import NOT_SPACE, mix, word_blocks
 
 #: Times that a context and its next word occur together at least to be counted.
@@ -33,7 +33,8 @@ MIN_COUNT = 2
 MIN_DIVERGENCE = 10.0
 #: Tokens' worth of mass that a state leaves to the shorter context besides its rare next words.
 SMOOTHING = 1.0
-IN_MEMORY = 4e-6
+#: Runs that every task holds, some 30 bytes each.
+IN_MEMORY = 2_000_000
 #: Stand-ins for a text's end, which is a token, for its start, which is only a context, and for no context.
 END, START, NONE = np.uint64(1), np.uint64(2), np.uint64(0)
 #: Bits of the filters that keep runs without a partner out of shuffles: 8 MB, for any input.
@@ -114,12 +115,6 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         yield i, j, np.insert(words.hashes(), bounds[1:], END), bounds[:-1] + np.arange(words.rows)
 
 
-def _saved(frame: DataFrame, name: str) -> DataFrame:
-    path = new_run_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def _filter(keys: DataFrame) -> np.ndarray:
     """A bitmap of the column ``key``."""
     bit = F.pmod("key", F.lit(FILTER_BITS))
@@ -185,14 +180,20 @@ def _states(runs: DataFrame, shorter: DataFrame) -> DataFrame:
             .select("context", "total", (F.col("total") - F.col("counted")).alias("left")))
 
 
-def learn(texts: DataFrame, depth: int = 2, min_count: int = MIN_COUNT, in_memory: float = IN_MEMORY) -> tuple[SuffixTree, DataFrame]:
+def learn(texts: DataFrame, depth: int = 2, min_count: int = MIN_COUNT, in_memory: int = IN_MEMORY) -> tuple[SuffixTree, DataFrame]:
     """The tree of the column ``text``: its common runs, and the saved table of all others.
 
     The table has a run's hash ``key``, ``known`` (1 for words), ``base``, the log10 of a word's
     smoothed count, and ``gain``. A run has up to two rows, which add up.
     """
+    with scratch(texts.sparkSession, "suffix-tree") as save:
+        return _learned(texts, depth, min_count, in_memory, save)
+
+
+def _learned(texts: DataFrame, depth: int, min_count: int, in_memory: int,
+             save: Callable[[DataFrame], DataFrame]) -> tuple[SuffixTree, DataFrame]:
     spark = texts.sparkSession
-    words = _saved(_counted_words(texts), "word-counts")
+    words = save(_counted_words(texts))
     tokens, types, ends = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(
         F.sum(F.when(F.col("key") == int(END), F.col("n"))), F.lit(0))).first()
     start = spark.range(1).select(F.lit(int(START)).cast("long").alias("key"), F.lit(ends).cast("long").alias("n"))
@@ -200,27 +201,34 @@ def learn(texts: DataFrame, depth: int = 2, min_count: int = MIN_COUNT, in_memor
     zero = F.lit(0.0)
     parts = [words.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), zero.alias("gain"), zero.alias("after"))]
     for length in range(1, depth + 1):
-        runs = _saved(_counted_runs(texts, length, shorter, min_count).join(
-            shorter.select(F.col("key").alias("tail"), "p"), "tail").select("context", "key", "n", "p"), "runs")
-        states = _saved(_states(runs, shorter), "states")
-        # What the state leaves to the shorter context, as a count.
-        left, state = F.col("left") + SMOOTHING, F.col("total").isNotNull()
-        shorter = _saved(runs.join(states, "context", "left").select(
-            "key", "n", F.when(state, (F.col("n") + left * F.col("p")) / (F.col("total") + SMOOTHING)).otherwise(F.col("p")).alias("p"),
-            F.when(state, F.log10(1 + F.col("n") / (left * F.col("p")))).otherwise(0.0).alias("gain")), "rated-runs")
+        with scratch(spark, "runs") as save_runs:
+            runs = save_runs(_counted_runs(texts, length, shorter, min_count).join(
+                shorter.select(F.col("key").alias("tail"), "p"), "tail").select("context", "key", "n", "p"))
+            states = save(_states(runs, shorter))
+            # What the state leaves to the shorter context, as a count.
+            left, state = F.col("left") + SMOOTHING, F.col("total").isNotNull()
+            shorter = save(runs.join(states, "context", "left").select(
+                "key", "n", F.when(state, (F.col("n") + left * F.col("p")) / (F.col("total") + SMOOTHING)).otherwise(F.col("p")).alias("p"),
+                F.when(state, F.log10(1 + F.col("n") / (left * F.col("p")))).otherwise(0.0).alias("gain")))
         parts += [states.select(F.col("context").alias("key"), F.col("total").alias("n"), F.lit(0), zero, zero, F.log10(left / (F.col("total") + SMOOTHING))),
-                  shorter.select("key", "n", F.lit(0), zero, "gain", zero)]
+                  shorter.where("gain != 0").select("key", "n", F.lit(0), zero, "gain", zero)]
     table = reduce(DataFrame.union, parts)
-    common = (F.col("n") >= max(float(min_count), in_memory * tokens)) | (F.col("key") == int(START))
+    # Levels of frequency, from the most common one down, as far as their runs may be held in memory.
+    level = F.floor(16 * F.log2("n"))
+    held, least = 0, 1 << 30
+    for at, n in sorted(table.where("n > 0").groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += n
+        if held > in_memory:
+            break
+        least = at
+    common = (F.col("n") > 0) & (level >= least) | (F.col("key") == int(START))
     found = table.where(common).toArrow()
     key, n, known, gain, after = (found[c].to_numpy() for c in ("key", "n", "known", "gain", "after"))
     key = key.view(np.uint64)
     word = np.flatnonzero(known)
     word = word[np.argsort(key[word])]
     runs, of = np.unique(key, return_inverse=True)
-    rest = table.where(~common & ((F.col("known") == 1) | (F.col("gain") != 0) | (F.col("after") != 0))).select(
-        "key", "known", "base", (F.col("gain") + F.col("after")).alias("gain"))
-    rest = _saved(rest, "tree")
+    rest = saved(table.where(~common).select("key", "known", "base", (F.col("gain") + F.col("after")).alias("gain")), "tree")
     tree = SuffixTree(tokens, types, key[word], n[word], runs, np.bincount(of, gain, len(runs)), np.bincount(of, after, len(runs)), depth, _filter(rest))
     return tree, rest
 
@@ -258,7 +266,7 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame, text: str = "tex
                     names=["row", "doc_id", "n_tokens", "known", "base", "gain", "rare"])
                 row += rows
 
-    rows = _saved(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
+    rows = saved(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         scored, f"row long, doc_id {docs.schema[doc_id].dataType.simpleString()}, n_tokens long, known long, "
                 "base double, gain double, rare array<long>"), "scored-texts")
     rare = (rows.select("row", F.explode("rare").alias("key")).join(others, "key").groupBy("row")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -249,13 +250,38 @@ def test_suffix_tree_keeps_rare_contexts_of_a_large_corpus(spark):
 
 def test_suffix_tree_scores_alike_in_memory_and_by_join(spark, docs):
     found = []
-    for share in (0.0, 0.01, 2.0):
-        tree, others = suffix_tree.learn(docs, in_memory=share)
+    for most in (0, 40, 1 << 20):
+        tree, others = suffix_tree.learn(docs, in_memory=most)
         found.append({(r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6))
                       for r in suffix_tree.score(docs, tree, others).collect()})
     assert found[0] == found[1] == found[2]
 
 
+def test_frequency_scores_against_plain_counts(spark, docs):
+    def tokens(text):
+        return [*re.findall(r"[^\x20\x09-\x0D]+", _lower(text or "")), None]
+
+    learned = [row for row in ROWS if row[0] % 2]
+    counts = Counter(t for row in learned for t in tokens(row[1]))
+    tree, others = suffix_tree.learn(docs.where("doc_id % 2 = 1"), in_memory=30)
+    assert (tree.tokens, tree.types) == (sum(counts.values()), len(counts))
+    for r in suffix_tree.score(docs, tree, others).collect():
+        mine = tokens(TEXTS[r.doc_id])
+        base = sum(math.log10((counts[t] + 1) / (tree.tokens + tree.types + 1)) for t in mine)
+        assert (r.n_tokens, r.n_known) == (len(mine), sum(t in counts for t in mine)) and abs(r.base_score - base) < 1e-6 * len(mine)
+
+
+def test_odd_sketches_differ_by_no_more_than_sets():
+    numbers = np.random.default_rng(2)
+    for size in (0, 5, 80, 900):
+        both, one, other = (numbers.integers(0, 1 << 63, n).astype(np.uint64) for n in (size, size // 4, size // 3))
+        a, b = (near_duplicates.odd_sketch(np.concatenate((both, own))) for own in (one, other))
+        differing = sum(int(x).bit_count() for x in (a ^ b).view(np.uint64))
+        real = len(one) + len(other)
+        # Elements that meet in a bin hide each other.
+        assert 0.85 * 512 * (1 - math.exp(-real / 512)) <= differing <= real
+
+
 def test_quality_classifier_on_held_out_documents(spark, docs, none):
     rows = [(i, _text(40) if i % 2 else " ".join(f"{w}###" for w in _text(40).split()), "en", "s") for i in range(200)]
     frame = spark.createDataFrame(rows, SCHEMA)
