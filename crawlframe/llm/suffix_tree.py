@@ -59,19 +59,22 @@ class SuffixTree:
     depth: int
     others: np.ndarray
 
+    def __post_init__(self) -> None:
+        self.word_places, self.run_places = Places(self.words), Places(self.runs)
+
     def find(self, tokens: np.ndarray) -> np.ndarray:
-        return _find(self.words, tokens)
+        return self.word_places.find(tokens)
 
     def look_up(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The gain of each token by common runs, and for each length the runs to be joined (else 0)."""
         gains, rest = np.zeros(len(tokens)), []
         runs = [tokens, *(run for _, _, run in _runs(tokens, first, self.depth))]
         for length, run in enumerate(runs):
-            at = _find(self.runs, run)
+            at = self.run_places.find(run)
             known = at >= 0
             gains += np.where(known, self.gain[at], 0.0) if len(self.runs) else 0.0
             after = np.roll(np.where(known, self.after[at], 0.0), 1) if len(self.runs) else np.zeros(len(run))
-            start = _find(self.runs, np.array([START]))[0]
+            start = self.run_places.find(np.array([START]))[0]
             after[first] = self.after[start] if length == 0 and start >= 0 else 0.0
             gains += after
             if length == 0:
@@ -84,12 +87,23 @@ class SuffixTree:
         return self.look_up(tokens, first)[0]
 
 
-def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The place of each value in the sorted array ``known``, or -1."""
-    if not len(known):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return np.where(known[at] == values, at, -1)
+class Places:
+    """Finds hashes in a sorted array of them: their first bits tell almost where each one is."""
+
+    def __init__(self, known: np.ndarray) -> None:
+        self.known = np.append(known, np.uint64(0xFFFFFFFFFFFFFFFF))
+        bits = max(1, len(known).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(known, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The place of each value, or -1."""
+        at = self.first[(values >> self.shift).astype(np.int64)]
+        behind = np.flatnonzero(self.known[at] < values)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.known[at[behind]] < values[behind]]
+        return np.where((self.known[at] == values) & (at < len(self.known) - 1), at, -1)
 
 
 def _run(context: np.ndarray, tail: np.ndarray) -> np.ndarray:
@@ -240,10 +254,12 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame, text: str = "tex
     tree. Null and empty texts consist of their end. Repeated rows are scored each, and with an
     empty training table every token is unknown.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(tree)
+    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    kind = docs.schema[doc_id].dataType.simpleString()
+    about = f"struct<doc_id:{kind},n_tokens:bigint,known:bigint,base:double,gain:double>"
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text, and one for each of its runs that has to be looked up in the table."""
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for i, j, tokens, first in _tokens(batch.column(1)):
@@ -254,25 +270,25 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame, text: str = "tex
                 known = word >= 0
                 base = np.bincount(of[known], np.log10(model.counts[word[known]] + 1.0), rows)
                 gains, rest = model.look_up(tokens, first)
-                # Token by token, so that the runs of a text stay together.
-                rest = np.stack(rest, axis=1)
-                wanted = rest != NONE
-                rare = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate(([0], np.cumsum(np.bincount(of, wanted.sum(axis=1), rows)))).astype(np.int32)),
-                    pa.array(rest[wanted].view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + np.arange(rows)), batch.column(0).slice(i, rows), pa.array(sizes), pa.array(np.bincount(of[known], minlength=rows)),
-                     pa.array(base, pa.float64()), pa.array(np.bincount(of, gains, rows), pa.float64()), rare],
-                    names=["row", "doc_id", "n_tokens", "known", "base", "gain", "rare"])
+                texts = pa.StructArray.from_arrays(
+                    [batch.column(0).slice(i, rows), pa.array(sizes), pa.array(np.bincount(of[known], minlength=rows)),
+                     pa.array(base, pa.float64()), pa.array(np.bincount(of, gains, rows), pa.float64())],
+                    names=["doc_id", "n_tokens", "known", "base", "gain"])
+                ids = row + np.arange(rows)
+                # A text's own row has no run. Its key only deals it out.
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(mix(ids.astype(np.uint64)).view(np.int64)), texts], names=["row", "key", "text"])
+                for run in rest:
+                    at = np.flatnonzero(run != NONE)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[of[at]]), pa.array(run[at].view(np.int64)), pa.nulls(len(at), texts.type)],
+                                                     names=["row", "key", "text"])
                 row += rows
 
-    rows = saved(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        scored, f"row long, doc_id {docs.schema[doc_id].dataType.simpleString()}, n_tokens long, known long, "
-                "base double, gain double, rare array<long>"), "scored-texts")
-    rare = (rows.select("row", F.explode("rare").alias("key")).join(others, "key").groupBy("row")
-            .agg(F.sum("base").alias("rare_base"), F.sum("known").alias("rare_known"), F.sum("gain").alias("rare_gain")))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(scored, f"row long, key long, text {about}")
+    found = rows.join(others, (rows["key"] == others["key"]) & rows["text"].isNull(), "left").where("text IS NOT NULL OR base IS NOT NULL")
+    summed = found.groupBy("row").agg(
+        F.max(F.col("text.n_tokens")).alias("n_tokens"), F.max("text.doc_id").alias("doc_id"),
+        *[(F.coalesce(F.sum(f"text.{c}"), F.lit(0)) + F.coalesce(F.sum(other), F.lit(0))).alias(c)
+          for c, other in (("known", others["known"]), ("base", others["base"]), ("gain", others["gain"]))])
     mass = float(np.log10(tree.tokens + tree.types + 1))
-    base = F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * mass
-    return rows.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        base.alias("base_score"), (base + F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))).alias("score"))
+    base = F.col("base") - F.col("n_tokens") * mass
+    return summed.select("doc_id", "n_tokens", F.col("known").alias("n_known"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
