@@ -296,9 +296,48 @@ def test_quality_classifier_on_held_out_documents(spark, docs, none):
 
 
 def test_licenses_come_from_the_file_or_the_nearest_directory(spark):
-    files = [("r", "LICENSE", "Released under the MIT License."), ("r", "a/COPYING", "Licensed under the Apache License, Version 2.0."),
-             ("r", "a/b/x.py", "code"), ("r", "y.py", None), ("r", "a/z.py", "# Licensed under CC BY-NC 4.0."), ("q", "a/b.py", "")]
-    found = {(r.repo, r.path): (r.license, r.found_in) for r in license_scan.scan(
-        spark.createDataFrame(files, "repo string, path string, text string")).collect()}
+    files = [("r", "LICENSE", "MIT License"), ("r", "a/COPYING", (license_scan.TEXTS / "Apache-2.0.txt").read_text()),
+             ("r", "a/b/x.py", "code"), ("r", "a/b/x.py", "code"), ("r", "y.py", None), ("r", "a/z.py", "# Licensed under CC BY-NC 4.0."),
+             ("q", "a/b.py", ""), (None, "LICENSE", "MIT License"), (None, "b.py", "x"), ("r", None, "x"),
+             ("r", "a/long.py", "x = 1\n" * 50_000 + "# This is distributed under the GNU GPL, version 2.\n")]
+    frame = spark.createDataFrame(files, "repo string, path string, text string")
+    clashing = frame.select("*", *[F.lit(7).alias(c) for c in ("own", "given", "dir", "above", "near", "cosine", "stated")])
+    rows = license_scan.scan(clashing).collect()
+    assert len(rows) == len(files) and all(r.own == r.given == r.dir == r.near == 7 for r in rows)
+    found = {(r.repo, r.path): (r.license, r.found_in) for r in rows}
     assert found == {("r", "LICENSE"): ("MIT", "file"), ("r", "a/COPYING"): ("Apache-2.0", "file"), ("r", "a/b/x.py"): ("Apache-2.0", "a"),
-                     ("r", "y.py"): ("MIT", ""), ("r", "a/z.py"): ("CC-BY-NC-4.0", "file"), ("q", "a/b.py"): (None, None)}
+                     ("r", "y.py"): ("MIT", ""), ("r", "a/z.py"): ("CC-BY-NC-4.0", "file"), ("q", "a/b.py"): (None, None),
+                     (None, "LICENSE"): ("MIT", "file"), (None, "b.py"): (None, None), ("r", None): (None, None),
+                     ("r", "a/long.py"): ("GPL-2.0", "file")}
+    assert license_scan.scan(frame.limit(0)).count() == 0
+
+
+def test_license_versions_and_plain_prose_are_told_apart():
+    index = license_scan.TemplateIndex(license_scan.licence_templates())
+    # Licence files with a holder's name, and statements, all made up for the test.
+    for path in license_scan.TEXTS.glob("*.txt"):
+        assert index.match(f"Some project\n\nCopyright (c) 2021 A. Holder\n{path.read_text()}", 0.65)[0] == path.stem
+    notice = ("# Copyright 2020 A. Holder\n#\n# This program is free software; you can redistribute it and/or modify\n"
+              "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; version 2.\nimport os")
+    stated = {"GNU Lesser General Public License, version 2.1": "LGPL-2.1", "GNU General Public License version 2": "GPL-2.0",
+              "CC BY-SA 4.0": "CC-BY-SA-4.0", "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", notice: "GPL-2.0",
+              "This project is distributed under the terms of the GNU General Public License v3.": "GPL-3.0",
+              "You may not use your driving license": None, "The campus of MIT issues a parking license": None,
+              "Licensed under the Nobody License 1.0": None, "the license": None, "": None}
+    assert {text: index.match(text, 0.65)[0] for text in stated} == stated
+
+
+def test_closest_license_template_equals_dense_cosines():
+    templates = [(f"L{i}", _text(30 + i)) for i in range(6)] + [("short", "river stone")]
+    index = license_scan.TemplateIndex(templates)
+    words = sorted({w for _, t in templates for w in license_scan.words_of(t)} | set(license_scan.words_of("unseen word " + _text(50))))
+
+    def dense(text: str) -> np.ndarray:
+        counts = license_scan.words_of(text)
+        x = np.array([(1 + math.log(counts[w])) * index.idf.get(w, index.unknown) if counts[w] else 0.0 for w in words])
+        return x / np.linalg.norm(x)
+
+    for text in ("river stone unseen", _text(9), "unseen word " + _text(20)):
+        name, cosine = index.closest(text)
+        cosines = [dense(text) @ dense(t) for _, t in templates]
+        assert abs(max(cosines) - cosine) < 1e-9 and name == templates[int(np.argmax(cosines))][0]
