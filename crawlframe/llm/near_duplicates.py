@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from .components import connected_components
-from .words import NOT_SPACE, mix, sequence_hash, word_blocks
+from .words import NOT_SPACE, mix, row_blocks, sequence_hash, word_blocks
 
 SHINGLE = 5
 MIN_PERCENT = 75
@@ -127,10 +127,14 @@ def _sets_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
         for batch in batches:
             bit = batch.column(2).to_numpy(zero_copy_only=False)
             batch = batch.filter(pa.array(shared.value[bit >> 3] >> (bit & 7) & 1 > 0))
-            sets = list(shingle_sets(batch.column(1)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                 pa.array([odd_sketch(s) for s in sets], pa.list_(pa.int64()))], names=["node", "items", "odd"])
+            # Sets take more room than their texts, so they leave in blocks instead of whole batches.
+            for i, j, _, _ in row_blocks(batch.column(1)):
+                sets = list(shingle_sets(batch.column(1).slice(i, j - i)))
+                bounds = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
+                items = pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(i, j - i), items, pa.array([odd_sketch(s) for s in sets], pa.list_(pa.int64()))],
+                    names=["node", "items", "odd"])
 
     return (texts.where(F.col("doc_id").isNotNull()).withColumn("bit", _filter_bit("doc_id"))
             .mapInArrow(read, "node long, items array<long>, odd array<long>"))

@@ -187,16 +187,20 @@ def judge(docs: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang"
     a table below ``MIN_GROUP`` has no distances.
 
     Null groups are groups of their own, repeated rows are judged each, and an empty table gives
-    an empty result. The counts are saved once, without texts, in the shared folder.
+    an empty result. Given columns keep their names, but those that the result adds are replaced.
+    The counts are saved once, without texts, in the shared folder.
     """
     work_dir(docs.sparkSession)
     keys = [f"_g{i}" for i in range(len(groups))]
-    counted = text_counts(docs.select("*", *[F.col(g).alias(k) for g, k in zip(groups, keys, strict=True)]), text)
+    own = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept")
+    kept = [c for c in docs.columns if c not in (text, *own)]
+    # Given columns travel in one struct, so that no name can clash with those used here.
+    counted = text_counts(docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_given"), F.col(text).alias("_text"),
+                                      *[F.col(g).alias(k) for g, k in zip(groups, keys, strict=True)]), "_text")
     floors = list(FLOORS.values())
     rows = counted.select("*", *[x.alias(f"_x{i}") for i, x in enumerate(_statistics().values())]).checkpoint()
     estimates = _nearest_estimates(rows.where(~F.col("base_failed")), keys, floors)
     judged = _with_estimates(rows, estimates, keys, "left")
-    own = ("distance", "kept")
     return (judged.withColumn("distance", F.when(~F.col("base_failed"), _distance(len(floors))))
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
-            .select(*[F.col(f"`{c}`") for c in counted.columns if c not in (*keys, *own)], *own))
+            .select(*[F.col("_given").getField(c).alias(c) for c in kept], *own))

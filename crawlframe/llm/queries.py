@@ -70,13 +70,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document encoded to piece ids with an end id, and decoded again; both as digests."""
+    """Every document encoded to piece ids with an end id, and decoded again; both, and the pieces'
+    places in the text, as digests."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    ids = pieces.encode(docs, _piece_model()).select("doc_id", F.col("pieces.ids").alias("ids"))
+    spans = F.xxhash64("pieces.starts", "pieces.ends").alias("spans_hash")
+    ids = pieces.encode(docs, _piece_model()).select("doc_id", F.col("pieces.ids").alias("ids"), spans)
     return pieces.decode(ids, _piece_model()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "spans_hash")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
@@ -341,3 +343,56 @@ def test_closest_license_template_equals_dense_cosines():
         name, cosine = index.closest(text)
         cosines = [dense(text) @ dense(t) for _, t in templates]
         assert abs(max(cosines) - cosine) < 1e-9 and name == templates[int(np.argmax(cosines))][0]
+
+
+def test_pipeline_stages_keep_good_documents_and_any_columns(spark, docs, tmp_path):
+    # Texts, labels and benchmark are made up for the test.
+    good = [(100 + i, _text(60), "en", "s") for i in range(40)]
+    junk = [(200 + i, "### $$$ " * 30, "en", "s") for i in range(20)]
+    passage = " ".join(f"question{i}" for i in range(12))
+    rows = [*ROWS, *good, *junk, (300, f"{_text(50)} {passage} {_text(50)}", "en", "s"), (None, _text(40), "en", "s"), (301, passage, "en", "s")]
+    names = ("score", "given", "hits", "kept", "_words", "_n", "cut", "row", "component_id")
+    frame = spark.createDataFrame(rows, SCHEMA).select("*", F.length("text").alias("n_chars"), *[F.lit(7).alias(c) for c in names])
+    folder = str(tmp_path)
+    labels = [(i, 1) for i, *_ in good] + [(i, 0) for i, *_ in junk]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([("q", passage)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    wanted = {i for i, *_ in good}
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, frame, folder)
+        assert left.columns == frame.columns
+        found = left.collect()
+        assert all(r[name] == 7 for r in found for name in names) and wanted <= {r.doc_id for r in found}
+        assert None in {r.doc_id for r in found}
+        assert stage(spark, frame.limit(0), folder).count() == 0
+        if stage is corpus_pipeline.accept_quality:
+            assert not {r.doc_id for r in found} & {i for i, *_ in junk}
+        if stage is corpus_pipeline.accept_rules:
+            assert not {r.doc_id for r in found} & {1, 2, 3, 4, 5, *(i for i, *_ in junk)}
+        if stage is corpus_pipeline.cut_benchmark_passages:
+            cut = {r.doc_id: r for r in found}
+            assert 301 not in cut and "question" not in cut[300].text and cut[300].n_chars == len(cut[300].text)
+            assert all(cut[i].text == text for i, text, *_ in good) and cut[1].text is None
+    encoded = corpus_pipeline.encode_pieces(spark, frame, folder).collect()
+    assert len(encoded) == len(rows) and all(len(r.ids) == len(r.starts) == len(r.ends) > 0 for r in encoded)
+
+
+def test_spans_of_a_model_with_a_character_map():
+    normalizer = sentencepiece.SentencePieceNormalizer(rule_name="nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True)
+    model = sentencepiece_model_pb2.ModelProto()
+    model.normalizer_spec.CopyFrom(sentencepiece_model_pb2.ModelProto.FromString(normalizer.serialized_model_proto()).normalizer_spec)
+    model.trainer_spec.model_type = 1
+    kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
+    for piece, score, kind in [("<unk>", 0, kinds.UNKNOWN), ("<s>", 0, kinds.CONTROL), ("</s>", 0, kinds.CONTROL),
+                               *[(p, -float(i), kinds.NORMAL) for i, p in enumerate(["▁fi", "ne", "▁", "A", "f", "i", "n", "e", "1", "/", "2"], 1)]]:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    encoder = piece_encoding.Encoder(model.SerializeToString())
+    assert not encoder.plain
+    # A ligature stands for two characters, a wide letter for a narrow one; of two spaces one stays.
+    texts = ["ﬁne  Ａ", "fine ", "", "Ａﬁ"]
+    ids, starts, ends, counts = encoder.encode(texts)
+    assert ids.tolist() == [i for t in texts for i in encoder.processor.encode(t)] and counts[2] == 0
+    first = texts[0].encode()
+    spans = [first[a:b].decode() for a, b in zip(starts[:counts[0]], ends[:counts[0]], strict=True)]
+    assert [encoder.processor.id_to_piece(int(i)) for i in ids[:counts[0]]] == ["▁fi", "ne", "▁", "A"]
+    assert spans == ["ﬁ", "ne", "  ", "Ａ"]
