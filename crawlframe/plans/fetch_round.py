@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.urls import storage_key, url_host
+from crawlframe.operators.archive import only_current
 from crawlframe.operators.fetch import MAX_ATTEMPTS, attempt_outcomes_detail
 from crawlframe.operators.robots import apply_robots, rule_sets_of
+from crawlframe.operators.sized import measured
 
 
 def round_outcomes(frontier: DataFrame, rule_sets: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -80,7 +82,8 @@ def run_fetch_round(spark: SparkSession, targets: DataFrame, robots_files: DataF
                     max_attempts: int = MAX_ATTEMPTS, timeout_s: int = 5) -> FetchRoundResult:
     """Run a round over recorded responses and write its tables under ``out_dir``.
 
-    ``responses`` holds the recorded bodies (url, body, content_type). Writes
+    ``responses`` holds the recorded bodies (url, saved_at, body, content_type); the latest one of
+    a URL counts. Writes
     ``outcomes``, ``archive`` (stored pages under their key; the current view keeps the
     latest write of a key), ``manifest`` and ``dead_letters``, each partitioned by
     round. ``timeout_s`` is the per-request limit the recorded attempts were made with;
@@ -96,10 +99,12 @@ def run_fetch_round(spark: SparkSession, targets: DataFrame, robots_files: DataF
     done = spark.read.parquet(outcomes_dir).where(F.col("round") == round_no).drop("round")
     stored = done.where(F.col("outcome") == "stored").join(
         detail.select("url", "decided_at"), "url")
-    latest_body = (responses.groupBy("url")
-                   .agg(F.max(F.struct("saved_at", "body", "content_type")).alias("r"))
-                   .select("url", "r.body", "r.content_type"))
-    pages = stored.join(latest_body, "url").select(
+    # The latest response of a URL is chosen on narrow columns, and a round's targets go to the
+    # bodies if they fit a broadcast, so these stay where they are stored.
+    keyed = responses.select("url", "saved_at", "body", "content_type", F.col("url").alias("storage_key"))
+    latest_body = only_current(keyed, keyed).select("url", "body", "content_type")
+    wanted, _ = measured(stored.select("url", "storage_key", "decided_at"))
+    pages = latest_body.join(wanted, "url").select(
         "storage_key", "url", "body", "content_type", F.col("decided_at").alias("saved_at"))
     paths = {k: os.path.join(out_dir, k) for k in ("archive", "manifest", "dead_letters")}
     _overwrite_round(pages, paths["archive"], round_no)

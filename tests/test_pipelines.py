@@ -55,6 +55,12 @@ def test_fetch_round_one_outcome_each(spark, sf001, tmp_dir):
     assert spark.read.parquet(res.outcomes_path).count() == n
     stored = rows.where("outcome = 'stored'").count()
     assert spark.read.parquet(res.manifest_path).count() == stored
+    latest = {}
+    for r in t.page_archive.select("url", "saved_at", F.md5("body").alias("digest")).collect():
+        latest[r.url] = max(latest.get(r.url, (r.saved_at, r.digest)), (r.saved_at, r.digest))
+    urls = {r.url for r in rows.where("outcome = 'stored'").collect()}
+    saved = {r.url: r.digest for r in spark.read.parquet(res.archive_path).select("url", F.md5("body").alias("digest")).collect()}
+    assert saved == {url: digest for url, (_, digest) in latest.items() if url in urls}
 
 
 def test_closure_levels_and_resume(spark, sf001, tmp_dir):
