@@ -6,7 +6,7 @@ bytes: only equality over that length matters, so this order serves as well as t
 
 Texts are dealt out in pieces. A suffix belongs to the ``HEAD`` bytes of lowest hash among those it
 begins with, and a piece is a run of suffixes of one head. Equal suffixes have equal heads, so they
-meet in one task, and pieces whose head occurs once in all texts need not be sent anywhere.
+meet in one task, and pieces whose head lies at a single place in all texts need not be sent anywhere.
 
 A task reads its pieces in the order of documents, batch by batch, and keeps a family of suffix
 arrays. Each batch gets an array of its own, is scanned against all that exist, and adds what is
@@ -77,6 +77,21 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return text, start, size, lowest[start], whole
 
 
+def _heads(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The heads in a block of texts, once for each place where one lies.
+
+    Equal suffixes have their head at different places, even if they overlap and share a piece.
+    """
+    size = np.diff(offsets)
+    if not (size >= LENGTH).any():
+        return np.zeros(0, np.uint64)
+    heads, suffixes = _hashes(data)
+    inside = (np.repeat(offsets[1:], size) - np.arange(len(data)) >= LENGTH)[:len(suffixes)]
+    lowest = np.where(inside, _lowest(heads, SPAN), np.uint64(0))
+    # A place holds a head if its hash is the lowest of some suffix around it, which then is the highest of these.
+    return heads[heads == ~_lowest(~np.pad(lowest, SPAN - 1), SPAN)]
+
+
 def _cut_out(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of several stretches of ``data`` in a row, and the offsets of each."""
     offsets = np.concatenate(([0], np.cumsum(length)))
@@ -84,10 +99,10 @@ def _cut_out(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[n
 
 
 def _repeated_heads(texts: DataFrame) -> np.ndarray:
-    """A bitmap of the heads that occur more than once."""
+    """A bitmap of the heads that lie at more than one place."""
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_pieces(data, offsets)[3] for _, _, data, offsets in row_blocks(batch.column(0), BLOCK_BYTES)]
+            found = [_heads(data, offsets) for _, _, data, offsets in row_blocks(batch.column(0), BLOCK_BYTES)]
             head, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0))
             # A head found twice here is settled, and two rows say so.
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(head, np.minimum(n, 2).astype(np.int64)).view(np.int64))], names=["head"])

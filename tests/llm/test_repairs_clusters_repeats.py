@@ -152,6 +152,14 @@ def test_repeated_passages(spark):
     assert repeated_passages.cut_repeats(table.where(F.lit(False))).count() == 0
 
 
+def test_passages_that_repeat_within_themselves(spark):
+    """A text whose only repeats overlap each other."""
+    rows = [(1, "x" * 150), (2, "Ab. " * 30 + "end"), (3, "start" + "0123456789" * 11), (4, "y" * 100)]
+    found = repeated_passages.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (bytes(r.kept), [tuple(run) for run in r.repeats]) for r in found} == {
+        1: (b"x", [(1, 150)]), 2: (b"Ab. end", [(4, 120)]), 3: (b"start0123456789", [(15, 115)]), 4: (b"y" * 100, [])}
+
+
 def test_suffix_arrays_find_what_was_seen():
     family, seen = repeated_passages.SuffixArrays(), set()
     for size in [5, 0, 400, 1, 90, 90, 300, 7]:
