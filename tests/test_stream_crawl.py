@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from crawlframe import queries as Q
 from crawlframe.plans import closure
-from crawlframe.sources.tables import CrawlTables
+from crawlframe.sources.tables import SCHEMAS, CrawlTables
 from crawlframe.streaming.crawl import stream_crawl
 
 
@@ -58,6 +59,27 @@ def test_a_batch_continues_after_a_stop(spark, sf0001, tmp_dir, monkeypatch):
     assert rows_of(stream_crawl(spark, source, web, tmp_dir)) == whole and rounds[:4] == [0, 1, -1, 2]
 
 
+def test_rounds_broadcast_only_their_pages(spark, tmp_dir, monkeypatch):
+    at, urls = dt.datetime(2026, 1, 1), [f"http://a.test/{n}.html" for n in range(4)]
+    tables = {
+        "robots_files": [("a.test", "http", 200, "User-agent: *\nDisallow: /3", at)],
+        "fetch_attempts": [(url, 0, at, 200, "text/html", 9, None, 5, "w") for url in urls],
+        "page_archive": [(url[7:], url, f"<a href='/{n + 1}.html'>x</a>".encode(), "text/html", at) for n, url in enumerate(urls)]}
+    web = closure.recorded_web(spark, *[spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in tables.items()], tmp_dir)
+    write, joins = closure._write_round, []
+
+    def noted(rows, run_dir, r):
+        joins.append(rows._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin"))
+        write(rows, run_dir, r)
+
+    monkeypatch.setattr(closure, "_write_round", noted)
+    seeds = spark.createDataFrame([(urls[0], 0)], "url string, depth int")
+    seen = spark.createDataFrame([("http://b.test/",)], "url string")
+    found = closure.crawl_rounds(seeds, False, web, tmp_dir, seen=seen).collect()
+    assert sorted(tuple(r) for r in found) == [(url, n, "blocked" if n == 3 else "stored") for n, url in enumerate(urls)]
+    assert joins == [0, 1, 1, 1, 1]
+
+
 def test_closure_rounds(spark, sf0001):
     rounds = {r.depth: r for r in Q.closure_rounds(spark, sf0001).collect()}
     crawl = Q.crawl_closure(spark, sf0001).collect()
