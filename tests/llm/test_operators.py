@@ -144,13 +144,18 @@ def test_repeated_rows_rule_no_pair_out(spark):
     sets = {i: [*range(88), *range(1000 * i, 1000 * i + n - 88)] for i, n in sizes.items()}
     rest = spark.createDataFrame([(7, i, n, i) for i, n in sizes.items()], "band long, node long, size long, component long")
     near_duplicates.work_dir(spark)
+
+    def table(rows):
+        sketched = [(i, items, near_duplicates.odd_sketch(np.array(items, np.uint64)).tolist()) for i, items in rows]
+        return spark.createDataFrame(sketched, "node long, items array<long>, odd array<long>")
+
     for stored in ([1], [1, 1], [1, 1, 2, 2, 2, 2]):
         rows = [(i, sets[i]) for i in (*stored, *sizes)]
-        pairs = near_duplicates._possible_pairs(rest, spark.createDataFrame(rows, "node long, items array<long>"))
+        pairs = near_duplicates._possible_pairs(rest, table(rows))
         assert (1, 2) in {(r.a, r.b) for r in pairs.collect()}
     # A text of the same id and size, but with other shingles.
     rows = [(1, list(range(5000, 5100))), *sets.items()]
-    pairs = near_duplicates._possible_pairs(rest, spark.createDataFrame(rows, "node long, items array<long>"))
+    pairs = near_duplicates._possible_pairs(rest, table(rows))
     assert (1, 2) in {(r.a, r.b) for r in pairs.collect()}
 
 
