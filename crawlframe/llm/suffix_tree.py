@@ -9,7 +9,8 @@ A text's score is a sum over its runs of one to three words: each run adds what
 by being expected, and what the word after it loses by the mass that the run as a state gives away.
 So the tree is a table of runs, which grows with the corpus and is joined to the runs of the texts.
 Only the most common runs, up to ``IN_MEMORY`` of them, are looked up where the texts are read; that
-changes no score, but keeps most words of the texts out of the join.
+changes no score, but keeps most words of the texts out of the join. The others are joined in
+``PARTS`` parts, one after the other, so that the runs of the texts are never on disk all at once.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,12 @@ SMOOTHING = 1.0
 IN_MEMORY = 2_000_000
 #: Stand-ins for a text's end, which is a token, for its start, which is only a context, and for no context.
 END, START, NONE = np.uint64(1), np.uint64(2), np.uint64(0)
+#: Parts of the table that the texts' runs are joined with in turn. Each one reads the texts again.
+PARTS = 2
+#: Runs of the texts that are counted together, about.
+GROUPED_RUNS = 1 << 19
+#: Bytes of texts that a task works on at once. Counting gains from larger blocks, as it adds up repeats within one.
+COUNTED_BYTES, SCORED_BYTES = 4 << 20, 1 << 20
 #: Bits of the filters that keep runs without a partner out of shuffles: 8 MB, for any input.
 FILTER_BITS = 1 << 26
 _BITMAP_BITS = 8 * 4096
@@ -57,34 +64,34 @@ class SuffixTree:
     gain: np.ndarray
     after: np.ndarray
     depth: int
-    others: np.ndarray
 
     def __post_init__(self) -> None:
         self.word_places, self.run_places = Places(self.words), Places(self.runs)
+        # What isn't found has the place -1, and adds nothing.
+        self.bases = np.append(np.log10(self.counts + 1.0), 0.0)
+        self.gain, self.after = np.append(self.gain, 0.0), np.append(self.after, 0.0)
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
         return self.word_places.find(tokens)
 
-    def look_up(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The gain of each token by common runs, and for each length the runs to be joined (else 0)."""
-        gains, rest = np.zeros(len(tokens)), []
-        runs = [tokens, *(run for _, _, run in _runs(tokens, first, self.depth))]
-        for length, run in enumerate(runs):
-            at = self.run_places.find(run)
-            known = at >= 0
-            gains += np.where(known, self.gain[at], 0.0) if len(self.runs) else 0.0
-            after = np.roll(np.where(known, self.after[at], 0.0), 1) if len(self.runs) else np.zeros(len(run))
-            start = self.run_places.find(np.array([START]))[0]
-            after[first] = self.after[start] if length == 0 and start >= 0 else 0.0
-            gains += after
-            if length == 0:
-                known = known | (self.find(run) >= 0)
-            rest.append(np.where(~known & _passes(self.others, run), run, NONE))
-        return gains, rest
-
     def gains(self, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The log10 probability of each token less that of the root, by common runs."""
-        return self.look_up(tokens, first)[0]
+        gains = np.zeros(len(tokens))
+        start = self.run_places.find(np.array([START]))[0]
+        at = np.zeros(0)
+        for length, run in enumerate(_all_runs(tokens, first, self.depth)):
+            if length < 2:
+                at = self.run_places.find(run)
+            else:
+                # A context is at least as common as its runs, so these are held only if it is.
+                held = np.flatnonzero(np.roll(at >= 0, 1))
+                at = np.full(len(run), -1)
+                at[held] = self.run_places.find(run[held])
+            after = np.roll(self.after[at], 1)
+            after[first] = self.after[start] if length == 0 else 0.0
+            gains += self.gain[at]
+            gains += after
+        return gains
 
 
 class Places:
@@ -122,9 +129,16 @@ def _runs(tokens: np.ndarray, first: np.ndarray, depth: int) -> Iterator[tuple[n
         tail = run
 
 
-def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _all_runs(tokens: np.ndarray, first: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    """The hashes of the runs of 1 to ``depth + 1`` words that end at each token."""
+    yield tokens
+    for _, _, run in _runs(tokens, first, depth):
+        yield run
+
+
+def _tokens(column: pa.Array, size: int = COUNTED_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Blocks of rows with their tokens, an end after each text, and each text's first token."""
-    for i, j, words in word_blocks(column, NOT_SPACE):
+    for i, j, words in word_blocks(column, NOT_SPACE, size=size):
         bounds = words.first_of_row()
         yield i, j, np.insert(words.hashes(), bounds[1:], END), bounds[:-1] + np.arange(words.rows)
 
@@ -155,31 +169,54 @@ def _counted_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _counted_runs(texts: DataFrame, length: int, shorter: DataFrame, min_count: int) -> DataFrame:
+def _sorted_groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal values together, and where in it each of them begins."""
+    order = np.argsort(values)
+    ordered = values[order]
+    begins = np.ones(len(values), bool)
+    begins[1:] = ordered[1:] != ordered[:-1]
+    return order, np.flatnonzero(begins)
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two bounds."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+        None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _counted_runs(texts: DataFrame, length: int, often: Broadcast, groups: int, min_count: int) -> DataFrame:
     """Runs with a context of ``length`` words that occur ``min_count`` times: (context, tail, n, key).
 
-    Context and tail of such a run occur as often, so others are left out where the texts are read.
+    Context and tail of such a run occur as often, so others are left out where the texts are read:
+    ``often`` is a filter of those that do. Most runs occur once in a task, so they are not added up
+    row by row, but travel packed, in ``groups`` by the first bits of their hashes.
     """
-    bits = texts.sparkSession.sparkContext.broadcast(_filter(shorter.where(F.col("n") >= min_count)))
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, tokens, first in _tokens(batch.column(0)):
                 *_, (context, tail, run) = _runs(tokens, first, length)
-                often = _passes(bits.value, tail)
-                at = np.flatnonzero((context != NONE) & often & _passes(bits.value, context))
-                _, one, n = np.unique(run[at], return_index=True, return_counts=True)
+                at = np.flatnonzero((context != NONE) & _passes(often.value, tail))
+                at = at[_passes(often.value, context[at])]
+                order, begins = _sorted_groups(run[at])
+                n, one = np.diff(np.append(begins, len(at))), at[order[begins]]
+                # The runs found are in the order of their hashes, so those of a group are neighbours.
+                group = (run[one] >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+                bounds = np.searchsorted(group, np.arange(groups + 1, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(context[at[one]].view(np.int64)), pa.array(tail[at[one]].view(np.int64)), pa.array(n)], names=["context", "tail", "n"])
+                    [pa.array(np.arange(groups)), _packed(context[one], bounds), _packed(tail[one], bounds), _packed(n.astype(np.int32), bounds)],
+                    names=["group", "context", "tail", "n"])
 
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context, tail = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_run(context, tail).view(np.int64))], names=["context", "tail", "n", "key"])
+    def add_up(packed: pa.Table) -> pa.Table:
+        context, tail, n = (np.frombuffer(b"".join(packed[c].to_pylist()), kind) for c, kind in (("context", np.uint64), ("tail", np.uint64), ("n", np.int32)))
+        key = _run(context, tail)
+        order, begins = _sorted_groups(key)
+        total = np.add.reduceat(n[order], begins, dtype=np.int64) if len(key) else np.zeros(0, np.int64)
+        repeated = total >= min_count
+        one = order[begins[repeated]]
+        return pa.table({"context": context[one].view(np.int64), "tail": tail[one].view(np.int64), "n": total[repeated], "key": key[one].view(np.int64)})
 
-    return (texts.select("text").mapInArrow(count, "context long, tail long, n long").groupBy("context", "tail")
-            .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-            .mapInArrow(named, "context long, tail long, n long, key long"))
+    return (texts.select("text").mapInArrow(count, "group long, context binary, tail binary, n binary")
+            .groupBy("group").applyInArrow(add_up, "context long, tail long, n long, key long"))
 
 
 def _states(runs: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -216,7 +253,11 @@ def _learned(texts: DataFrame, depth: int, min_count: int, in_memory: int,
     parts = [words.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), zero.alias("gain"), zero.alias("after"))]
     for length in range(1, depth + 1):
         with scratch(spark, "runs") as save_runs:
-            runs = save_runs(_counted_runs(texts, length, shorter, min_count).join(
+            often = spark.sparkContext.broadcast(_filter(shorter.where(F.col("n") >= min_count)))
+            # Saved by itself, so that the packed runs are off the disk before the join.
+            counted = save_runs(_counted_runs(texts, length, often, 1 + tokens // GROUPED_RUNS, min_count))
+            often.destroy()
+            runs = save_runs(counted.join(
                 shorter.select(F.col("key").alias("tail"), "p"), "tail").select("context", "key", "n", "p"))
             states = save(_states(runs, shorter))
             # What the state leaves to the shorter context, as a count.
@@ -243,10 +284,32 @@ def _learned(texts: DataFrame, depth: int, min_count: int, in_memory: int,
     word = word[np.argsort(key[word])]
     runs, of = np.unique(key, return_inverse=True)
     rest = saved(table.where(~common).select("key", "known", "base", (F.col("gain") + F.col("after")).alias("gain")), "tree")
-    tree = SuffixTree(tokens, types, key[word], n[word], runs, np.bincount(of, gain, len(runs)), np.bincount(of, after, len(runs)), depth, _filter(rest))
+    tree = SuffixTree(tokens, types, key[word], n[word], runs, np.bincount(of, gain, len(runs)), np.bincount(of, after, len(runs)), depth)
     return tree, rest
 
 
+def _joined_gains(texts: DataFrame, tree: Broadcast, others: DataFrame, part: int) -> DataFrame:
+    """What one part of the table ``others`` adds to the texts, saved: (row, more_known, more_base, more_gain)."""
+    some = others.where(F.shiftrightunsigned("key", 32) % PARTS == part)
+    bits = texts.sparkSession.sparkContext.broadcast(_filter(some))
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for i, j, tokens, first in _tokens(batch.column(1), SCORED_BYTES):
+                of = np.repeat(ids[i:j], np.diff(np.append(first, len(tokens))))
+                for run in _all_runs(tokens, first, tree.value.depth):
+                    at = np.flatnonzero((run >> np.uint64(32)) % np.uint64(PARTS) == part)
+                    at = at[_passes(bits.value, run[at])]
+                    at = at[tree.value.run_places.find(run[at]) < 0]
+                    yield pa.RecordBatch.from_arrays([pa.array(of[at]), pa.array(run[at].view(np.int64))], names=["row", "key"])
+
+    gains = saved(texts.select("row", "text").mapInArrow(wanted, "row long, key long").join(some, "key").groupBy("row").agg(
+        *[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "gain")]), "gains")
+    bits.destroy()
+    return gains
+
+
 def score(docs: DataFrame, tree: SuffixTree, others: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -255,40 +318,31 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame, text: str = "tex
     empty training table every token is unknown.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tree)
-    kind = docs.schema[doc_id].dataType.simpleString()
-    about = f"struct<doc_id:{kind},n_tokens:bigint,known:bigint,base:double,gain:double>"
+    # The constant tells a missing id from a missing text.
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(doc_id, F.lit(0), text).alias("row"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text, and one for each of its runs that has to be looked up in the table."""
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for i, j, tokens, first in _tokens(batch.column(1)):
+            for i, j, tokens, first in _tokens(batch.column(1), SCORED_BYTES):
                 model, rows = shared.value, j - i
                 sizes = np.diff(np.append(first, len(tokens)))
-                of = np.repeat(np.arange(rows), sizes)
                 word = model.find(tokens)
-                known = word >= 0
-                base = np.bincount(of[known], np.log10(model.counts[word[known]] + 1.0), rows)
-                gains, rest = model.look_up(tokens, first)
-                texts = pa.StructArray.from_arrays(
-                    [batch.column(0).slice(i, rows), pa.array(sizes), pa.array(np.bincount(of[known], minlength=rows)),
-                     pa.array(base, pa.float64()), pa.array(np.bincount(of, gains, rows), pa.float64())],
-                    names=["doc_id", "n_tokens", "known", "base", "gain"])
-                ids = row + np.arange(rows)
-                # A text's own row has no run. Its key only deals it out.
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(mix(ids.astype(np.uint64)).view(np.int64)), texts], names=["row", "key", "text"])
-                for run in rest:
-                    at = np.flatnonzero(run != NONE)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[of[at]]), pa.array(run[at].view(np.int64)), pa.nulls(len(at), texts.type)],
-                                                     names=["row", "key", "text"])
-                row += rows
-
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(scored, f"row long, key long, text {about}")
-    found = rows.join(others, (rows["key"] == others["key"]) & rows["text"].isNull(), "left").where("text IS NOT NULL OR base IS NOT NULL")
-    summed = found.groupBy("row").agg(
-        F.max(F.col("text.n_tokens")).alias("n_tokens"), F.max("text.doc_id").alias("doc_id"),
-        *[(F.coalesce(F.sum(f"text.{c}"), F.lit(0)) + F.coalesce(F.sum(other), F.lit(0))).alias(c)
-          for c, other in (("known", others["known"]), ("base", others["base"]), ("gain", others["gain"]))])
+                known, base, gain = (np.add.reduceat(x, first) for x in ((word >= 0).astype(np.int64), model.bases[word], model.gains(tokens, first)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(i, rows), batch.column(2).slice(i, rows), pa.array(sizes), pa.array(known), pa.array(base), pa.array(gain)],
+                    names=["doc_id", "row", "n_tokens", "known", "base", "gain"])
+
+    rows = saved(texts.mapInArrow(scored, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, row long, n_tokens long, known long, base double, gain double"), "scores")
+    for part in range(PARTS):
+        rows = rows.unionByName(_joined_gains(texts, shared, others, part), allowMissingColumns=True)
+    # All that needs the tree is saved, so neither Spark's driver nor the executors keep it.
+    shared.destroy()
+    # Rows with the same id and text share a group, where the joins have added up the gains of all of them.
+    copies = F.count("n_tokens")
+    summed = rows.groupBy("row").agg(
+        copies.alias("copies"), F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
+        *[(F.max(c) + F.coalesce(F.sum(f"more_{c}"), F.lit(0)) / copies).alias(c) for c in ("known", "base", "gain")])
     mass = float(np.log10(tree.tokens + tree.types + 1))
     base = F.col("base") - F.col("n_tokens") * mass
-    return summed.select("doc_id", "n_tokens", F.col("known").alias("n_known"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+    return summed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(
+        "doc_id", "n_tokens", F.col("known").cast("long").alias("n_known"), base.alias("base_score"), (base + F.col("gain")).alias("score"))

@@ -78,9 +78,12 @@ class Words:
         padded = np.concatenate((self.data, np.zeros(8, np.uint8)))
         eight = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         size = self.end - self.start
-        out = mix(size.astype(np.uint64) + np.uint64(_SEED))
-        at = np.arange(len(out))
-        done = 0
+        # Most words have eight bytes at most, so the first ones are taken of all words at once.
+        left = np.minimum(size, 8).astype(np.uint64)
+        part = eight[self.start] & (np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(64) - left * np.uint64(8)))
+        out = mix(mix(size.astype(np.uint64) + np.uint64(_SEED)) ^ part)
+        done = 8
+        at = np.flatnonzero(size > done)
         while len(at):
             left = np.minimum(size[at] - done, 8).astype(np.uint64)
             part = eight[self.start[at] + done] & (np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(64) - left * np.uint64(8)))
@@ -120,7 +123,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, lowe
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     start, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    return Words(data, offsets, np.searchsorted(offsets, start, side="right") - 1, start, end)
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(start, offsets)))
+    return Words(data, offsets, row, start, end)
 
 
 def row_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -133,6 +137,6 @@ def row_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         i = j
 
 
-def word_blocks(column: pa.Array, classes: np.ndarray, lower: bool = True) -> Iterator[tuple[int, int, Words]]:
-    for i, j, data, offsets in row_blocks(column):
+def word_blocks(column: pa.Array, classes: np.ndarray, lower: bool = True, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Words]]:
+    for i, j, data, offsets in row_blocks(column, size):
         yield i, j, split_words(data, offsets, classes, lower)

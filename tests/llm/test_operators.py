@@ -264,6 +264,22 @@ def test_suffix_tree_scores_alike_in_memory_and_by_join(spark, docs):
     assert found[0] == found[1] == found[2]
 
 
+def test_suffix_tree_scores_repeated_rows_each(spark):
+    # Made-up rows: some alike in id and text, some without one of them.
+    rows = [(1, "a b a b"), (1, "a b a b"), (None, "a b a b"), (None, "a b a b"), (2, None), (None, None), (2, ""), (3, "a b a b")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    for most in (0, 1 << 20):
+        found = suffix_tree.score(frame, *suffix_tree.learn(frame, in_memory=most)).collect()
+        assert Counter((r.doc_id, r.n_tokens, r.n_known) for r in found) == Counter((i, *[5 if text else 1] * 2) for i, text in rows)
+        assert len({round(r.score, 9) for r in found}) == 2
+
+
+def test_suffix_tree_works_on_small_blocks_of_texts():
+    texts = pa.array(["word " * 200_000] * 5)
+    assert [(i, j) for i, j, *_ in suffix_tree._tokens(texts, suffix_tree.SCORED_BYTES)] == [(i, i + 1) for i in range(5)]
+    assert len([*suffix_tree._tokens(texts)]) == 2
+
+
 def test_frequency_scores_against_plain_counts(spark, docs):
     def tokens(text):
         return [*re.findall(r"[^\x20\x09-\x0D]+", _lower(text or "")), None]
