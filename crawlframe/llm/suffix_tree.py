@@ -11,6 +11,8 @@ So the tree is a table of runs, which grows with the corpus and is joined to the
 Only the most common runs, up to ``IN_MEMORY`` of them, are looked up where the texts are read; that
 changes no score, but keeps most words of the texts out of the join. The others are joined in
 ``PARTS`` parts, one after the other, so that the runs of the texts are never on disk all at once.
+Both sides of the join travel packed, in groups by the runs' hashes: within a task, each group of
+the table is held while the runs of the texts that belong to it stream past.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +43,14 @@ IN_MEMORY = 2_000_000
 END, START, NONE = np.uint64(1), np.uint64(2), np.uint64(0)
 #: Parts of the table that the texts' runs are joined with in turn. Each one reads the texts again.
 PARTS = 2
-#: Runs of the texts that are counted together, about.
+#: Runs of the texts that are counted together, about. Also those that are packed at once for the join.
 GROUPED_RUNS = 1 << 19
 #: Bytes of texts that a task works on at once. Counting gains from larger blocks, as it adds up repeats within one.
 COUNTED_BYTES, SCORED_BYTES = 4 << 20, 1 << 20
 #: Bits of the filters that keep runs without a partner out of shuffles: 8 MB, for any input.
 FILTER_BITS = 1 << 26
 _BITMAP_BITS = 8 * 4096
+_PACKED = "place long, keys binary, of binary"
 
 
 @dataclass
@@ -179,9 +183,67 @@ def _sorted_groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of the values between each two bounds."""
+    """The bytes of the values, or rows of them, between each two bounds."""
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
-        None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+        None, pa.py_buffer((bounds * values[:1].nbytes).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _packed_groups(found: Iterator[tuple[np.ndarray, np.ndarray]], groups: int, side: int) -> Iterator[pa.RecordBatch]:
+    """Keys and what belongs to each, packed by groups of the keys: (place, keys, of).
+
+    Places are in the order of the groups, and within a group in that of the two sides, 0 and 1.
+    """
+    held, size = [], 0
+    for pair in chain(found, [None]):
+        if pair:
+            held.append(pair)
+            size += len(pair[0])
+        if size >= GROUPED_RUNS or not pair and size:
+            keys, of = (np.concatenate(x) for x in zip(*held))
+            held, size = [], 0
+            group = ((keys & np.uint64(0xFFFFFFFF)) * np.uint64(groups) >> np.uint64(32)).astype(np.min_scalar_type(groups))
+            order = np.argsort(group, kind="stable")
+            group = group[order]
+            begins = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+            bounds = np.append(begins, len(keys))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(group[begins].astype(np.int64) * 2 + side), _packed(keys[order], bounds), _packed(of[order], bounds)], names=["place", "keys", "of"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The keys of each place in a sorted batch, and the bytes of what belongs to them."""
+    if not len(batch):
+        return
+    place = batch.column(0).to_numpy()
+    begins = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    columns = []
+    for column in batch.columns[1:]:
+        column = column.cast(pa.large_binary())
+        _, offsets, data = column.buffers()
+        columns.append((np.frombuffer(offsets, np.int64)[column.offset:], np.frombuffer(data, np.uint8)))
+    for i, j in zip(begins, np.append(begins[1:], len(place))):
+        keys, of = (data[offsets[i]:offsets[j]] for offsets, data in columns)
+        yield int(place[i]), keys.view(np.uint64), of
+
+
+def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the table's runs (side 0) add to the rows that have them (side 1), from packed groups in order."""
+    group, table, places = -1, [], None
+    for batch in batches:
+        for place, keys, of in _unpacked(batch):
+            if place >> 1 != group:
+                group, table, places = place >> 1, [], None
+            if not place & 1:
+                table.append((keys, of.view(np.float64).reshape(-1, 2)))
+            elif table:
+                if places is None:
+                    known, at = np.unique(np.concatenate([k for k, _ in table]), return_inverse=True)
+                    base, gain = (np.bincount(at, x, len(known)) for x in np.concatenate([v for _, v in table]).T)
+                    places = Places(known)
+                at = places.find(keys)
+                found = np.flatnonzero(at >= 0)
+                at = at[found]
+                yield pa.RecordBatch.from_arrays([pa.array(of.view(np.int64)[found]), pa.array(base[at]), pa.array(gain[at])], names=["row", "base", "gain"])
 
 
 def _counted_runs(texts: DataFrame, length: int, often: Broadcast, groups: int, min_count: int) -> DataFrame:
@@ -288,12 +350,9 @@ def _learned(texts: DataFrame, depth: int, min_count: int, in_memory: int,
     return tree, rest
 
 
-def _joined_gains(texts: DataFrame, tree: Broadcast, others: DataFrame, part: int) -> DataFrame:
-    """What one part of the table ``others`` adds to the texts, saved: (row, more_known, more_base, more_gain)."""
-    some = others.where(F.shiftrightunsigned("key", 32) % PARTS == part)
-    bits = texts.sparkSession.sparkContext.broadcast(_filter(some))
-
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _wanted_runs(texts: DataFrame, tree: Broadcast, bits: Broadcast, part: int, groups: int) -> DataFrame:
+    """The texts' runs that one part of the table may have, packed with their texts' ``row``."""
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for i, j, tokens, first in _tokens(batch.column(1), SCORED_BYTES):
@@ -302,10 +361,28 @@ def _joined_gains(texts: DataFrame, tree: Broadcast, others: DataFrame, part: in
                     at = np.flatnonzero((run >> np.uint64(32)) % np.uint64(PARTS) == part)
                     at = at[_passes(bits.value, run[at])]
                     at = at[tree.value.run_places.find(run[at]) < 0]
-                    yield pa.RecordBatch.from_arrays([pa.array(of[at]), pa.array(run[at].view(np.int64))], names=["row", "key"])
+                    yield run[at], of[at]
 
-    gains = saved(texts.select("row", "text").mapInArrow(wanted, "row long, key long").join(some, "key").groupBy("row").agg(
-        *[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "gain")]), "gains")
+    return texts.select("row", "text").mapInArrow(lambda batches: _packed_groups(wanted(batches), groups, 1), _PACKED)
+
+
+def _joined_gains(texts: DataFrame, tree: Broadcast, others: DataFrame, part: int) -> DataFrame:
+    """What one part of the table ``others`` adds to the texts, saved: (row, more_known, more_base, more_gain)."""
+    some = others.where(F.shiftrightunsigned("key", 32) % PARTS == part)
+    bits = texts.sparkSession.sparkContext.broadcast(_filter(some))
+    groups = 1 + tree.value.tokens // GROUPED_RUNS
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            key, base, gain = (c.to_numpy() for c in batch.columns)
+            yield key.view(np.uint64), np.column_stack((base, gain))
+
+    table = some.select("key", "base", "gain").mapInArrow(lambda batches: _packed_groups(rows(batches), groups, 0), _PACKED)
+    both = table.union(_wanted_runs(texts, tree, bits, part, groups))
+    found = both.repartition(F.shiftright("place", 1)).sortWithinPartitions("place").mapInArrow(_looked_up, "row long, base double, gain double")
+    # Only words have a base, and all of them do.
+    gains = saved(found.groupBy("row").agg(
+        F.count_if(F.col("base") > 0).alias("more_known"), *[F.sum(c).alias(f"more_{c}") for c in ("base", "gain")]), "gains")
     bits.destroy()
     return gains
 

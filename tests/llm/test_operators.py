@@ -280,6 +280,25 @@ def test_suffix_tree_works_on_small_blocks_of_texts():
     assert len([*suffix_tree._tokens(texts)]) == 2
 
 
+def test_suffix_tree_looks_runs_up_in_packed_groups():
+    numbers = np.random.default_rng(5)
+    keys = numbers.integers(0, 1 << 64, 3000, dtype=np.uint64)
+    # Some runs have two rows of the table, which add up, and some have none.
+    table, of = np.concatenate((keys[:2000], keys[:500])), numbers.random((2500, 2))
+    asked, rows = numbers.choice(3000, 40_000), numbers.integers(0, 90, 40_000)
+    packed = pa.Table.from_batches([
+        *suffix_tree._packed_groups(iter([(table[:900], of[:900]), (table[900:], of[900:])]), 7, 0),
+        *suffix_tree._packed_groups(iter([(keys[asked], rows)]), 7, 1)]).sort_by("place")
+    assert packed.num_rows == 2 * 7
+    found = pa.Table.from_batches(suffix_tree._looked_up(iter(packed.to_batches(max_chunksize=3))))
+    adds = np.zeros((3000, 2))
+    adds[:2000] = of[:2000]
+    adds[:500] += of[2000:]
+    assert found.num_rows == (asked < 2000).sum()
+    for column, name in enumerate(("base", "gain")):
+        assert np.allclose(np.bincount(found["row"], found[name], 90), np.bincount(rows, adds[asked, column], 90))
+
+
 def test_frequency_scores_against_plain_counts(spark, docs):
     def tokens(text):
         return [*re.findall(r"[^\x20\x09-\x0D]+", _lower(text or "")), None]
